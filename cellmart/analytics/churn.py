@@ -58,7 +58,9 @@ def churn_by_segment(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DA
     return by_dimension(customers, dimensions).groupBy("dimension", "segment").agg(*churn_figures())
 
 
-def cohort_churn(spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD) -> DataFrame:
+def cohort_churn(
+    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Customers at risk, leavers and churn rate per month of registration and month of the period.
 
     A customer is at risk from the month after registering through the month of leaving. Customers

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellmart.analytics.tickets import satisfaction_by_customer
 from cellmart.analytics.usage import mean_usage
 from cellmart.defaults import RUN_DATE
-from cellmart.functions.measures import MONEY, USAGE_MEASURES, ratio, total, utilization_pct
+from cellmart.functions.measures import USAGE_MEASURES, ratio, total, utilization_bp
 from cellmart.functions.segments import change_direction
 from cellmart.lifecycle import (
     DOWNGRADE_DAYS,
@@ -49,7 +49,7 @@ def utilization_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     subscriptions, plans = tables["customer_subscriptions"], tables["service_plans"]
     usage = with_plan(tables["service_usage"], subscriptions, plans, ["data_limit_gb"])
-    excessive = usage.where(utilization_pct(F.col("data_used_gb"), F.col("data_limit_gb")) > 100)
+    excessive = usage.where(utilization_bp() > 10_000)
     flagged = _flag_customers(tables["customers"], excessive, "over_limit")
     return flagged.groupBy("over_limit").agg(*churn_figures())
 
@@ -62,13 +62,12 @@ def plan_change_impact(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
     """
     tables = Tables(spark, data_dir)
     started = started_by(tables["customer_subscriptions"], as_of)
-    order = ("change_date", "subscription_id")
     changes = changes_of_plan(started, tables["service_plans"])
-    latest = latest_per_key(changes.select("customer_id", *order, "fee_change"), ["customer_id"], order)
+    latest = latest_per_key(changes, ["customer_id"], ["change_date", "subscription_id"])
     daily_bills = (
         tables["billing_events"]
         .groupBy("customer_id", "billing_date")
-        .agg(F.count("*").alias("bills"), total("amount_due", MONEY).alias("billed"))
+        .agg(F.count("*").alias("bills"), total("amount_due").alias("billed"))
     )
 
     def mean_bill(when: Column) -> Column:
@@ -119,7 +118,7 @@ def downgrade_churn(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DAT
 
 
 def usage_satisfaction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation, across customers, of each usage measure with satisfaction and churn."""
+    """Pearson's correlation of each usage measure with customers' satisfaction and churn."""
     tables = Tables(spark, data_dir)
     customers = (
         with_churn_flag(tables["customers"])

@@ -98,10 +98,10 @@ def segment_monthly_report(
         .groupBy("customer_key", "year", "month_number")
         .agg(
             F.count("data_used_gb").alias("usage_rows"),
-            F.sum("data_used_gb").alias("data_used_gb"),
+            total("data_used_gb").alias("data_used_gb"),
             F.count("amount_due").alias("bills"),
-            F.sum("amount_due").alias("billed"),
-            F.sum("outstanding_balance").alias("outstanding"),
+            total("amount_due").alias("billed"),
+            total("outstanding_balance").alias("outstanding"),
         )
     )
     segments = warehouse["dim_customer"].select("customer_key", "customer_segment")
@@ -111,17 +111,41 @@ def segment_monthly_report(
         .agg(
             F.count("*").alias("customers"),
             F.sum("usage_rows").alias("usage_rows"),
-            total("data_used_gb", VOLUME).alias("data_used_gb"),
+            F.sum("data_used_gb").cast(VOLUME).alias("data_used_gb"),
             F.sum("bills").alias("bills"),
-            total("billed", MONEY).alias("billed"),
-            total("outstanding", MONEY).alias("outstanding"),
+            F.sum("billed").cast(MONEY).alias("billed"),
+            F.sum("outstanding").cast(MONEY).alias("outstanding"),
         )
     )
 
 
+def daily_activity(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    run_at: datetime = RUN_AT,
+    calendar: Period = CALENDAR,
+) -> DataFrame:
+    """Every day of the date dimension with its usage and bills, so that idle days show too."""
+    warehouse = open_warehouse(spark, data_dir, store_dir, run_at, calendar)
+    usage = (
+        warehouse["fact_service_usage"]
+        .groupBy("date_key")
+        .agg(F.count("*").alias("usage_rows"), total("data_used_gb").alias("data_used_gb"))
+    )
+    bills = (
+        warehouse["fact_billing_events"]
+        .groupBy("date_key")
+        .agg(F.count("*").alias("bills"), total("amount_due").alias("billed"))
+    )
+    days = warehouse["dim_date"].join(usage, "date_key", "left").join(bills, "date_key", "left")
+    return days.fillna(0)
+
+
 def _daily_totals(metric: str, rows: DataFrame, dated_by: str, measure: str) -> DataFrame:
     return (
         rows.groupBy(F.col(dated_by).alias("day"))
-        .agg(F.count("*").alias("row_count"), total(measure, VOLUME).alias("amount"))
+        .agg(F.count("*").alias("row_count"), total(measure).alias("amount"))
         .withColumn("metric", F.lit(metric))
     )

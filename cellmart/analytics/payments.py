@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.defaults import RUN_DATE
-from cellmart.functions.billing import is_late, is_overdue, outstanding_balance
+from cellmart.functions.billing import is_late, is_overdue, is_past_due, outstanding_balance
 from cellmart.functions.measures import MONEY, ratio
 from cellmart.functions.segments import age_group
-from cellmart.lifecycle import with_plan
+from cellmart.lifecycle import with_churn_date, with_plan
 from cellmart.operators.grouping import by_dimension
 from cellmart.sources.tables import Tables
 
@@ -57,10 +57,7 @@ def payer_segments(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
     return (
         Tables(spark, data_dir)["billing_events"]
         .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("bills"),
-            F.count_if(is_late() | is_overdue(as_of)).alias("problem_bills"),
-        )
+        .agg(*_problem_counts(as_of))
         .withColumns({"problem_share": ratio(problems, bills), "payer_segment": segment})
     )
 
@@ -69,12 +66,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, *, as_of: date = RUN_D
     """Unpaid balances by plan type and age of the bill, to size bad debt."""
     tables = Tables(spark, data_dir)
     age = F.datediff(F.lit(as_of), "billing_date")
-    band = F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
     unpaid = tables["billing_events"].where(F.col("amount_due") > F.col("amount_paid"))
     return (
         _with_plan_type(unpaid, tables, "left")
         .fillna({"plan_type": "unknown"})
-        .groupBy("plan_type", band.otherwise("91+").alias("age_band"))
+        .groupBy("plan_type", _age_band(age).alias("age_band"))
         .agg(
             F.count("*").alias("bills"),
             F.count_distinct("customer_id").alias("customers"),
@@ -83,6 +79,41 @@ def receivables_aging(spark: SparkSession, data_dir: str, *, as_of: date = RUN_D
     )
 
 
+def payment_lead_time(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+    """How early payment trouble shows: the problem rate of leavers' bills by days before leaving.
+
+    The bills of customers who stayed give the rate to compare with. Bills that are not past due
+    yet could still go either way and are left out, as are those issued after a customer left.
+    """
+    tables = Tables(spark, data_dir)
+    daily = (
+        tables["billing_events"]
+        .where(is_past_due(as_of))
+        .groupBy("customer_id", "billing_date")
+        .agg(*_problem_counts(as_of))
+    )
+    days_before = F.datediff("churn_date", "billing_date")
+    band = F.when(~F.col("is_churned"), "stayed").when(days_before >= 0, _age_band(days_before))
+    return (
+        with_churn_date(tables["customers"], tables["customer_subscriptions"])
+        .join(daily, "customer_id")
+        .where(band.isNotNull())
+        .groupBy(band.alias("days_before_leaving"))
+        .agg(F.sum("bills").alias("bills"), F.sum("problem_bills").alias("problem_bills"))
+        .withColumn("problem_rate", ratio(F.col("problem_bills"), F.col("bills")))
+    )
+
+
+def _problem_counts(as_of: date) -> list[Column]:
+    is_problem = is_late() | is_overdue(as_of)
+    return [F.count("*").alias("bills"), F.count_if(is_problem).alias("problem_bills")]
+
+
+def _age_band(days: Column) -> Column:
+    bands = F.when(days <= 30, "0-30").when(days <= 60, "31-60").when(days <= 90, "61-90")
+    return bands.otherwise("91+")
+
+
 def _with_plan_type(bills: DataFrame, tables: Tables, how: str) -> DataFrame:
     plans = tables["service_plans"].withColumn("plan_type", F.lower("plan_type"))
     return with_plan(bills, tables["customer_subscriptions"], plans, ["plan_type"], how)

@@ -10,7 +10,7 @@ from cellmart.analytics.tickets import BURST_DAYS, burst_days, satisfaction_by_c
 from cellmart.analytics.usage import allowance_crossings, capped_subscriptions
 from cellmart.defaults import RUN_DATE
 from cellmart.functions.dates import ONE_DAY, Period
-from cellmart.functions.measures import ALERT_PERCENT, utilization_pct
+from cellmart.functions.measures import ALERT_PERCENT, utilization_bp
 from cellmart.lifecycle import DOWNGRADE_DAYS, downgrades, started_by, staying_customers, with_plan
 from cellmart.operators.grouping import union_all
 from cellmart.sources.tables import Tables
@@ -35,13 +35,12 @@ def risk_segments(
     subscriptions = tables["customer_subscriptions"]
     plans = tables["service_plans"].withColumn("has_plan", F.lit(True))
     usage = tables["service_usage"].where(F.col("usage_date") <= as_of)
-    utilization = utilization_pct(F.col("data_used_gb"), F.col("data_limit_gb"))
     habits = (
         with_plan(usage, subscriptions, plans, ["data_limit_gb", "has_plan"], "left")
         .groupBy("customer_id")
         .agg(
             F.bool_or(F.col("overage_charges") > 0).alias("paid_overage"),
-            (F.sum(utilization) < F.count("has_plan") * idle_percent).alias("is_idle"),
+            (F.sum(utilization_bp()) < F.count("has_plan") * idle_percent * 100).alias("is_idle"),
         )
     )
     downgraders = _recent_downgrades(tables, as_of).select("customer_id").distinct()
@@ -78,14 +77,14 @@ def retention_worklist(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
     # A burst on the first of the last 30 days reaches back another 29.
     reach = Period.days_ending(as_of, 2 * BURST_DAYS - 1)
     bursts = burst_days(tables["support_tickets"].where(reach.contains(F.col("created_date"))))
-    recent_bursts = bursts.where(Period.days_ending(as_of, BURST_DAYS).contains(F.col("ticket_date")))
+    is_recent = Period.days_ending(as_of, BURST_DAYS).contains(F.col("ticket_date"))
     payers = payer_segments(spark, data_dir, as_of=as_of)
     late_payers = payers.where(F.col("payer_segment") == CHRONIC_LATE)
 
     signals = [
         _signal(near_limit, "upgrade_offer", F.col("alert_date")),
         _signal(_recent_downgrades(tables, as_of), "retention_offer", F.col("change_date")),
-        _signal(recent_bursts, "outreach_call", F.col("ticket_date")),
+        _signal(bursts.where(is_recent), "outreach_call", F.col("ticket_date")),
         _signal(late_payers, "payment_reminder", F.lit(None).cast("date")),
     ]
     return (

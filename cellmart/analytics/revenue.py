@@ -18,7 +18,9 @@ from cellmart.operators.joins import lookup
 from cellmart.sources.tables import Tables
 
 
-def revenue_by_plan(spark: SparkSession, data_dir: str, *, calendar: Period = CALENDAR) -> DataFrame:
+def revenue_by_plan(
+    spark: SparkSession, data_dir: str, *, calendar: Period = CALENDAR
+) -> DataFrame:
     """Customers, bills, billed, collected and outstanding amounts and revenue share per plan.
 
     It counts the bills that the billing fact would: those inside the calendar whose customer,
@@ -29,12 +31,13 @@ def revenue_by_plan(spark: SparkSession, data_dir: str, *, calendar: Period = CA
     bills = tables["billing_events"].where(calendar.contains(F.col("billing_date")))
     per_customer = (
         with_plan(bills, tables["customer_subscriptions"], plans, [])
+        .withColumn("outstanding_balance", outstanding_balance())
         .groupBy("plan_id", "customer_id")
         .agg(
             F.count("*").alias("bills"),
-            total("amount_due", MONEY).alias("billed"),
-            total("amount_paid", MONEY).alias("collected"),
-            F.sum(outstanding_balance()).alias("outstanding"),
+            total("amount_due").alias("billed"),
+            total("amount_paid").alias("collected"),
+            total("outstanding_balance").alias("outstanding"),
         )
         .join(tables["customers"], "customer_id", "left_semi")
     )
@@ -57,7 +60,7 @@ def top_plans(
     revenue = (
         with_plan(tables["billing_events"], subscriptions, plans, [])
         .groupBy("plan_id")
-        .agg(total("amount_due", MONEY).alias("revenue"))
+        .agg(total("amount_due").alias("revenue"))
     )
     subscribers = (
         subscriptions.where(not_ended(F.col("end_date"), as_of))

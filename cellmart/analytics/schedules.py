@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmart.defaults import REPORT_PERIOD
 from cellmart.functions.dates import Period, month_start, week_start
-from cellmart.functions.measures import MONEY, VOLUME, total
+from cellmart.functions.measures import total
 from cellmart.operators.intervals import expand_to_days
 from cellmart.operators.joins import lookup
 from cellmart.sources.tables import Tables
@@ -27,7 +27,7 @@ def subscription_weeks(
         tables["service_usage"]
         .where(through_last_week.contains(F.col("usage_date")))
         .groupBy("subscription_id", week_start(F.col("usage_date")).alias("week_start"))
-        .agg(F.count("*").alias("usage_rows"), total("data_used_gb", VOLUME).alias("data_used_gb"))
+        .agg(F.count("*").alias("usage_rows"), total("data_used_gb").alias("data_used_gb"))
     )
     return (
         weeks.select("subscription_id", "week_start", "customer_id")
@@ -52,7 +52,7 @@ def billing_schedule(
         tables["billing_events"]
         .where(whole_months.contains(billed_from))
         .groupBy("subscription_id", month_start(billed_from).alias("period_start"))
-        .agg(F.count("*").alias("bills"), total("amount_due", MONEY).alias("billed_amount"))
+        .agg(F.count("*").alias("bills"), total("amount_due").alias("billed_amount"))
     )
     period_end = F.last_day("period_start")
     return (

@@ -7,7 +7,10 @@ spread AS (
     SELECT *,
         unnest(['month', 'quarter', 'year', 'all']) AS grain,
         unnest([
-            strftime(day, '%Y-%m'), strftime(day, '%Y-Q') || quarter(day), strftime(day, '%Y'), 'all'
+            strftime(day, '%Y-%m'),
+            strftime(day, '%Y-Q') || quarter(day),
+            strftime(day, '%Y'),
+            'all'
         ]) AS period
     FROM dated
 )

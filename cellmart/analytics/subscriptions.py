@@ -9,7 +9,7 @@ from cellmart.defaults import REPORT_PERIOD, RUN_DATE
 from cellmart.functions.dates import Period, month_start, not_ended
 from cellmart.functions.measures import MONEY
 from cellmart.functions.segments import change_direction
-from cellmart.lifecycle import SUBSCRIPTION_ORDER, changes_of_plan, started_by
+from cellmart.lifecycle import SUBSCRIPTION_ORDER, changes_of_plan, plan_steps, started_by
 from cellmart.operators.grouping import last_two_per_key
 from cellmart.operators.intervals import coverage, covers, is_proper
 from cellmart.operators.joins import lookup
@@ -58,6 +58,34 @@ def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_plan_movements(
+    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+) -> DataFrame:
+    """How many customers joined, left, changed plan or stayed each month, and the effect on fees.
+
+    Each customer counts with the fee of their latest plan, so a month's closing fees are the next
+    month's opening fees.
+    """
+    tables = Tables(spark, data_dir)
+    before, after = F.col("before"), F.col("after")
+    movement = (
+        F.when(before.isNull(), "joined")
+        .when(after.isNull(), "left")
+        .when(before["plan_id"] == after["plan_id"], "stayed")
+        .otherwise(change_direction(after["monthly_fee"] - before["monthly_fee"]))
+    )
+    return (
+        plan_steps(tables["customer_subscriptions"], tables["service_plans"], period)
+        .where(before.isNotNull() | after.isNotNull())
+        .groupBy("month_start", movement.alias("movement"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.zeroifnull(F.sum(before["monthly_fee"])).alias("opening_fees"),
+            F.zeroifnull(F.sum(after["monthly_fee"])).alias("closing_fees"),
+        )
+    )
+
+
 def overlapping_subscriptions(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE
 ) -> DataFrame:
@@ -81,7 +109,7 @@ def overlapping_subscriptions(
 def monthly_plan_subscribers(
     spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Each plan's subscriptions, customers and fees as each month began, and its starts and ends."""
+    """Per plan and month: subscriptions, customers and fees on its first day, starts and ends."""
     tables = Tables(spark, data_dir)
     each_month = F.explode(F.lit(period.month_starts()))
     month = F.col("month_start")

@@ -9,14 +9,15 @@ from cellmart.defaults import RUN_DATE
 from cellmart.functions.dates import ONE_DAY, Period, month_start, not_ended
 from cellmart.functions.measures import (
     ALERT_PERCENT,
+    PLACES,
     UNLIMITED,
     USAGE_MEASURES,
-    VOLUME,
-    decimal_mean,
-    non_negative,
+    as_percent,
+    from_units,
+    mean_of_units,
     reaches_allowance,
-    total,
-    utilization_pct,
+    total_units,
+    utilization_bp,
 )
 from cellmart.lifecycle import with_plan
 from cellmart.operators.joins import lookup
@@ -51,13 +52,13 @@ def upgrade_suggestions(
         tables["service_usage"]
         .where(last_month.contains(F.col("usage_date")))
         .groupBy("subscription_id")
-        .agg(total("data_used_gb", VOLUME).alias("used_gb"))
+        .agg(total_units("data_used_gb").alias("used_mb"))
     )
     tight = (
         capped_subscriptions(tables)
         .where(not_ended(F.col("end_date"), as_of))
         .join(used, "subscription_id")
-        .where(reaches_allowance(F.col("used_gb"), F.col("data_limit_gb"), percent))
+        .where(reaches_allowance(F.col("used_mb"), F.col("data_limit_gb"), percent))
     )
     # One price list per plan type, cheapest first. Its length is bounded by the catalogue.
     offer = F.struct("monthly_fee", "plan_id", "data_limit_gb")
@@ -69,7 +70,7 @@ def upgrade_suggestions(
 
     def is_roomy(plan: Column) -> Column:
         limit = plan["data_limit_gb"]
-        return (limit == UNLIMITED) | ~reaches_allowance(F.col("used_gb"), limit, percent)
+        return (limit == UNLIMITED) | ~reaches_allowance(F.col("used_mb"), limit, percent)
 
     return (
         lookup(tight, price_lists, "plan_type")
@@ -78,7 +79,7 @@ def upgrade_suggestions(
             "subscription_id",
             "customer_id",
             "plan_id",
-            "used_gb",
+            from_units(F.col("used_mb"), 3).alias("used_gb"),
             F.col("best.plan_id").alias("suggested_plan_id"),
             (F.col("best.monthly_fee") - F.col("monthly_fee")).alias("extra_fee"),
         )
@@ -118,14 +119,14 @@ def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """Estimated median and upper percentiles of weekly data utilisation per plan and month."""
     tables = Tables(spark, data_dir)
     capped = tables["service_plans"].where(F.col("data_limit_gb") > 0)
-    utilization = utilization_pct(F.col("data_used_gb"), F.col("data_limit_gb"))
-    estimates = F.percentile_approx(utilization, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    subscriptions = tables["customer_subscriptions"]
+    estimates = F.percentile_approx(utilization_bp(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_plan(tables["service_usage"], tables["customer_subscriptions"], capped, ["data_limit_gb"])
+        with_plan(tables["service_usage"], subscriptions, capped, ["data_limit_gb"])
         .groupBy("plan_id", month_start(F.col("usage_date")).alias("month_start"))
         .agg(
             F.count("*").alias("usage_rows"),
-            *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
+            *(as_percent(estimates[index]).alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
 
@@ -133,14 +134,14 @@ def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def mean_usage(usage: DataFrame) -> DataFrame:
     """Each customer's mean of the four measures over their usage rows, negatives and nulls as 0."""
     means = [
-        decimal_mean(F.sum(non_negative(F.col(measure))), F.count("*")).alias(measure)
+        mean_of_units(total_units(measure), F.count("*"), PLACES[measure]).alias(measure)
         for measure in USAGE_MEASURES
     ]
     return usage.groupBy("customer_id").agg(*means)
 
 
 def capped_subscriptions(tables: Tables) -> DataFrame:
-    """The subscriptions on plans with a positive data limit, with that plan's type, fee and limit."""
+    """The subscriptions on a plan with a positive data limit, with its type, fee and limit."""
     plans = (
         tables["service_plans"]
         .where(F.col("data_limit_gb") > 0)
@@ -158,7 +159,7 @@ def allowance_crossings(usage: DataFrame, subscriptions: DataFrame, percent: int
     daily = (
         colocate(narrow, "subscription_id")
         .groupBy("subscription_id", "usage_date")
-        .agg(total("data_used_gb", VOLUME).alias("day_gb"))
+        .agg(total_units("data_used_gb").alias("day_mb"))
         .join(subscriptions, "subscription_id")
         .withColumn("month_start", month_start(F.col("usage_date")))
     )
@@ -167,17 +168,17 @@ def allowance_crossings(usage: DataFrame, subscriptions: DataFrame, percent: int
         .orderBy("usage_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    used, limit = F.col("used_gb"), F.col("data_limit_gb")
+    used, limit = F.col("used_mb"), F.col("data_limit_gb")
     return (
-        daily.withColumn("used_gb", F.sum("day_gb").over(month_so_far).cast(VOLUME))
+        daily.withColumn("used_mb", F.sum("day_mb").over(month_so_far))
         .where(reaches_allowance(used, limit, percent))
-        .where(~reaches_allowance(used - F.col("day_gb"), limit, percent))
+        .where(~reaches_allowance(used - F.col("day_mb"), limit, percent))
         .select(
             "subscription_id",
             "month_start",
             "customer_id",
             F.col("usage_date").alias("alert_date"),
-            "used_gb",
+            from_units(F.col("used_mb"), 3).alias("used_gb"),
             "data_limit_gb",
         )
     )

@@ -8,14 +8,10 @@ compare the jobs with them. ``${name}`` in a statement stands for the result of
 import re
 from pathlib import Path
 
-_STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-
-
-def has_expected_sql(name: str) -> bool:
-    return name in _STATEMENTS
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def expected_sql(name: str) -> str:
     """A self-contained statement over the input tables, as views under their own names."""
-    text = _STATEMENTS[name].read_text(encoding="utf-8")
+    text = STATEMENTS[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{expected_sql(use[1])})", text)

@@ -9,7 +9,7 @@ from cellmart.defaults import CUTOFF
 from cellmart.features.assembly import FeatureGroup, for_all_customers
 from cellmart.functions.billing import days_to_payment, is_past_due
 from cellmart.functions.dates import Period, month_index
-from cellmart.functions.measures import MONEY, ratio, total
+from cellmart.functions.measures import ratio, total
 from cellmart.sources.tables import Tables
 
 PAYMENT_MONTHS = 3
@@ -55,7 +55,7 @@ def spend_group(tables: Tables, cutoff: date) -> FeatureGroup:
         tables["billing_events"]
         .where(F.col("billing_date") <= cutoff)
         .groupBy("customer_id", month.cast("long").alias("month"))
-        .agg(total("amount_due", MONEY).alias("spend"))
+        .agg(total("amount_due").alias("spend"))
     )
     points, x, y = F.count("*"), F.col("month"), F.col("spend")
     rise = points * F.sum(x * y) - F.sum(x) * F.sum(y)

@@ -11,17 +11,20 @@ from cellmart.features.assembly import FeatureGroup, for_all_customers
 from cellmart.functions.dates import Period, add_months, month_index, month_start, week_start
 from cellmart.functions.measures import (
     MONEY,
-    decimal_mean,
+    mean_of_units,
     non_negative,
     ratio,
+    to_units,
     total,
-    utilization_pct,
+    utilization_bp,
 )
 from cellmart.lifecycle import with_plan
 from cellmart.sources.tables import Tables
 
 WINDOW_MONTHS = (1, 3, 6)
-ROLLING_MEASURES = ("gb", "minutes", "sms", "utilization")
+
+# The measures that are averaged, and the decimal place in whose units each is summed.
+ROLLING_MEASURES = {"gb": 3, "minutes": 0, "sms": 0, "utilization": 2}
 
 _WEEKS_PER_MASK = 64
 
@@ -81,14 +84,14 @@ def overage_group(tables: Tables, cutoff: date) -> FeatureGroup:
         .where(F.col("usage_date") <= cutoff)
         .groupBy("customer_id", F.floor(week / _WEEKS_PER_MASK))
         .agg(
-            total("overage_charges", MONEY).alias("charges"),
+            total("overage_charges").alias("charges"),
             F.bit_or(bit).alias("used"),
             F.bit_or(F.when(F.col("overage_charges") > 0, bit).otherwise(0)).alias("charged"),
         )
     )
     usage_weeks, overage_weeks = F.sum(F.bit_count("used")), F.sum(F.bit_count("charged"))
     rows = masks.groupBy("customer_id").agg(
-        total("charges", MONEY).alias("overage_total"),
+        F.sum("charges").cast(MONEY).alias("overage_total"),
         usage_weeks.alias("usage_weeks"),
         overage_weeks.alias("overage_weeks"),
         ratio(overage_weeks, usage_weeks).alias("overage_week_share"),
@@ -103,19 +106,19 @@ def _measured_usage(usage: DataFrame, tables: Tables) -> DataFrame:
         "customer_id",
         month_start(F.col("usage_date")).alias("month_start"),
         F.lit(1).alias("weeks"),
-        non_negative(F.col("data_used_gb")).alias("gb"),
+        non_negative(to_units(F.col("data_used_gb"), ROLLING_MEASURES["gb"])).alias("gb"),
         non_negative(F.col("call_minutes_used")).alias("minutes"),
         non_negative(F.col("sms_used")).alias("sms"),
-        utilization_pct(F.col("data_used_gb"), F.col("data_limit_gb")).alias("utilization"),
+        utilization_bp().alias("utilization"),
     )
 
 
 def _window_means(trailing_sum: Callable[[str, int], Column]) -> list[Column]:
     means = {
-        f"{measure}_{months}m": decimal_mean(
-            trailing_sum(measure, months), trailing_sum("weeks", months)
+        f"{measure}_{months}m": mean_of_units(
+            trailing_sum(measure, months), trailing_sum("weeks", months), places
         )
-        for measure in ROLLING_MEASURES
+        for measure, places in ROLLING_MEASURES.items()
         for months in WINDOW_MONTHS
     }
     return [mean.alias(name) for name, mean in means.items()]

@@ -31,6 +31,9 @@ class Period(NamedTuple):
     first: date
     last: date
 
+    def __str__(self) -> str:
+        return f"{self.first}:{self.last}"
+
     @classmethod
     def days_ending(cls, last: date, days: int) -> "Period":
         return cls(last - timedelta(days=days - 1), last)

@@ -1,4 +1,10 @@
-"""Arithmetic on usage and money. Amounts stay decimal; only ratios are doubles."""
+"""Arithmetic on usage and money. Amounts are exact decimals; only ratios and means are doubles.
+
+Spark adds and divides wide decimals as objects, several times slower than integers. The work on
+raw rows is therefore done in whole units, such as cents, and only the results become decimals.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -9,6 +15,17 @@ VOLUME = "decimal(20,3)"
 
 USAGE_MEASURES = ("data_used_gb", "call_minutes_used", "sms_used", "overage_charges")
 
+# The decimal places of the measures of single usage rows and bills.
+PLACES = {
+    "data_used_gb": 3,
+    "call_minutes_used": 0,
+    "sms_used": 0,
+    "overage_charges": 2,
+    "amount_due": 2,
+    "amount_paid": 2,
+    "outstanding_balance": 2,
+}
+
 # A plan's allowance without a limit.
 UNLIMITED = -1
 
@@ -23,9 +40,33 @@ def non_negative(value: Column) -> Column:
     return F.greatest(value, F.lit(0).cast("byte"))
 
 
-def total(column: str, data_type: str) -> Column:
-    """Aggregate: the sum of a measure with negatives and nulls as 0, and 0 of no rows."""
-    return F.zeroifnull(F.sum(non_negative(F.col(column)))).cast(data_type)
+def to_units(value: Column, places: int) -> Column:
+    """A number of up to 15 digits, counted in units of the given decimal place."""
+    return F.rint(value.cast("double") * 10**places).cast("long")
+
+
+def from_units(units: Column, places: int) -> Column:
+    """Undo ``to_units``: a decimal of 20 digits, or a bigint if there are no places."""
+    return (units * Decimal(1).scaleb(-places)).cast(f"decimal(20,{places})") if places else units
+
+
+def total_units(measure: str) -> Column:
+    """Aggregate: a measure's sum in whole units, negatives and nulls as 0, and 0 of no rows."""
+    return F.zeroifnull(F.sum(non_negative(to_units(F.col(measure), PLACES[measure]))))
+
+
+def total(measure: str) -> Column:
+    """Aggregate: a measure's exact sum, negatives and nulls as 0, and 0 of no rows."""
+    return from_units(total_units(measure), PLACES[measure])
+
+
+def mean_of_units(units: Column, count: Column, places: int) -> Column:
+    """The mean, given a sum in whole units; null of no rows.
+
+    It is rounded only once, so means that are equal as fractions are equal as doubles too. Ties
+    and constant columns depend on that.
+    """
+    return ratio(units, count * 10**places)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -38,28 +79,25 @@ def share_of_total(column: str) -> Column:
     return ratio(F.col(column), F.sum(column).over(Window.partitionBy()))
 
 
-def decimal_mean(decimal_sum: Column, count: Column) -> Column:
-    """The mean of values with up to three decimal places, as the nearest double.
-
-    Dividing whole thousandths rounds only once, so means that are equal as fractions are equal
-    as doubles too. Ties and constant columns depend on that.
-    """
-    return F.try_divide(F.rint(decimal_sum.cast("double") * 1000), count * 1000.0)
-
-
 def unlimited_to_null(limit: Column) -> Column:
     return F.nullif(limit, F.lit(UNLIMITED))
 
 
-def utilization_pct(weekly_gb: Column, monthly_limit_gb: Column) -> Column:
-    """A week's data as a percentage of the weekly allowance, rounded half up to two places.
+def utilization_bp() -> Column:
+    """A row's ``data_used_gb`` in basis points of a week's part of the monthly ``data_limit_gb``.
 
-    It is not capped at 100, and it is 0 unless the plan has a positive limit.
+    It is rounded half up, is not capped, and is 0 unless both are positive.
     """
-    percent = non_negative(weekly_gb) * (100 * WEEKS_PER_MONTH) / monthly_limit_gb
-    return F.when(monthly_limit_gb > 0, F.round(percent, 2)).otherwise(0).cast("decimal(14,2)")
+    used, limit = (to_units(F.col(name), 3) for name in ("data_used_gb", "data_limit_gb"))
+    scaled = non_negative(used) * (WEEKS_PER_MONTH * 10_000)
+    half_up = F.call_function("div", scaled * 2 + limit, limit * 2)
+    return F.when(limit > 0, half_up).otherwise(0)
+
+
+def as_percent(basis_points: Column) -> Column:
+    return from_units(basis_points, 2).cast("decimal(14,2)")
 
 
-def reaches_allowance(used_gb: Column, limit_gb: Column, percent: int) -> Column:
-    """True when the use is at least ``percent`` of the limit, compared exactly."""
-    return used_gb * 100 >= limit_gb * percent
+def reaches_allowance(used_mb: Column, limit_gb: Column, percent: int) -> Column:
+    """True when the use, in thousandths of a GB, is at least ``percent`` of the limit."""
+    return used_mb * 100 >= to_units(limit_gb, 3) * percent

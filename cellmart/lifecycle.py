@@ -10,10 +10,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmart.functions.dates import Period, add_months
 from cellmart.functions.measures import ratio
 from cellmart.functions.segments import is_churned
 from cellmart.functions.text import has_code
 from cellmart.operators.grouping import latest_per_key
+from cellmart.operators.intervals import covers
 from cellmart.operators.joins import lookup
 from cellmart.operators.sequences import Neighbours, in_key_order
 from cellmart.operators.skew import is_small
@@ -58,6 +60,31 @@ def latest_plans(subscriptions: DataFrame, plans: DataFrame, columns: Sequence[s
     return lookup(latest, details, "plan_id", "left", keys_like=subscriptions)
 
 
+def plan_steps(subscriptions: DataFrame, plans: DataFrame, period: Period) -> DataFrame:
+    """Each customer's plan as each month of a period began and as the next one did.
+
+    Returns ``month_start`` and the structs ``before`` and ``after`` of ``plan_id`` and
+    ``monthly_fee``, null for no plan. A day's plan is that of the latest subscription on a known
+    plan that covers it. All days come from one aggregation, with one row per customer shuffled.
+    """
+    priced = lookup(subscriptions, plans.select("plan_id", "monthly_fee"), "plan_id")
+    held = F.struct(*SUBSCRIPTION_ORDER, F.struct("plan_id", "monthly_fee").alias("plan"))
+
+    def plan_on(day: date) -> Column:
+        return F.max(F.when(covers(day), held))["plan"]
+
+    steps = [
+        F.struct(
+            F.lit(first).alias("month_start"),
+            plan_on(first).alias("before"),
+            plan_on(add_months(first, 1)).alias("after"),
+        )
+        for first in period.month_starts()
+    ]
+    per_customer = priced.groupBy("customer_id").agg(F.array(*steps).alias("steps"))
+    return per_customer.select(F.inline("steps"))
+
+
 def changes_of_plan(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """The subscriptions whose plan differs from that of the customer's subscription before.
 

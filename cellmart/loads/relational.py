@@ -13,9 +13,8 @@ from cellmart.sources.schemas import BILLS, CUSTOMERS
 from cellmart.sources.tables import Tables
 from cellmart.steps import with_retries
 
-# Session settings that name the database to use when a job is given none.
+# The session setting that names the database to use when a job is given none.
 URL_SETTING = "spark.cellmart.jdbc.url"
-PROPERTY_SETTINGS = {"user": "spark.cellmart.jdbc.user", "password": "spark.cellmart.jdbc.password"}
 
 EXTRACTED_COLUMNS = (*CUSTOMERS.business_columns, "updated_at")
 
@@ -66,8 +65,7 @@ def default_database(spark: SparkSession) -> Database:
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
-        values = {name: spark.conf.get(key, None) for name, key in PROPERTY_SETTINGS.items()}
-        return Database(url, {name: value for name, value in values.items() if value})
+        return Database.for_session(spark, url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
     return Database(f"jdbc:derby:memory:cellmart_{uuid.uuid4().hex};create=true")

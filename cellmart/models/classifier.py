@@ -117,7 +117,8 @@ def _fit(
         (F.array_position(F.lit(present), F.col("outcome")) - 1).alias("label"),
     )
     penalty = prior_strength / sum(seen.values())
-    model = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(examples)
+    estimator = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = estimator.fit(examples)
     table = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
     # A model of two outcomes has one row of weights: the second outcome's, against the first.
     for outcome, row in zip(present[-len(table) :], table.tolist(), strict=True):

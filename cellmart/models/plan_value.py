@@ -1,16 +1,12 @@
 """What a customer on each plan is worth in the long run, as a Markov chain over the plans."""
 
-from datetime import date
-from itertools import pairwise
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmart.defaults import REPORT_PERIOD
-from cellmart.functions.dates import Period, add_months
-from cellmart.lifecycle import SUBSCRIPTION_ORDER
-from cellmart.operators.intervals import covers
+from cellmart.functions.dates import Period
+from cellmart.lifecycle import plan_steps
 from cellmart.operators.joins import lookup
 from cellmart.sources.scratch import materialize
 from cellmart.sources.tables import Tables, small_table
@@ -31,30 +27,19 @@ def plan_long_term_value(
     observed period. Whoever leaves is gone for good, and a plan that nobody had keeps everyone.
     """
     tables = Tables(spark, data_dir)
-    firsts = observed.month_starts()
-    days = [*firsts, add_months(firsts[-1], 1)]
-    moves = plan_moves(tables["customer_subscriptions"], tables["service_plans"], days)
+    moves = plan_moves(tables["customer_subscriptions"], tables["service_plans"], observed)
     return project_value(materialize(moves, "plan-moves"), months)
 
 
-def plan_moves(subscriptions: DataFrame, plans: DataFrame, days: list[date]) -> DataFrame:
-    """The ``chance`` of going from each plan to ``next_plan_id`` between one day and the next.
+def plan_moves(subscriptions: DataFrame, plans: DataFrame, observed: Period) -> DataFrame:
+    """The ``chance`` of going from each plan to ``next_plan_id`` within a month.
 
     A null next plan stands for leaving. Every plan has a row, with its ``fee`` and the number of
     its ``observed_steps``.
     """
-    known = lookup(subscriptions, plans.select("plan_id"), "plan_id", "left_semi")
-    held = F.struct(*SUBSCRIPTION_ORDER, "plan_id")
-    plan_on = [F.max(F.when(covers(day), held))["plan_id"] for day in days]
-    steps = [
-        F.struct(before.alias("plan_id"), after.alias("next_plan_id"))
-        for before, after in pairwise(plan_on)
-    ]
     counted = (
-        known.groupBy("customer_id")
-        .agg(F.array(*steps).alias("steps"))
-        .select(F.inline("steps"))
-        .groupBy("plan_id", "next_plan_id")
+        plan_steps(subscriptions, plans, observed)
+        .groupBy("before.plan_id", F.col("after.plan_id").alias("next_plan_id"))
         .count()
         .withColumn("observed_steps", F.sum("count").over(Window.partitionBy("plan_id")))
     )

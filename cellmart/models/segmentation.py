@@ -62,7 +62,9 @@ def tier_segmentation_model(
     store = open_store(spark, data_dir, store_dir)
     profiles = materialize(usage_profiles(store.initial, as_of), "usage-profiles")
     tier = F.col("plan_tier")
-    classifier = CrossFitClassifier.train(profiles, USAGE_MEASURES, tier, PLAN_TIERS, PRIOR_STRENGTH)
+    classifier = CrossFitClassifier.train(
+        profiles, USAGE_MEASURES, tier, PLAN_TIERS, PRIOR_STRENGTH
+    )
     predictions = _predict_tiers(profiles, classifier)
     quality = predictions.agg(
         F.count("*").alias("customers"),
@@ -115,18 +117,20 @@ def _nearest(centres: Mapping[str, Sequence[float]]) -> Column:
     """The closest centre as a struct of ``squared_distance`` and ``name``; ties go by name."""
     candidates = []
     for name, centre in centres.items():
-        gaps = [F.col(measure) - value for measure, value in zip(USAGE_MEASURES, centre, strict=True)]
+        gaps = [F.col(axis) - value for axis, value in zip(USAGE_MEASURES, centre, strict=True)]
         candidates.append(F.struct(sum(gap * gap for gap in gaps), F.lit(name)))
-    return F.array_min(F.array(*candidates).cast("array<struct<squared_distance:double,name:string>>"))
+    typed = F.array(*candidates).cast("array<struct<squared_distance:double,name:string>>")
+    return F.array_min(typed)
 
 
 def _predict_tiers(profiles: DataFrame, classifier: CrossFitClassifier) -> DataFrame:
-    chances = [
-        F.struct(F.col("probabilities")[tier].alias("confidence"), F.lit(tier).alias("predicted_tier"))
+    chance = F.col("probabilities")
+    candidates = [
+        F.struct(chance[tier].alias("confidence"), F.lit(tier).alias("predicted_tier"))
         for tier in PLAN_TIERS
     ]
     return (
         classifier.with_probabilities(profiles)
-        .withColumn("best", F.greatest(*chances))
+        .withColumn("best", F.greatest(*candidates))
         .select("customer_id", "plan_tier", "best.predicted_tier", "best.confidence")
     )

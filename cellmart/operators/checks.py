@@ -134,7 +134,7 @@ def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     This is a single scan without a shuffle.
     """
     if any(check.parent or check.failure is Failure.REPEATED_VALUE for check in checks):
-        raise ValueError("Only rules that judge a row on its own can list their rows")
+        raise ValueError("Only rules that look at a row on its own can list their rows")
     findings = [
         F.when(
             check.is_suspect(),

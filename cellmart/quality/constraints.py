@@ -6,6 +6,7 @@ landed, so they are checked at their source.
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from cellmart.defaults import RUN_DATE
 from cellmart.operators import checks
 from cellmart.operators.checks import Check, failing_values, offending_rows, row_rule
 from cellmart.operators.grouping import union_all
+from cellmart.operators.joins import lookup
 from cellmart.sources.schemas import LANDING_TABLES, TICKETS, Table
+from cellmart.sources.scratch import materialize
 from cellmart.sources.store import open_store
+from cellmart.steps import concurrently
 
 CHECKED_TABLES = (*LANDING_TABLES, TICKETS)
 
@@ -42,7 +46,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str, store_dir: str | None = N
     One variant means that a row was merely loaded again; more mean that its copies disagree.
     """
     tables = open_store(spark, data_dir, store_dir)
-    return union_all(_repeated_keys(tables[table.name], table) for table in LANDING_TABLES)
+    searches = [partial(_repeated_keys, tables[table.name], table) for table in LANDING_TABLES]
+    return union_all(concurrently(spark, searches))
 
 
 def unexpected_codes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -86,11 +91,11 @@ def custom_rule_checks(
 
     ``extra_rules`` are row rules of the caller's own, made with ``row_rule`` as ``not_before`` is.
     """
-    bills = "landed_bills"
+    bills, first, last = "landed_bills", date(year, 1, 1), date(year, 12, 31)
     rules = [
         checks.non_negative(bills, "amount_due"),
         checks.non_negative(bills, "amount_paid"),
-        checks.date_in_range(bills, "billing_date", first=date(year, 1, 1), last=date(year, 12, 31)),
+        checks.date_in_range(bills, "billing_date", first=first, last=last),
         not_before(bills, "payment_date", other="billing_date"),
         not_before(bills, "billing_period_end", other="billing_period_start"),
         *extra_rules,
@@ -117,17 +122,16 @@ def _row_constraints(table: Table) -> Iterator[Check]:
 
 
 def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Find the repeated keys from the key column alone; only their rows are shuffled whole."""
+    counts = rows.where(F.isnotnull(table.key)).groupBy(table.key).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(table.key), "repeated-keys")
     return (
-        rows.where(F.isnotnull(table.key))
+        lookup(rows, repeated, table.key, "left_semi")
         .groupBy(table.business_columns)
         .count()
-        .groupBy(table.key)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
-        .where(F.col("row_count") > 1)
-        .select(
+        .groupBy(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).cast("string").alias("key_value"),
-            "row_count",
-            "variants",
         )
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
     )

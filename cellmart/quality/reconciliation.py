@@ -13,7 +13,7 @@ from cellmart.functions.measures import VOLUME, non_negative
 from cellmart.loads.landing import has_odd_status
 from cellmart.operators.grouping import union_all
 from cellmart.operators.joins import lookup
-from cellmart.sources.schemas import CUSTOMERS
+from cellmart.sources.schemas import CUSTOMERS, LANDING_TABLES, Table
 from cellmart.sources.store import Store, open_store
 from cellmart.sources.tables import Tables
 from cellmart.warehouse.staging import USAGE_KEYS
@@ -78,6 +78,30 @@ def customer_full_diff(
     )
 
 
+def landing_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Count, per landing table, the keys that never arrived and those that have left the source.
+
+    Incremental loads drift from their source a little at a time. This reads only the key columns,
+    so it is cheap enough to tell daily when a full load is due.
+    """
+    store = open_store(spark, data_dir, store_dir)
+
+    def gaps(table: Table) -> DataFrame:
+        source = store.initial[table.copy_of].select(table.key, F.lit(False).alias("is_landed"))
+        landed = store[table.name].select(table.key, F.lit(True).alias("is_landed")).dropna()
+        keys = source.unionByName(landed).groupBy(table.key)
+        seen = keys.agg(F.bool_or("is_landed").alias("any"), F.bool_and("is_landed").alias("all"))
+        return seen.select(
+            F.lit(table.name).alias("table_name"),
+            F.count_if(~F.col("all")).alias("source_keys"),
+            F.count_if("any").alias("landed_keys"),
+            F.count_if(~F.col("any")).alias("missing_keys"),
+            F.count_if("all").alias("deleted_keys"),
+        )
+
+    return union_all(gaps(table) for table in LANDING_TABLES)
+
+
 def fact_row_loss(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, calendar: Period = CALENDAR
 ) -> DataFrame:

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per plan and month, which is more groups than Spark's default allows for.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # With a writer open for each month, the facts need no sort on their way to disk.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

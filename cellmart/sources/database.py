@@ -15,6 +15,9 @@ from cellmart.operators.joins import without_keys
 BATCH_SIZE = 500
 FETCH_SIZE = 10_000
 
+# Session settings that hold connection properties, so that they need not be part of a URL.
+PROPERTY_SETTINGS = {"user": "spark.cellmart.jdbc.user", "password": "spark.cellmart.jdbc.password"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,6 +27,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def for_session(cls, spark: SparkSession, url: str) -> "Database":
+        """The database at a URL, with the user and password from the session's settings."""
+        values = {name: spark.conf.get(key, None) for name, key in PROPERTY_SETTINGS.items()}
+        return cls(url, {name: value for name, value in values.items() if value})
+
     @property
     def address(self) -> str:
         """The URL without the parts that may hold credentials, for messages."""
@@ -37,9 +46,8 @@ class Database:
         Filters on the result are run by the database. The first and last range are open and the
         first takes the nulls, so every row is in exactly one of them.
         """
-        return self._read(spark, table, split_by, self._bounds(spark, table, split_by)).select(
-            *columns
-        )
+        bounds = self._bounds(spark, table, split_by)
+        return self._read(spark, table, split_by, bounds).select(*columns)
 
     def insert_missing(
         self, rows: DataFrame, table: str, key: str, batch_size: int = BATCH_SIZE

@@ -3,21 +3,26 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cellmart.errors import SchemaError
-from cellmart.sources.schemas import TABLES, Table
+from cellmart.sources.database import Database
+from cellmart.sources.schemas import DATE, ID, TABLES, Table
 
 CATALOG_PREFIX = "catalog:"
+JDBC_PREFIX = "jdbc:"
+
+_Reader = DataFrameReader | DataStreamReader
 
 
 class Tables:
     """The input tables at a location, by name: ``Tables(spark, location)["customers"]``.
 
-    The location is a folder with a Parquet file or folder ``<table>.parquet`` for each table, or
-    ``catalog:<database>`` for tables in the session's catalog.
+    The location is a folder with a Parquet file or folder ``<table>.parquet`` for each table,
+    ``catalog:<database>`` for tables in the session's catalog, or a JDBC URL.
 
     Parquet reads a missing column as nulls. With ``verify``, which costs a look at one file per
     table, a missing or mistyped column is an error instead.
@@ -34,37 +39,41 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = TABLES[name]
-        if self._in_catalog:
-            return _conform(self.spark.read.table(self._catalog_name(name)), table)
-        self._verify_files(table)
-        return self.spark.read.schema(table.schema).parquet(self._path(name))
+        if self.location.startswith(JDBC_PREFIX):
+            return self._from_database(table)
+        if self.location.startswith(CATALOG_PREFIX):
+            return self._from_catalog(self.spark.read, table)
+        return self._from_files(self.spark.read, table, f"{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        table = TABLES[name]
+        if self.location.startswith(JDBC_PREFIX):
+            raise ValueError("A database table cannot be read as a stream")
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._in_catalog:
-            return _conform(reader.table(self._catalog_name(name)), table)
-        self._verify_files(table)
+        if self.location.startswith(CATALOG_PREFIX):
+            return self._from_catalog(reader, TABLES[name])
         # A stream takes a folder or a pattern; a pattern of one name also fits a single file.
-        return reader.schema(table.schema).parquet(f"{self.location}/{{{name}.parquet}}")
-
-    @property
-    def _in_catalog(self) -> bool:
-        return self.location.startswith(CATALOG_PREFIX)
-
-    def _catalog_name(self, name: str) -> str:
-        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
-
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+        return self._from_files(reader, TABLES[name], f"{{{name}.parquet}}")
 
-    def _verify_files(self, table: Table) -> None:
+    def _from_files(self, reader: _Reader, table: Table, pattern: str) -> DataFrame:
+        path = f"{self.location}/{pattern}"
         if table.name in self._unverified:
-            check_schema(self.spark.read.parquet(self._path(table.name)).schema, table)
+            check_schema(self.spark.read.parquet(path).schema, table)
             self._unverified.discard(table.name)
+        return reader.schema(table.schema).parquet(path)
+
+    def _from_catalog(self, reader: _Reader, table: Table) -> DataFrame:
+        rows = reader.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table.name}")
+        check_schema(rows.schema, table)
+        return rows.select(table.columns)
+
+    def _from_database(self, table: Table) -> DataFrame:
+        """Databases have their own types, such as 32-bit ids, so the columns are converted."""
+        split_by = next(f.name for f in table.fields if f.required and f.data_type in (ID, DATE))
+        database = Database.for_session(self.spark, self.location)
+        return database.read(self.spark, table.name, table.columns, split_by).to(table.schema)
 
 
 def check_schema(found: StructType, table: Table) -> None:
@@ -81,11 +90,6 @@ def check_schema(found: StructType, table: Table) -> None:
         raise SchemaError(f"{table.name} does not match its declaration: {'; '.join(problems)}")
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    check_schema(rows.schema, table)
-    return rows.select(table.columns)
-
-
 def small_table(spark: SparkSession, schema: str, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few given rows, such as a model's weights. Going through Arrow needs no Python worker."""
     declared = StructType.fromDDL(schema)

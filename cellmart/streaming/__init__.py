@@ -3,4 +3,7 @@
 Rows reach these tables up to months late and none may be dropped, so the jobs use no watermark.
 Each keeps its checkpoint in its store: started again with the same ``store_dir``, it takes up
 only what is new. Applying a batch twice changes nothing.
+
+A job takes all the files that have arrived, ``files_per_batch`` at a time, and returns its table.
+With ``poll_seconds`` it keeps running instead.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellmart.loads.landing import is_valid_customer, repair_customers
 from cellmart.operators.grouping import latest_per_key
 from cellmart.sources.store import open_store
-from cellmart.streaming.runner import Pace, run_stream
+from cellmart.streaming.runner import run_stream
 from cellmart.streaming.sinks import DerivedTable, KeyedTable
 from cellmart.warehouse.change_history import VERSION_COLUMNS, versions_from_changes
 from cellmart.warehouse.snapshots import CHANGE_ORDER
@@ -23,7 +23,12 @@ HISTORY_SCHEMA = """
 
 
 def stream_customer_changes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep one repaired row per customer with their newest state; returns that table.
 
@@ -32,15 +37,20 @@ def stream_customer_changes(
     """
     store = open_store(spark, data_dir, store_dir)
     target = KeyedTable(store, "live_customers", ["customer_id"], CURRENT_SCHEMA)
-    changes = store.initial.stream("customer_changes", pace.files_per_batch)
+    changes = store.initial.stream("customer_changes", files_per_batch)
     newest = latest_per_key(changes, ["customer_id"], CHANGE_ORDER).drop("received_at")
     repaired = repair_customers(newest).withColumn("_is_valid", is_valid_customer())
-    run_stream(repaired, store, target.name, target.upsert, pace)
+    run_stream(repaired, store, target.name, target.upsert, poll_seconds)
     return target.read()
 
 
 def stream_customer_history(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the versions of each customer's status, city and email; returns that history.
 
@@ -51,10 +61,10 @@ def stream_customer_history(
     tracked = ("customer_status", "city", "email")
 
     def versions(changes: DataFrame) -> DataFrame:
-        is_current = F.isnull("valid_to").alias("is_current")
-        return versions_from_changes(changes, tracked).select(*VERSION_COLUMNS, is_current, *tracked)
+        history = versions_from_changes(changes, tracked)
+        return history.select(*VERSION_COLUMNS, F.isnull("valid_to").alias("is_current"), *tracked)
 
-    feed = store.initial.stream("customer_changes", pace.files_per_batch)
+    feed = store.initial.stream("customer_changes", files_per_batch)
     events = feed.select("customer_id", *CHANGE_ORDER, *tracked)
-    run_stream(events, store, target.name, DerivedTable(target, versions).apply, pace)
+    run_stream(events, store, target.name, DerivedTable(target, versions).apply, poll_seconds)
     return target.read()

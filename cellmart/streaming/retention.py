@@ -7,7 +7,7 @@ from cellmart.analytics.tickets import BURST_DAYS, BURST_TICKETS
 from cellmart.lifecycle import SUBSCRIPTION_ORDER, downgrades
 from cellmart.operators.intervals import coverage
 from cellmart.sources.store import open_store
-from cellmart.streaming.runner import Pace, run_stream
+from cellmart.streaming.runner import run_stream
 from cellmart.streaming.sinks import DerivedTable, KeyedTable
 
 BURST_SCHEMA = "customer_id string, window_start date, window_end date, tickets bigint"
@@ -24,7 +24,8 @@ def stream_ticket_bursts(
     *,
     at_least: int = BURST_TICKETS,
     days: int = BURST_DAYS,
-    pace: Pace = Pace(),
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Flag each sliding window of days in which a customer raised several tickets; returns all.
 
@@ -40,10 +41,11 @@ def stream_ticket_bursts(
             F.date_sub("created_date", days - 1).alias("start_date"),
             F.col("created_date").alias("end_date"),
         )
+        offsets = F.sequence(F.lit(0), F.datediff("end_date", "start_date"))
         return (
             coverage(starts, "customer_id")
             .where(F.col("level") >= at_least)
-            .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date"))))
+            .withColumn("offset", F.explode(offsets))
             .select(
                 "customer_id",
                 F.date_add("start_date", F.col("offset")).alias("window_start"),
@@ -52,14 +54,19 @@ def stream_ticket_bursts(
             )
         )
 
-    arriving = store.initial.stream("support_tickets", pace.files_per_batch)
+    arriving = store.initial.stream("support_tickets", files_per_batch)
     events = arriving.select("ticket_id", "customer_id", "created_date")
-    run_stream(events, store, target.name, DerivedTable(target, burst_windows).apply, pace)
+    run_stream(events, store, target.name, DerivedTable(target, burst_windows).apply, poll_seconds)
     return target.read()
 
 
 def stream_downgrade_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Alert when a subscription is cheaper than the customer's one before; returns those standing.
 
@@ -73,7 +80,7 @@ def stream_downgrade_alerts(
         found = downgrades(subscriptions.distinct(), store.initial["service_plans"])
         return found.withColumn("fee_drop", -F.col("fee_change")).drop("fee_change", "steps")
 
-    arriving = store.initial.stream("customer_subscriptions", pace.files_per_batch)
+    arriving = store.initial.stream("customer_subscriptions", files_per_batch)
     events = arriving.select("customer_id", *SUBSCRIPTION_ORDER, "plan_id")
-    run_stream(events, store, target.name, DerivedTable(target, alerts).apply, pace)
+    run_stream(events, store, target.name, DerivedTable(target, alerts).apply, poll_seconds)
     return target.read()

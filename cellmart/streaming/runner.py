@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,33 +11,28 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class Pace(NamedTuple):
-    """How a stream is consumed.
-
-    By default a job takes all the files that have arrived as one batch and returns. With
-    ``poll_seconds`` it keeps looking for new ones until it is stopped.
-    """
-
-    files_per_batch: int | None = None
-    poll_seconds: int | None = None
-
-
 def run_stream(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None], pace: Pace
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame], None],
+    poll_seconds: int | None = None,
 ) -> None:
     """Call ``apply`` with each batch of new rows or, for an aggregation, of updated groups.
 
-    After a failure the last batch is offered again, so ``apply`` must be idempotent.
+    This returns once everything that has arrived is done. With ``poll_seconds`` it keeps looking
+    for more until the query is stopped. After a failure the last batch is offered again, so
+    ``apply`` must be idempotent.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.root.path_of(f"_streams/{name}/checkpoint"))
         .foreachBatch(lambda batch, _: apply(batch))
     )
-    if pace.poll_seconds is None:
+    if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     with _state_on_disk(store.spark):
         query = writer.start()
     try:

@@ -78,12 +78,12 @@ class DerivedTable:
         log_path = store.root.path_of(log_name)
         is_first = not store.root.exists(log_name)
         events.write.parquet(log_path, mode="append", partitionBy=self.partition_by)
+        log = store.spark.read.schema(events.schema).parquet(log_path)
         if is_first:
-            self.target.upsert(self.derive(events))
+            self.target.upsert(self.derive(log))
             return
 
         with computed_once(events.select(*keys).distinct()) as touched:
-            log = store.spark.read.schema(events.schema).parquet(log_path)
             if self.partition_by:
                 parts = [part for (part,) in touched.select(self.partition_by).distinct().collect()]
                 log = log.where(F.col(self.partition_by).isin(parts))

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from cellmart.analytics.usage import capped_subscriptions
 from cellmart.functions.dates import month_start
-from cellmart.functions.measures import ALERT_PERCENT, MONEY, VOLUME, reaches_allowance, total
+from cellmart.functions.measures import (
+    ALERT_PERCENT,
+    from_units,
+    reaches_allowance,
+    total,
+    total_units,
+)
+from cellmart.operators.skew import colocate
 from cellmart.sources.schemas import LANDED_USAGE
 from cellmart.sources.store import open_store
-from cellmart.streaming.runner import Pace, computed_once, run_stream
+from cellmart.streaming.runner import computed_once, run_stream
 from cellmart.streaming.sinks import DerivedTable, KeyedTable
 from cellmart.warehouse.staging import USAGE_KEYS
 
@@ -28,7 +35,8 @@ def stream_usage_alerts(
     store_dir: str | None = None,
     *,
     percent: int = ALERT_PERCENT,
-    pace: Pace = Pace(),
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Alert once per subscription and month when its data use nears the limit; returns all alerts.
 
@@ -39,25 +47,32 @@ def stream_usage_alerts(
     keys = ["subscription_id", "month_start"]
     alerts = KeyedTable(store, "live_usage_alerts", keys, ALERT_SCHEMA)
     running_totals = (
-        store.initial.stream("service_usage", pace.files_per_batch)
+        store.initial.stream("service_usage", files_per_batch)
         .groupBy("subscription_id", month_start(F.col("usage_date")).alias("month_start"))
-        .agg(total("data_used_gb", VOLUME).alias("used_gb"))
+        .agg(total_units("data_used_gb").alias("used_mb"))
     )
 
     def raise_alerts(batch: DataFrame) -> None:
         # State is saved only if the whole batch is computed, which a join alone might cut short.
         with computed_once(batch) as totals:
-            reached = totals.join(capped_subscriptions(store.initial), "subscription_id").where(
-                reaches_allowance(F.col("used_gb"), F.col("data_limit_gb"), percent)
+            reached = (
+                totals.join(capped_subscriptions(store.initial), "subscription_id")
+                .where(reaches_allowance(F.col("used_mb"), F.col("data_limit_gb"), percent))
+                .withColumn("used_gb", from_units(F.col("used_mb"), 3))
             )
             alerts.insert_new(reached.select(*keys, "customer_id", "data_limit_gb", "used_gb"))
 
-    run_stream(running_totals, store, alerts.name, raise_alerts, pace)
+    run_stream(running_totals, store, alerts.name, raise_alerts, poll_seconds)
     return alerts.read()
 
 
 def stream_monthly_usage(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each customer's monthly usage and overage from raw landed usage; returns the totals.
 
@@ -66,25 +81,26 @@ def stream_monthly_usage(
     store = open_store(spark, data_dir, store_dir)
     target = KeyedTable(store, "live_monthly_usage", ["customer_id", "month_start"], TOTALS_SCHEMA)
     events = (
-        store.initial.stream("landed_usage", pace.files_per_batch)
+        store.initial.stream("landed_usage", files_per_batch)
         .dropna(subset=USAGE_KEYS)
         .select(*LANDED_USAGE.business_columns)
         .withColumn("month_start", month_start(F.col("usage_date")))
     )
     totals = DerivedTable(target, _monthly_totals, partition_by="month_start")
-    run_stream(events, store, target.name, totals.apply, pace)
+    run_stream(events, store, target.name, totals.apply, poll_seconds)
     return target.read()
 
 
 def _monthly_totals(usage: DataFrame) -> DataFrame:
     return (
-        usage.distinct()
+        colocate(usage, "subscription_id")
+        .distinct()
         .groupBy("customer_id", "month_start")
         .agg(
             F.count("*").alias("usage_rows"),
-            total("data_used_gb", VOLUME).alias("data_used_gb"),
-            total("call_minutes_used", "bigint").alias("call_minutes_used"),
-            total("sms_used", "bigint").alias("sms_used"),
-            total("overage_charges", MONEY).alias("overage_charges"),
+            total("data_used_gb").alias("data_used_gb"),
+            total("call_minutes_used").alias("call_minutes_used"),
+            total("sms_used").alias("sms_used"),
+            total("overage_charges").alias("overage_charges"),
         )
     )

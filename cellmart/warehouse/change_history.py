@@ -6,17 +6,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmart.defaults import REPORT_PERIOD, RUN_DATE
-from cellmart.functions.dates import Period
+from cellmart.defaults import CUTOFF, REPORT_PERIOD, RUN_DATE
+from cellmart.functions.dates import Period, midnight
 from cellmart.lifecycle import SUBSCRIPTION_ORDER
 from cellmart.operators.grouping import latest_per_key, union_all
-from cellmart.operators.history import overwrite_attributes, versions_from_states
+from cellmart.operators.history import overwrite_attributes, versions_at, versions_from_states
 from cellmart.operators.joins import as_of_join, lookup
 from cellmart.operators.sequences import Neighbours, in_key_order
 from cellmart.sources.store import open_store
 from cellmart.sources.tables import Tables
 from cellmart.warehouse.snapshots import CHANGE_ORDER, TRACKED_COLUMNS, tracked_attributes
 
+DAILY_HISTORY = "customer_daily_history"
+STATUS_HISTORY = "customer_status_history"
+
 VERSION_COLUMNS = ("customer_id", "valid_from", "valid_to")
 
 
@@ -28,29 +31,26 @@ def customer_history_backfill(
     first_run: date = REPORT_PERIOD.first,
     last_run: date = RUN_DATE,
 ) -> DataFrame:
-    """Store and return the history that a snapshot at every midnight of a period would have left.
+    """Store and return the history that a snapshot at every midnight would have left."""
+    store = open_store(spark, data_dir, store_dir)
+    return store.replace(DAILY_HISTORY, daily_history(store.initial, Period(first_run, last_run)))
 
-    The runs are not replayed one by one. A customer can only look different on the first run after
-    a change, after a subscription was entered or after one ended, so only those days are examined,
-    all in one pass.
+
+def customer_plan_as_of(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, day: date = CUTOFF
+) -> DataFrame:
+    """The plan, status and city that each customer had as a day began, and since when.
+
+    It reads the backfilled history in the store, or works it out up to that day if there is none.
     """
     store = open_store(spark, data_dir, store_dir)
-    tables, runs = store.initial, Period(first_run, last_run)
-    attributes = _attributes_by_run(tables["customer_changes"], runs)
-    plans = _plans_by_run(tables["customer_subscriptions"], tables["service_plans"], runs)
-
-    # A day may have a row from either side. The frame takes in both, so the two come out equal.
-    so_far = Window.partitionBy("customer_id").orderBy("run_day")
-    known = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("attributes", "plan")}
-    states = (
-        union_all([attributes, plans])
-        .withColumns(known)
-        .withColumn("previous_day", F.lag("run_day").over(so_far))
-        .where(F.col("attributes").isNotNull() & ~F.col("run_day").eqNullSafe(F.col("previous_day")))
-        .select("customer_id", _run_time().alias("valid_from"), "attributes.*", "plan.*")
+    if DAILY_HISTORY in store:
+        history = store[DAILY_HISTORY]
+    else:
+        history = daily_history(store.initial, Period(min(REPORT_PERIOD.first, day), day))
+    return versions_at(history, midnight(day)).select(
+        "customer_id", "valid_from", "customer_status", "city", "current_plan_name"
     )
-    history = versions_from_states(states, Neighbours("customer_id"), TRACKED_COLUMNS)
-    return store.replace("customer_daily_history", history.select(*VERSION_COLUMNS, *TRACKED_COLUMNS))
 
 
 def customer_history_overwrite(
@@ -69,7 +69,7 @@ def customer_history_overwrite(
         versions, present, "customer_id", ["email", "city"], keys_like=changes
     )
     ordered = history.select(*VERSION_COLUMNS, "customer_status", "email", "city")
-    return store.replace("customer_status_history", ordered)
+    return store.replace(STATUS_HISTORY, ordered)
 
 
 def usage_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +106,31 @@ def versions_from_changes(changes: DataFrame, tracked: Sequence[str]) -> DataFra
     return in_key_order(cleaned, "customer_id", to_versions)
 
 
+def daily_history(tables: Tables, runs: Period) -> DataFrame:
+    """The customer history of a snapshot at each midnight of a period.
+
+    The runs are not replayed one by one. A customer can only look different on the first run after
+    a change, after a subscription was entered or after one ended, so only those days are examined,
+    all in one pass. A customer has at most two rows per day by the time they reach a window.
+    """
+    attributes = _attributes_by_run(tables["customer_changes"], runs)
+    plans = _plans_by_run(tables["customer_subscriptions"], tables["service_plans"], runs)
+
+    # A day may have a row from either side. The frame takes in both, so one of them is enough.
+    so_far = Window.partitionBy("customer_id").orderBy("valid_from")
+    known = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("attributes", "plan")}
+    is_new_day = ~F.lag("valid_from").over(so_far).eqNullSafe(F.col("valid_from"))
+    states = (
+        union_all([attributes, plans])
+        .withColumn("valid_from", F.col("run_day").cast("timestamp_ntz"))
+        .withColumns({**known, "is_new_day": is_new_day})
+        .where(F.col("is_new_day") & F.isnotnull("attributes"))
+        .select("customer_id", "valid_from", "attributes.*", "plan.*")
+    )
+    versions = versions_from_states(states, Neighbours("customer_id"), TRACKED_COLUMNS)
+    return versions.select(*VERSION_COLUMNS, *TRACKED_COLUMNS)
+
+
 def _attributes_by_run(changes: DataFrame, runs: Period) -> DataFrame:
     """The ``attributes`` of each customer on each ``run_day`` that first sees a change."""
     dated = changes.select(
@@ -118,39 +143,46 @@ def _attributes_by_run(changes: DataFrame, runs: Period) -> DataFrame:
 
 
 def _plans_by_run(subscriptions: DataFrame, plans: DataFrame, runs: Period) -> DataFrame:
-    """The ``plan`` of each customer on each ``run_day`` on which a subscription comes or goes.
+    """The ``plan`` of each customer on each ``run_day`` on which a subscription comes or goes."""
 
-    Of the subscriptions that the very same runs see, only the latest can ever be current. Keeping
-    just that one bounds a customer's rows by the calendar, however many subscriptions they hold.
-    """
-    seen = subscriptions.select(
-        "customer_id",
-        _first_run_after("created_at", runs).alias("first_seen"),
-        F.least("end_date", F.lit(runs.last)).alias("last_seen"),
-        *SUBSCRIPTION_ORDER,
-        "plan_id",
-    ).where(F.col("first_seen") <= F.col("last_seen"))
-    spans = latest_per_key(seen, ["customer_id", "first_seen", "last_seen"], SUBSCRIPTION_ORDER)
-    spans = spans.repartition("customer_id")
-
-    edges = F.explode(F.array("first_seen", F.date_add("last_seen", 1))).alias("run_day")
-    days = spans.select("customer_id", edges).where(F.col("run_day") <= runs.last).distinct()
-    is_seen = F.col("run_day").between(F.col("first_seen"), F.col("last_seen"))
-    latest_seen = F.max(F.when(is_seen, F.struct(*SUBSCRIPTION_ORDER, "plan_id")))
+    def plan_on(day: Column) -> Column:
+        seen = F.filter("spans", lambda span: day.between(span["first_seen"], span["last_seen"]))
+        return F.struct(day.alias("run_day"), F.array_max(seen["rank"])["plan_id"].alias("plan_id"))
+
+    days_after = F.transform("spans.last_seen", lambda day: F.date_add(day, 1))
+    turning_days = F.array_union("spans.first_seen", days_after)
     current = (
-        days.join(spans, "customer_id")
-        .groupBy("customer_id", "run_day")
-        .agg(latest_seen["plan_id"].alias("plan_id"))
+        _contending_spans(subscriptions, runs)
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("first_seen", "last_seen", "rank")).alias("spans"))
+        .select("customer_id", F.inline(F.transform(turning_days, plan_on)))
+        .where(F.col("run_day") <= runs.last)
     )
     names = plans.select("plan_id", F.trim("plan_name").alias("current_plan_name"))
     named = lookup(current, names, "plan_id", "left", keys_like=subscriptions)
     return named.select("customer_id", "run_day", F.struct("current_plan_name").alias("plan"))
 
 
+def _contending_spans(subscriptions: DataFrame, runs: Period) -> DataFrame:
+    """The first and last run to see each subscription that can be current, and its ``rank``.
+
+    A subscription never is if a later one appears on the same day and stays at least as long. So a
+    customer keeps at most one row per pair of days, however many subscriptions they hold.
+    """
+    spans = (
+        subscriptions.groupBy(
+            "customer_id",
+            _first_run_after("created_at", runs).alias("first_seen"),
+            F.least("end_date", F.lit(runs.last)).alias("last_seen"),
+        )
+        .agg(F.max(F.struct(*SUBSCRIPTION_ORDER, "plan_id")).alias("rank"))
+        .where(F.col("first_seen") <= F.col("last_seen"))
+        .repartition("customer_id")
+    )
+    as_lasting = Window.partitionBy("customer_id", "first_seen").orderBy(F.desc("last_seen"))
+    return spans.withColumn("best", F.max("rank").over(as_lasting)).where("rank = best")
+
+
 def _first_run_after(stamp: str, runs: Period) -> Column:
     """The day of the first run that sees a row; the very first run if the row has no stamp."""
     return F.greatest(F.date_add(F.to_date(stamp), 1), F.lit(runs.first))
-
-
-def _run_time() -> Column:
-    return F.col("run_day").cast("timestamp_ntz")

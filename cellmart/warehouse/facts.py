@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmart.functions.dates import Period, date_key
 from cellmart.functions.keys import surrogate_key
-from cellmart.functions.measures import USAGE_MEASURES, utilization_pct
+from cellmart.functions.measures import USAGE_MEASURES, as_percent, utilization_bp
 from cellmart.operators.joins import lookup, many_to_many
 
 KEY_COLUMNS = ("customer_key", "plan_key", "date_key")
@@ -47,12 +47,11 @@ class DimensionKeys:
 
 def usage_fact(usage: DataFrame, keys: DimensionKeys) -> DataFrame:
     """Cleaned usage with its dimension keys and the share of the data allowance that it used."""
-    utilization = utilization_pct(F.col("data_used_gb"), F.col("data_limit_gb"))
     return keys.attach(usage, "usage_date").select(
         surrogate_key(F.col("usage_id")).alias("usage_key"),
         *KEY_COLUMNS,
         *USAGE_MEASURES,
-        utilization.alias("data_utilization_pct"),
+        as_percent(utilization_bp()).alias("data_utilization_pct"),
     )
 
 

@@ -42,7 +42,7 @@ def arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     schema = to_arrow_schema(table.schema)
     filled = []
     for number, record in enumerate(records, start=1):
-        assert set(record) <= set(table.columns), f"{name} has no {set(record) - set(table.columns)}"
+        assert set(record) <= set(table.columns)
         required = {field.name: FILLERS.get(field.name) for field in table.fields if field.required}
         filled.append({**required, table.key: number, **record})
     texts = {c: [None if r.get(c) is None else str(r[c]) for r in filled] for c in schema.names}
