@@ -3,7 +3,10 @@
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellmart.sources.schemas import TABLES
+from cellmart.sources.store import Store
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Values for the required columns that a test does not care about.
 FILLERS = {
@@ -58,6 +64,11 @@ def write_tables(folder: Path, **records: Iterable[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, name: str, *records: dict) -> DataFrame:
+    """A DataFrame of a declared table from partial records."""
+    return spark.createDataFrame(arrow_table(name, records), TABLES[name].schema)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -76,6 +87,14 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def texts_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Like ``rows_of``, with dates, times and decimals as text, for short expected values."""
+    return [
+        tuple(str(value) if isinstance(value, date | Decimal) else value for value in row)
+        for row in rows_of(result, *columns)
+    ]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
     left, right = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -106,6 +125,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_write(table: str, times: int = 1) -> Iterator[None]:
+    """Make the first writes of a table fail after their files are written, as a crash would."""
+    write = Store._write
+    remaining = iter(range(times))
+
+    def write_then_fail(store: Store, name: str, *arguments: object) -> DataFrame:
+        written = write(store, name, *arguments)
+        if name == table and next(remaining, None) is not None:
+            raise OSError(f"Simulated crash while writing {table}")
+        return written
+
+    with mock.patch.object(Store, "_write", write_then_fail):
+        yield
+
+
 def _is_close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
