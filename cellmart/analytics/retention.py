@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmart.analytics.payments import CHRONIC_LATE, payer_segments
 from cellmart.analytics.tickets import BURST_DAYS, burst_days, satisfaction_by_customer
-from cellmart.analytics.usage import allowance_crossings, capped_subscriptions
+from cellmart.analytics.usage import allowance_crossings
 from cellmart.defaults import RUN_DATE
 from cellmart.functions.dates import ONE_DAY, Period
 from cellmart.functions.measures import ALERT_PERCENT, utilization_bp
@@ -72,7 +72,7 @@ def retention_worklist(spark: SparkSession, data_dir: str, *, as_of: date = RUN_
     tables = Tables(spark, data_dir)
     month = Period.month_of(as_of - ONE_DAY)
     usage = tables["service_usage"].where(month.contains(F.col("usage_date")))
-    near_limit = allowance_crossings(usage, capped_subscriptions(tables), ALERT_PERCENT)
+    near_limit = allowance_crossings(usage, tables, ALERT_PERCENT)
 
     # A burst on the first of the last 30 days reaches back another 29.
     reach = Period.days_ending(as_of, 2 * BURST_DAYS - 1)

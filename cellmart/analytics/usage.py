@@ -35,7 +35,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def usage_alerts(spark: SparkSession, data_dir: str, *, percent: int = ALERT_PERCENT) -> DataFrame:
     """The day in each month on which a subscription came near the end of its data allowance."""
     tables = Tables(spark, data_dir)
-    return allowance_crossings(tables["service_usage"], capped_subscriptions(tables), percent)
+    return allowance_crossings(tables["service_usage"], tables, percent)
 
 
 def upgrade_suggestions(
@@ -55,9 +55,9 @@ def upgrade_suggestions(
         .agg(total_units("data_used_gb").alias("used_mb"))
     )
     tight = (
-        capped_subscriptions(tables)
+        with_allowance(used, tables)
+        .withColumn("plan_type", F.lower("plan_type"))
         .where(not_ended(F.col("end_date"), as_of))
-        .join(used, "subscription_id")
         .where(reaches_allowance(F.col("used_mb"), F.col("data_limit_gb"), percent))
     )
     # One price list per plan type, cheapest first. Its length is bounded by the catalogue.
@@ -140,18 +140,19 @@ def mean_usage(usage: DataFrame) -> DataFrame:
     return usage.groupBy("customer_id").agg(*means)
 
 
-def capped_subscriptions(tables: Tables) -> DataFrame:
-    """The subscriptions on a plan with a positive data limit, with its type, fee and limit."""
-    plans = (
-        tables["service_plans"]
-        .where(F.col("data_limit_gb") > 0)
-        .select("plan_id", F.lower("plan_type").alias("plan_type"), "monthly_fee", "data_limit_gb")
-    )
-    return lookup(tables["customer_subscriptions"], plans, "plan_id")
+def with_allowance(totals: DataFrame, tables: Tables) -> DataFrame:
+    """Add the subscription and its plan to usage totals; keeps those with a positive data limit.
+
+    The totals must have few rows per subscription, so that none of them is hot.
+    """
+    subscriptions = tables["customer_subscriptions"]
+    capped = tables["service_plans"].where(F.col("data_limit_gb") > 0)
+    columns = ["customer_id", "end_date", "plan_type", "monthly_fee", "data_limit_gb"]
+    return with_plan(totals, subscriptions, capped, columns, keys_like=subscriptions)
 
 
-def allowance_crossings(usage: DataFrame, subscriptions: DataFrame, percent: int) -> DataFrame:
-    """The first day of each month on which a capped subscription's use so far reached ``percent``.
+def allowance_crossings(usage: DataFrame, tables: Tables, percent: int) -> DataFrame:
+    """The first day of each month on which a subscription had used ``percent`` of its allowance.
 
     Use is summed per day first, so the running total never spans more than 31 rows.
     """
@@ -160,7 +161,6 @@ def allowance_crossings(usage: DataFrame, subscriptions: DataFrame, percent: int
         colocate(narrow, "subscription_id")
         .groupBy("subscription_id", "usage_date")
         .agg(total_units("data_used_gb").alias("day_mb"))
-        .join(subscriptions, "subscription_id")
         .withColumn("month_start", month_start(F.col("usage_date")))
     )
     month_so_far = (
@@ -170,7 +170,8 @@ def allowance_crossings(usage: DataFrame, subscriptions: DataFrame, percent: int
     )
     used, limit = F.col("used_mb"), F.col("data_limit_gb")
     return (
-        daily.withColumn("used_mb", F.sum("day_mb").over(month_so_far))
+        with_allowance(daily, tables)
+        .withColumn("used_mb", F.sum("day_mb").over(month_so_far))
         .where(reaches_allowance(used, limit, percent))
         .where(~reaches_allowance(used - F.col("day_mb"), limit, percent))
         .select(

@@ -33,14 +33,19 @@ def with_plan(
     plans: DataFrame,
     columns: Sequence[str],
     how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``plan_id`` and further ``columns`` of the plan of each event's subscription."""
-    plan_of = subscriptions.select("subscription_id", "plan_id")
-    details = plans.select("plan_id", *columns)
+    """Add ``plan_id`` and further ``columns`` from each event's subscription or from its plan."""
+    own = [column for column in columns if column not in plans.columns]
+    held = subscriptions.select("subscription_id", "plan_id", *own)
+    details = plans.select("plan_id", *(column for column in columns if column not in own))
     if is_small(details):
-        return lookup(lookup(events, plan_of, "subscription_id", how), details, "plan_id", how)
+        with_held = lookup(events, held, "subscription_id", how, keys_like=keys_like)
+        return lookup(with_held, details, "plan_id", how)
     # A catalogue that cannot be broadcast must not cost a second shuffle of the events.
-    return lookup(events, lookup(plan_of, details, "plan_id", how), "subscription_id", how)
+    detailed = lookup(held, details, "plan_id", how)
+    return lookup(events, detailed, "subscription_id", how, keys_like=keys_like)
 
 
 def started_by(subscriptions: DataFrame, day: date) -> DataFrame:

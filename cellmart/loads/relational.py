@@ -1,9 +1,9 @@
 """Exchanging rows with relational databases."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,12 +60,13 @@ def publish_to_database(
 def default_database(spark: SparkSession) -> Database:
     """The database that the session's settings name.
 
-    A local session without one gets a new Derby database, which ships with Spark. It lives inside
-    the session's own process, so it is for trying things out and no use to separate executors.
+    A local session without one gets a new Derby database in its scratch folder. Derby ships with
+    Spark and runs inside the session's process, so it is no use to separate executors.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database.for_session(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    folder = urlparse(scratch_path(spark, "database"))
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme not in ("", "file"):
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
-    return Database(f"jdbc:derby:memory:cellmart_{uuid.uuid4().hex};create=true")
+    return Database(f"jdbc:derby:{folder.path};create=true")

@@ -82,24 +82,31 @@ def next_best_action(
 
 
 def best_action(classifier: CrossFitClassifier) -> Column:
-    """A struct of ``action_name``, ``reason`` and ``risk_addressed`` for a scored customer."""
+    """A struct of ``action_name``, ``reason`` and ``risk_addressed`` for a scored customer.
+
+    Fading use is a symptom, not a cause, so it calls for a call only where no cause is in sight.
+    """
     risk = F.col("churn_probability")
-    options = []
-    for position, action in enumerate(_actions()):
+
+    def weigh(action: Action, precedence: int) -> Column:
         relieved = risk * F.exp(-classifier.score(churn.LEAVES, action.addresses))
         risk_without_cause = F.try_divide(relieved, relieved + 1 - risk)
         option = F.struct(
             F.greatest(risk - risk_without_cause, F.lit(0.0)).alias("risk_addressed"),
-            F.lit(-position).alias("precedence"),
+            F.lit(precedence).alias("precedence"),
             F.lit(action.name).alias("action_name"),
             F.lit(action.reason).alias("reason"),
         )
-        options.append(F.when(action.suits, option))
-    return F.greatest(*options)
+        return F.when(action.suits, option)
+
+    fading = ("has_gone_quiet", "data_trend", "call_trend", "message_trend")
+    ask_why = Action("outreach_call", "is at risk for no known cause", F.lit(True), fading)
+    remedies = [weigh(action, -position) for position, action in enumerate(_remedies())]
+    return F.coalesce(F.greatest(*remedies), weigh(ask_why, 0))
 
 
-def _actions() -> list[Action]:
-    """The actions, first to last in a tie. The last suits everyone."""
+def _remedies() -> list[Action]:
+    """The actions that answer a known cause, first to last in a tie."""
     heavy_use = ("log_excess_use", "log_overage", "overage_frequency")
     outgrew_plan = F.isnotnull("suggested_plan_id") & (F.col("utilization_3m") >= ALERT_PERCENT)
     ran_short = (F.col("overage_weeks") > 0) | (F.col("utilization_1m") >= ALERT_PERCENT)
@@ -121,10 +128,4 @@ def _actions() -> list[Action]:
             F.col("tickets") > 0,
             ("log_tickets", "log_recent_tickets", "discontent"),
         ),
-        Action(
-            "outreach_call",
-            "is drifting away",
-            F.lit(True),
-            ("has_gone_quiet", "data_trend", "call_trend", "message_trend"),
-        ),
     ]

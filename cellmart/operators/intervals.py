@@ -25,7 +25,7 @@ def expand_to_days(intervals: DataFrame, days: Sequence[date], name: str) -> Dat
     return intervals.withColumn(name, F.explode(listed)).where(covers(F.col(name)))
 
 
-def coverage(intervals: DataFrame, key: str) -> DataFrame:
+def coverage(intervals: DataFrame, *keys: str) -> DataFrame:
     """Cut each key's timeline into stretches that the same number of its intervals cover.
 
     Returns the key, ``start_date``, ``end_date`` and that number as ``level``. Intervals are never
@@ -38,15 +38,15 @@ def coverage(intervals: DataFrame, key: str) -> DataFrame:
     )
     daily = (
         intervals.where(is_proper())
-        .select(key, F.inline(steps))
+        .select(*keys, F.inline(steps))
         .where(F.col("day").isNotNull())
-        .groupBy(key, "day")
+        .groupBy(*keys, "day")
         .agg(F.sum("step").alias("step"))
     )
-    by_day = Window.partitionBy(key).orderBy("day")
+    by_day = Window.partitionBy(*keys).orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
-        key,
+        *keys,
         F.col("day").alias("start_date"),
         F.date_sub(F.lead("day").over(by_day), 1).alias("end_date"),
         F.sum("step").over(so_far).alias("level"),

@@ -1,5 +1,7 @@
 """Live warnings that a customer may be about to leave."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cellmart.sources.store import open_store
 from cellmart.streaming.runner import run_stream
 from cellmart.streaming.sinks import DerivedTable, KeyedTable
 
-BURST_SCHEMA = "customer_id string, window_start date, window_end date, tickets bigint"
+BURST_SCHEMA = "customer_id string, window_start date, window_end date, tickets bigint, stretch int"
 DOWNGRADE_SCHEMA = """
     subscription_id bigint, customer_id string, change_date date, old_plan_id bigint,
     new_plan_id bigint, fee_drop decimal(11,2)
@@ -29,35 +31,16 @@ def stream_ticket_bursts(
 ) -> DataFrame:
     """Flag each sliding window of days in which a customer raised several tickets; returns all.
 
-    A ticket lies in the windows that start during the ``days`` up to it. Taking those starts as
-    an interval shuffles two rows per ticket, where a sliding ``window`` would shuffle thirty.
+    A ticket lies in the windows that start during the ``days`` up to it. Taking those starts as an
+    interval spares the row per window that a sliding ``window`` would shuffle. The calendar is cut
+    into stretches as long as a window, and a batch works only on the stretches that it touches.
     """
     store = open_store(spark, data_dir, store_dir)
-    target = KeyedTable(store, "live_ticket_bursts", ["customer_id"], BURST_SCHEMA)
-
-    def burst_windows(tickets: DataFrame) -> DataFrame:
-        starts = tickets.distinct().select(
-            "customer_id",
-            F.date_sub("created_date", days - 1).alias("start_date"),
-            F.col("created_date").alias("end_date"),
-        )
-        offsets = F.sequence(F.lit(0), F.datediff("end_date", "start_date"))
-        return (
-            coverage(starts, "customer_id")
-            .where(F.col("level") >= at_least)
-            .withColumn("offset", F.explode(offsets))
-            .select(
-                "customer_id",
-                F.date_add("start_date", F.col("offset")).alias("window_start"),
-                F.date_add("start_date", F.col("offset") + days - 1).alias("window_end"),
-                F.col("level").alias("tickets"),
-            )
-        )
-
-    arriving = store.initial.stream("support_tickets", files_per_batch)
-    events = arriving.select("ticket_id", "customer_id", "created_date")
-    run_stream(events, store, target.name, DerivedTable(target, burst_windows).apply, poll_seconds)
-    return target.read()
+    target = KeyedTable(store, "live_ticket_bursts", ["customer_id", "stretch"], BURST_SCHEMA)
+    tickets = store.initial.stream("support_tickets", files_per_batch)
+    flags = DerivedTable(target, partial(_bursts, at_least=at_least, days=days), "stretch")
+    run_stream(_window_starts(tickets, days), store, target.name, flags.apply, poll_seconds)
+    return target.read().drop("stretch")
 
 
 def stream_downgrade_alerts(
@@ -84,3 +67,34 @@ def stream_downgrade_alerts(
     events = arriving.select("customer_id", *SUBSCRIPTION_ORDER, "plan_id")
     run_stream(events, store, target.name, DerivedTable(target, alerts).apply, poll_seconds)
     return target.read()
+
+
+def _window_starts(tickets: DataFrame, days: int) -> DataFrame:
+    """The days on which each ticket's windows start, as one interval in each of two stretches."""
+    last_start = F.unix_date("created_date")
+    own_stretch = last_start - F.pmod(last_start, F.lit(days))
+    both = tickets.withColumn("stretch", F.explode(F.array(own_stretch - days, own_stretch)))
+    stretch = F.col("stretch")
+    return both.select(
+        "ticket_id",
+        "customer_id",
+        F.date_from_unix_date(F.greatest(last_start - days + 1, stretch)).alias("start_date"),
+        F.date_from_unix_date(F.least(last_start, stretch + days - 1)).alias("end_date"),
+        "stretch",
+    )
+
+
+def _bursts(window_starts: DataFrame, at_least: int, days: int) -> DataFrame:
+    offsets = F.sequence(F.lit(0), F.datediff("end_date", "start_date"))
+    return (
+        coverage(window_starts.distinct(), "customer_id", "stretch")
+        .where(F.col("level") >= at_least)
+        .withColumn("offset", F.explode(offsets))
+        .select(
+            "customer_id",
+            F.date_add("start_date", F.col("offset")).alias("window_start"),
+            F.date_add("start_date", F.col("offset") + days - 1).alias("window_end"),
+            F.col("level").alias("tickets"),
+            "stretch",
+        )
+    )

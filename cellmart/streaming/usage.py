@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmart.analytics.usage import capped_subscriptions
+from cellmart.analytics.usage import with_allowance
 from cellmart.functions.dates import month_start
 from cellmart.functions.measures import (
     ALERT_PERCENT,
@@ -56,7 +56,7 @@ def stream_usage_alerts(
         # State is saved only if the whole batch is computed, which a join alone might cut short.
         with computed_once(batch) as totals:
             reached = (
-                totals.join(capped_subscriptions(store.initial), "subscription_id")
+                with_allowance(totals, store.initial)
                 .where(reaches_allowance(F.col("used_mb"), F.col("data_limit_gb"), percent))
                 .withColumn("used_gb", from_units(F.col("used_mb"), 3))
             )
