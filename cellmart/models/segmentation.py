@@ -1,8 +1,12 @@
 """Grouping customers by how they use the service, to find those who behave like another tier."""
 
 import logging
+import math
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,11 @@ QUALITY = "tier_model_quality"
 PRIOR_STRENGTH = 1
 
 
+class _Nearest(NamedTuple):
+    name: Column
+    distance: Column
+
+
 def tier_seeded_clusters(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, max_iterations: int = 20
 ) -> DataFrame:
@@ -37,18 +46,16 @@ def tier_seeded_clusters(
     """
     points = materialize(usage_profiles(Tables(spark, data_dir), as_of), "usage-profiles")
     cluster = F.col("plan_tier")
-    centres, _ = _centres(points, cluster, cluster)
+    centres, _ = _regroup(points, cluster, cluster)
     for _ in range(max_iterations - 1):
-        previous, cluster = cluster, _nearest(centres)["name"]
-        next_centres, moved = _centres(points, cluster, previous)
+        previous, cluster = cluster, _nearest(centres).name
+        next_centres, moved = _regroup(points, cluster, previous)
         if not moved:
             break
         centres = next_centres
-    return points.withColumn("nearest", _nearest(centres)).select(
-        "customer_id",
-        "plan_tier",
-        F.col("nearest.name").alias("cluster_name"),
-        F.sqrt("nearest.squared_distance").alias("distance"),
+    name, distance = _nearest(centres)
+    return points.select(
+        "customer_id", "plan_tier", name.alias("cluster_name"), distance.alias("distance")
     )
 
 
@@ -101,26 +108,31 @@ def usage_profiles(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def _centres(
+def _regroup(
     points: DataFrame, cluster: Column, previous: Column
 ) -> tuple[dict[str, list[float]], int]:
     """The centre of each cluster that has members, and how many points changed their cluster."""
-    summary = points.select("*", cluster.alias("name"), previous.alias("previous")).groupBy("name")
-    clusters = summary.agg(
-        F.array(*(F.avg(measure) for measure in USAGE_MEASURES)).alias("centre"),
-        F.count_if(F.col("name") != F.col("previous")).alias("moved"),
-    ).collect()
+    clusters = (
+        points.withColumns({"name": cluster, "previous": previous})
+        .groupBy("name")
+        .agg(
+            F.array(*(F.avg(axis) for axis in USAGE_MEASURES)).alias("centre"),
+            F.count_if(F.col("name") != F.col("previous")).alias("moved"),
+        )
+        .collect()
+    )
     return {row.name: row.centre for row in clusters}, sum(row.moved for row in clusters)
 
 
-def _nearest(centres: Mapping[str, Sequence[float]]) -> Column:
-    """The closest centre as a struct of ``squared_distance`` and ``name``; ties go by name."""
-    candidates = []
-    for name, centre in centres.items():
+def _nearest(centres: Mapping[str, Sequence[float]]) -> _Nearest:
+    """A point's closest centre; ties go to the name that sorts first."""
+    squared = {}
+    for name, centre in sorted(centres.items()):
         gaps = [F.col(axis) - value for axis, value in zip(USAGE_MEASURES, centre, strict=True)]
-        candidates.append(F.struct(sum(gap * gap for gap in gaps), F.lit(name)))
-    typed = F.array(*candidates).cast("array<struct<squared_distance:double,name:string>>")
-    return F.array_min(typed)
+        squared[name] = reduce(operator.add, (gap * gap for gap in gaps))
+    least = reduce(F.least, squared.values(), F.lit(math.inf))
+    names = [F.when(distance == least, name) for name, distance in squared.items()]
+    return _Nearest(F.coalesce(*names, F.lit(None).cast("string")), F.sqrt(least))
 
 
 def _predict_tiers(profiles: DataFrame, classifier: CrossFitClassifier) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cellmart.defaults import CALENDAR
 from cellmart.functions.dates import Period
-from cellmart.functions.measures import VOLUME, non_negative
+from cellmart.functions.measures import from_units, non_negative, to_units
 from cellmart.loads.landing import has_odd_status
 from cellmart.operators.grouping import union_all
 from cellmart.operators.joins import lookup
 from cellmart.sources.schemas import CUSTOMERS, LANDING_TABLES, Table
-from cellmart.sources.store import Store, open_store
+from cellmart.sources.store import open_store
 from cellmart.sources.tables import Tables
 from cellmart.warehouse.staging import USAGE_KEYS
 
@@ -111,12 +111,20 @@ def fact_row_loss(
     instead of being made, so each landed row gets exactly one outcome.
     """
     landing = open_store(spark, data_dir, store_dir)
-    events = union_all(
-        [
-            _events(landing, "landed_usage", USAGE_KEYS, "usage_date", "data_used_gb"),
-            _events(landing, "landed_bills", ["billing_id"], "billing_date", "amount_due"),
-        ]
-    )
+
+    def events_of(table: str, keys: Sequence[str], day: str, measure: str) -> DataFrame:
+        return landing[table].select(
+            F.lit(table).alias("table_name"),
+            "customer_id",
+            "subscription_id",
+            reduce(operator.or_, map(F.isnull, keys)).alias("lacks_key"),
+            F.coalesce(calendar.contains(F.col(day)), F.lit(False)).alias("in_calendar"),
+            non_negative(to_units(F.col(measure), 3)).alias("thousandths"),
+        )
+
+    usage = events_of("landed_usage", USAGE_KEYS, "usage_date", "data_used_gb")
+    bills = events_of("landed_bills", ["billing_id"], "billing_date", "amount_due")
+    events = usage.unionByName(bills)
     plan_rows = landing["landed_plans"].groupBy("plan_id").agg(F.count("*").alias("plan_rows"))
     subscriptions = landing["landed_subscriptions"].select("subscription_id", "plan_id")
     matches = (
@@ -126,30 +134,24 @@ def fact_row_loss(
     )
     known = landing["landed_customers"].select("customer_id", F.lit(True).alias("is_known"))
 
-    traced = lookup(events, matches, "subscription_id", "left")
-    traced = lookup(traced, known.distinct(), "customer_id", "left", keys_like=events)
+    # What the event alone tells is summed per customer before the customers are looked up.
+    per_customer = (
+        lookup(events, matches, "subscription_id", "left")
+        .groupBy("table_name", "customer_id", "lacks_key", "in_calendar", "matches")
+        .agg(F.count("*").alias("row_count"), F.sum("thousandths").alias("thousandths"))
+        .join(known.distinct(), "customer_id", "left")
+    )
     outcome = (
         F.when(F.col("lacks_key"), "missing_key")
         .when(F.isnull("matches"), "no_subscription")
         .when(F.isnull("is_known"), "no_customer")
         .when(F.col("matches") == 0, "no_plan")
-        .when(F.isnull("day") | ~calendar.contains(F.col("day")), "no_date")
+        .when(~F.col("in_calendar"), "no_date")
         .when(F.col("matches") > 1, "multiplied")
         .otherwise("kept")
     )
-    return traced.groupBy("table_name", outcome.alias("outcome")).agg(
-        F.count("*").alias("row_count"), F.sum("quantity").cast(VOLUME).alias("quantity")
-    )
-
-
-def _events(landing: Store, table: str, keys: Sequence[str], day: str, measure: str) -> DataFrame:
-    return landing[table].select(
-        F.lit(table).alias("table_name"),
-        "customer_id",
-        "subscription_id",
-        reduce(operator.or_, map(F.isnull, keys)).alias("lacks_key"),
-        F.col(day).alias("day"),
-        non_negative(F.col(measure)).alias("quantity"),
+    return per_customer.groupBy("table_name", outcome.alias("outcome")).agg(
+        F.sum("row_count").alias("row_count"), from_units(F.sum("thousandths"), 3).alias("quantity")
     )
 
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # With a writer open for each month, the facts need no sort on their way to disk.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM does not compile longer methods, which wide tables such as the features generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmart.sources.store import Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the customers and would outgrow the heap, so it goes to RocksDB, which then
+# saves only each batch's changes and skips a read per write that serves nothing but a metric.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def run_stream(
@@ -33,7 +41,7 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _state_on_disk(store.spark):
+    with _with_state_settings(store.spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -53,13 +61,13 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chooses otherwise, keep state in RocksDB: it would outgrow the heap."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _with_state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it has not chosen; a query copies them at start."""
+    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for key in lent:
+            spark.conf.unset(key)
