@@ -40,8 +40,9 @@ def period(text: str) -> Period:
     return Period(date.fromisoformat(first), date.fromisoformat(last))
 
 
-def start_time(text: str) -> datetime | None:
-    return None if text == "all" else datetime.fromisoformat(text)
+def start_time(text: str) -> datetime | Since | None:
+    named = {"all": None, **{str(since): since for since in Since}}
+    return named[text] if text in named else datetime.fromisoformat(text)
 
 
 # How an argument of each type is given. Arguments of other types are for Python callers only.
@@ -55,7 +56,7 @@ OPTION_TYPES = {
     Decimal: {"type": Decimal, "metavar": "NUMBER"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
-    datetime | Since | None: {"type": start_time, "metavar": "TIME|all"},
+    datetime | Since | None: {"type": start_time, "metavar": "TIME|yesterday|last-load|all"},
     Period: {"type": period, "metavar": "FIRST:LAST"},
 }
 
@@ -74,10 +75,11 @@ def find_jobs() -> dict[str, Job]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cellmart", description="Run a subscriber warehouse job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    layout = argparse.RawDescriptionHelpFormatter
     for name, job in find_jobs().items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=about)
+        command = commands.add_parser(name, help=summary, description=about, formatter_class=layout)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in OPTION_TYPES:

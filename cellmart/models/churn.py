@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmart.defaults import CUTOFF
+from cellmart.features.billing import PAYMENT_MONTHS
 from cellmart.features.table import feature_table
 from cellmart.functions.measures import ALERT_PERCENT, ratio
 from cellmart.lifecycle import DOWNGRADE_DAYS
@@ -124,9 +125,11 @@ def with_churn_risk(rows: DataFrame, classifier: CrossFitClassifier) -> DataFram
 def model_inputs() -> dict[str, Column]:
     """The inputs of the model, from the feature table.
 
-    Amounts and counts go in as logarithms, so that a fleet account does not outweigh everyone
-    else. The inputs that stand for a grievance are 0 for a customer without it.
+    Charges and tickets count per line, as told by the monthly number of bills, so that a fleet
+    account does not look desperate for its size alone. The inputs that stand for a grievance are
+    0 for a customer without it.
     """
+    lines = F.greatest(F.col("recent_bills") / PAYMENT_MONTHS, F.lit(1))
     direction, tier = F.col("plan_change_direction"), F.col("plan_tier")
     is_recent = F.col("days_since_plan_change") < DOWNGRADE_DAYS
     return {
@@ -146,12 +149,12 @@ def model_inputs() -> dict[str, Column]:
         "message_trend": _trend("sms"),
         "log_utilization": _log(F.col("utilization_3m")),
         "log_excess_use": _log(F.col("utilization_3m") - ALERT_PERCENT),
-        "log_overage": _log(F.col("overage_total")),
+        "log_overage": _log(F.col("overage_total") / lines),
         "overage_frequency": F.col("overage_week_share"),
         "log_weeks_late": _log(F.col("mean_days_to_payment") / 7 - 1),
         "overdue_share": ratio(F.col("overdue_bills"), F.col("recent_bills")),
-        "log_tickets": _log(F.col("tickets")),
-        "log_recent_tickets": _log(F.col("tickets_30d")),
+        "log_tickets": _log(F.col("tickets") / lines),
+        "log_recent_tickets": _log(F.col("tickets_30d") / lines),
         "discontent": F.least(F.greatest(5 - F.col("mean_satisfaction"), F.lit(0)), F.lit(4)),
     }
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 SHARD = "_shard"
 
+# Input of no more than this size is too little work to share out, whatever its keys.
+TRIVIAL_BYTES = 512 * 1024
+# The part of the rows whose keys are counted.
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key.
 MIN_SAMPLED_ROWS = 10
@@ -20,14 +23,14 @@ MIN_SAMPLED_ROWS = 10
 MAX_PARTITION_SHARE = 0.25
 
 
-def is_small(rows: DataFrame) -> bool:
-    """True when the size that Spark estimates for the rows is within its broadcast threshold.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files read. It gives no credit for filters."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The estimate comes from file sizes and credits neither filters nor grouping, so it errs on the
-    large side.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+def is_small(rows: DataFrame) -> bool:
+    """True when the rows are within the session's size limit for a broadcast."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -77,10 +80,10 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Count a sample of the key column and return the keys that are too large for one task.
 
-    This runs a job, unless all the rows would fit one task anyway. A hot key holds a fixed share
-    of the rows, so their number is bounded by the partition count, whatever the size of the data.
+    This runs a job, unless the input is trivial. A hot key holds a fixed share of the rows, so
+    their number is bounded by the partition count, whatever the size of the data.
     """
-    if is_small(rows):
+    if is_small(rows) and estimated_bytes(rows) <= TRIVIAL_BYTES:
         return HotKeys(key, {})
     slots = math.ceil(shuffle_partitions(rows) / MAX_PARTITION_SHARE)
     counts = (

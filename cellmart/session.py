@@ -1,13 +1,20 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# The jobs give the same results in any session; these settings only make them faster or safer.
-RECOMMENDED_SETTINGS = {
+# These must be known before the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every column slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates more classes than Spark keeps by default, and needs many of them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# The jobs give the same results in any session; these settings only make them faster.
+RECOMMENDED_SETTINGS = {
     # Hash joins spare the sort of the large side wherever the other side's partitions are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per plan and month, which is more groups than Spark's default allows for.
@@ -16,17 +23,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The JVM does not compile longer methods, which wide tables such as the features generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
-    app_name: str = "cellmart", master: str | None = None, settings: dict[str, str] | None = None
+    app_name: str = "cellmart", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Explicit ``settings`` win over the recommended ones."""
-    conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    """Get or create a session. ``settings`` and the deployment's own win over recommended ones."""
+    builder = SparkSession.builder.appName(app_name)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    set_unless_chosen(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

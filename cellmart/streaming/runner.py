@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmart.session import set_unless_chosen
 from cellmart.sources.store import Store
 
 # State grows with the customers and would outgrow the heap, so it goes to RocksDB, which then
@@ -63,9 +64,7 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _with_state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it has not chosen; a query copies them at start."""
-    lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    lent = set_unless_chosen(spark, STATE_SETTINGS)
     try:
         yield
     finally:

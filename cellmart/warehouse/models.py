@@ -48,6 +48,13 @@ def stg_billing_events(
     return open_warehouse(spark, data_dir, store_dir, run_at).publish("stg_billing_events")
 
 
+def dim_date(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, calendar: Period = CALENDAR
+) -> DataFrame:
+    """Rebuild the date dimension and return it."""
+    return _rebuild(open_warehouse(spark, data_dir, store_dir, calendar=calendar), "dim_date")
+
+
 def dim_service_plan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the plan dimension and return it."""
     return _rebuild(open_warehouse(spark, data_dir, store_dir), "dim_service_plan")

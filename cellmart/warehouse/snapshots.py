@@ -35,31 +35,24 @@ def customer_snapshot(
     run_at: datetime = RUN_AT,
     catch_up_months: int = 2,
 ) -> DataFrame:
-    """Merge the operational customers into their stored history; returns all versions.
+    """Start the customer history with monthly snapshots up to the present; returns all versions.
 
-    The run at ``run_at`` is preceded by one a month for ``catch_up_months``, which take their
-    state from the change feed. With 0 this is a single run. Runs that the history has passed
-    already change nothing.
+    The earlier runs take their state from the change feed, the last from the operational
+    customers. ``snapshot_customers`` carries the history on from there, one run at a time.
     """
     store = open_store(spark, data_dir, store_dir)
-    tables = store.initial
     for months in range(catch_up_months, 0, -1):
         earlier = datetime.combine(add_months(run_at.date(), -months), run_at.time())
-        known = customers_before(tables["customer_changes"], earlier)
-        take_snapshot(store, tracked_state(known, tables, earlier), earlier)
-    history = take_snapshot(store, tracked_state(tables["customers"], tables, run_at), run_at)
-    return history.select(
-        "customer_id",
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        surrogate_key(F.col("customer_id"), F.col("valid_from")).alias("customer_key"),
-        "last_name",
-        "email",
-        "city",
-        "customer_status",
-        "current_plan_name",
-    )
+        known = customers_before(store.initial["customer_changes"], earlier)
+        take_snapshot(store, tracked_state(known, store.initial, earlier), earlier)
+    return _snapshot_present(store, run_at)
+
+
+def snapshot_customers(
+    spark: SparkSession, data_dir: str, store_dir: str, *, run_at: datetime
+) -> DataFrame:
+    """Merge the operational customers into their stored history, once; returns all versions."""
+    return _snapshot_present(open_store(spark, data_dir, store_dir), run_at)
 
 
 def take_snapshot(store: Store, state: DataFrame, run_at: datetime) -> DataFrame:
@@ -108,3 +101,20 @@ def tracked_attributes() -> list[Column]:
         F.trim("city").alias("city"),
         clean_email(F.col("email")).alias("email"),
     ]
+
+
+def _snapshot_present(store: Store, run_at: datetime) -> DataFrame:
+    tables = store.initial
+    history = take_snapshot(store, tracked_state(tables["customers"], tables, run_at), run_at)
+    return history.select(
+        "customer_id",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        surrogate_key(F.col("customer_id"), F.col("valid_from")).alias("customer_key"),
+        "last_name",
+        "email",
+        "city",
+        "customer_status",
+        "current_plan_name",
+    )

@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "1",
             "spark.sql.maxMetadataStringLength": "1000",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -15,6 +15,7 @@ from cellmart.warehouse.snapshots import (
     TRACKED_COLUMNS,
     customer_snapshot,
     customers_before,
+    snapshot_customers,
     take_snapshot,
     tracked_state,
 )
@@ -118,10 +119,16 @@ def test_a_batch_of_changes_closes_nobody_else(state):
 def test_single_runs_build_on_each_other(spark, tables, store_dir):
     for run_at, city in [(JANUARY, "Ulm"), (FEBRUARY, " Ulm "), (MARCH, "Rom"), (MARCH, "Rom")]:
         data_dir = tables(customers=[{"customer_id": "A", "city": city}])
-        history = customer_snapshot(spark, data_dir, store_dir, run_at=run_at, catch_up_months=0)
+        history = snapshot_customers(spark, data_dir, store_dir, run_at=run_at)
     assert months_of(history, "city") == [("A", 1, 3, "Ulm"), ("A", 3, None, "Rom")]
 
 
+def test_catching_up_again_changes_nothing(spark, tmp_path, store_dir):
+    data_dir = write_odd_tables(tmp_path / "data", seed=3)
+    first, second = (customer_snapshot(spark, data_dir, store_dir) for _ in range(2))
+    assert_same_rows(second, first)
+
+
 def test_a_backfill_equals_the_runs_that_it_replaces(spark, tmp_path):
     data_dir = write_odd_tables(tmp_path, seed=3)
     days = [date(2024, 3, 30) + timedelta(days=offset) for offset in range(5)]

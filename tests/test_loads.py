@@ -65,13 +65,15 @@ def test_a_load_survives_a_crash_and_a_repeat(spark, tmp_path, store_dir, load,
     ("since", "loaded", "counts"),
     [
         (landing.Since.YESTERDAY, {"new"}, (1, 0, 1)),
+        (landing.Since.LAST_LOAD, {"new", "old"}, (2, 1, 1)),
         (datetime(2024, 6, 1), {"new", "old"}, (2, 1, 1)),
         (None, {"new", "old", "undated"}, (3, 2, 1)),
         (datetime(2025, 1, 1), set(), (0, 0, 0)),
     ],
 )
 def test_the_start_time_selects_the_customers(spark, tables, since, loaded, counts):
-    store = open_store(spark, tables(landed_customers=[{"customer_id": "kept"}]))
+    landed = [{"customer_id": "kept", "_loaded_at": "2024-06-25"}]
+    store = open_store(spark, tables(landed_customers=landed))
     customers = frame(spark, "customers", *CHANGED_CUSTOMERS)
     found = landing.upsert_customers(store, customers, RUN_AT, since)
     assert found == landing.CustomerBatch(*counts)

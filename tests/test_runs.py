@@ -4,15 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
-from cellmart.defaults import CALENDAR
 from cellmart.errors import DataQualityError, SchemaError
 from cellmart.functions.dates import Period
 from cellmart.plans.build import build_warehouse
 from cellmart.plans.daily import daily_warehouse_run
 from cellmart.sources.store import Store
 from cellmart.steps import with_retries
-from cellmart.warehouse.dimensions import customer_state, date_dimension
-from cellmart.warehouse.models import fact_billing_events, stg_customers
+from cellmart.warehouse.dimensions import customer_state
+from cellmart.warehouse.models import dim_date, fact_billing_events, stg_customers
 from cellmart.warehouse.star import HISTORY, MARTS, MODELS, open_warehouse
 from tests.support import failing_write, rows_of, texts_of
 
@@ -29,8 +28,8 @@ LANDED = {
 }
 
 
-def test_the_date_dimension(spark):
-    days = texts_of(date_dimension(spark, CALENDAR))
+def test_the_date_dimension(spark, tables):
+    days = texts_of(dim_date(spark, tables()))
     assert len(days) == 365
     assert days[59][:4] == (20240229, "2024-02-29", "Thursday ", 29)
     assert days[-2] == (20241229, "2024-12-29", "Sunday   ", 29, 12, "December ", "Q4", 2024, 1, 0)
