@@ -14,7 +14,7 @@ from cellmart.defaults import CUTOFF, REPORT_PERIOD
 from cellmart.expected import expected_sql
 from cellmart.models import churn, plan_value, segmentation
 from cellmart.models.actions import next_best_action
-from cellmart.models.classifier import CrossFitClassifier
+from cellmart.models.classifier import INTERCEPT, CrossFitClassifier
 from cellmart.sources.scratch import materialize
 from cellmart.sources.store import Store
 from cellmart.sources.tables import Tables, small_table
@@ -148,15 +148,27 @@ def test_a_catalogue_too_large_for_numpy_gives_the_same_values(spark, data_dir):
     assert_same_rows(joined, plan_value.project_value(moves, months=5))
 
 
-def test_each_grievance_gets_the_action_that_answers_it(spark, tables, trained):
+@pytest.fixture
+def known_model(spark, store_dir) -> str:
+    """A store with a churn model of even odds, in which one input per cause has a weight of 1."""
+    causes = ("overage_frequency", "log_weeks_late", "has_downgraded", "log_tickets")
+    weights = {(0, churn.STAYS): {INTERCEPT: 0.0}, (0, churn.LEAVES): dict.fromkeys(causes, 1.0)}
+    store = Store(spark, store_dir)
+    store.replace(churn.MODEL, CrossFitClassifier(weights).to_table(spark))
+    store.replace(churn.QUALITY, small_table(spark, "customers int, churners int", [(2, 1)]))
+    return store_dir
+
+
+def test_each_grievance_gets_the_action_that_answers_it(spark, tables, known_model):
+    # Each customer's action, and the odds of leaving that their grievance gives them.
     expected = {
-        "heavy": "upgrade_offer",
-        "spiky": "data_top_up",
-        "debtor": "payment_reminder",
-        "saver": "loyalty_discount",
-        "angry": "outreach_call",
+        "heavy": ("upgrade_offer", math.e),
+        "spiky": ("data_top_up", math.exp(1 / 3)),
+        "debtor": ("payment_reminder", 7),
+        "saver": ("loyalty_discount", math.e),
+        "angry": ("outreach_call", 4),
     }
-    names = [*expected, "gone"]
+    names = [*expected, "content", "gone"]
     lines = [{"customer_id": name, "subscription_id": n} for n, name in enumerate(names, start=1)]
     usage = [
         {**line, "usage_date": f"2024-0{month}-10", "data_used_gb": 1}
@@ -180,11 +192,15 @@ def test_each_grievance_gets_the_action_that_answers_it(spark, tables, trained):
         ],
         service_usage=usage,
         billing_events=[{**lines[2], "billing_date": "2024-04-01", "payment_date": "2024-05-20"}],
-        support_tickets=[{"customer_id": "angry", "created_date": "2024-06-20"}] * 3,
+        support_tickets=[{"customer_id": "angry"}, {"customer_id": "gone"}] * 3,
     )
-    actions = next_best_action(spark, data_dir, trained[0], min_lift=0).collect()
-    assert {row.customer_id: row.action_name for row in actions} == expected
-    assert all(0 < row.risk_addressed < row.churn_probability for row in actions)
+    actions = next_best_action(spark, data_dir, known_model, min_lift=1.1).collect()
+    assert sorted(row.customer_id for row in actions) == sorted(expected)
+    for row in actions:
+        action, odds = expected[row.customer_id]
+        assert row.action_name == action
+        assert row.churn_probability == pytest.approx(odds / (1 + odds))
+        assert row.risk_addressed == pytest.approx(odds / (1 + odds) - 0.5)
     assert [row.suggested_plan_id for row in actions if row.suggested_plan_id] == [2]
 
 
