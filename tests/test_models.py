@@ -152,7 +152,8 @@ def test_a_catalogue_too_large_for_numpy_gives_the_same_values(spark, data_dir):
 def known_model(spark, store_dir) -> str:
     """A store with a churn model of even odds, in which one input per cause has a weight of 1."""
     causes = ("overage_frequency", "log_weeks_late", "has_downgraded", "log_tickets")
-    weights = {(0, churn.STAYS): {INTERCEPT: 0.0}, (0, churn.LEAVES): dict.fromkeys(causes, 1.0)}
+    leaving = {name: float(name in causes) for name in churn.model_inputs()}
+    weights = {(0, churn.STAYS): {INTERCEPT: 0.0}, (0, churn.LEAVES): leaving}
     store = Store(spark, store_dir)
     store.replace(churn.MODEL, CrossFitClassifier(weights).to_table(spark))
     store.replace(churn.QUALITY, small_table(spark, "customers int, churners int", [(2, 1)]))
