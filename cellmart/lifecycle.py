@@ -96,6 +96,7 @@ def changes_of_plan(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     Subscriptions on unknown plans are passed over. ``fee_change`` is the new fee less the old,
     and ``steps`` is the distance between the two on the ladder of the catalogue's distinct fees.
     """
+    # This window spans the catalogue only, which does not grow with the customers.
     ladder = plans.select(
         "plan_id", "monthly_fee", F.dense_rank().over(Window.orderBy("monthly_fee")).alias("rung")
     )
