@@ -41,7 +41,7 @@ def next_best_action(
     The risk is that of the store's churn model, applied to what is known before ``as_of``. Without
     a stored model, one is trained on the last quarter whose outcome is known.
 
-    Of the actions that suit a customer, that wins whose cause accounts for most of their risk:
+    Of the actions that suit a customer, the one whose cause explains most of their risk wins:
     ``risk_addressed`` is how far the probability would fall without that cause. No table records
     past offers, so this is what an action aims at, not its measured effect.
     """
@@ -84,7 +84,7 @@ def next_best_action(
 def best_action(classifier: CrossFitClassifier) -> Column:
     """A struct of ``action_name``, ``reason`` and ``risk_addressed`` for a scored customer.
 
-    Fading use is a symptom, not a cause, so it calls for a call only where no cause is in sight.
+    Fading use is a symptom, not a cause, so it leads to a call only where no cause is in sight.
     """
     risk = F.col("churn_probability")
 

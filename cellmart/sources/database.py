@@ -36,7 +36,7 @@ class Database:
     @property
     def address(self) -> str:
         """The URL without the parts that may hold credentials, for messages."""
-        return re.sub(r"//[^/]*@", "//", re.split(r"[?;]", self.url)[0])
+        return re.sub(r"^(jdbc:[^:]+:/*).*@", r"\1", re.split(r"[?;]", self.url)[0])
 
     def read(
         self, spark: SparkSession, table: str, columns: Sequence[str], split_by: str

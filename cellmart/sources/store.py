@@ -16,7 +16,6 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,27 +53,29 @@ class Store:
         return bool(self._current_writes(table))
 
     def __getitem__(self, table: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.parts(table))
+        base, appended = self.base_and_appended(table)
+        return base if appended is None else base.unionByName(appended)
 
-    def parts(self, table: str) -> list[DataFrame]:
-        """The table as it was last replaced, followed by each batch appended since."""
+    def base_and_appended(self, table: str) -> tuple[DataFrame, DataFrame | None]:
+        """The table as it was last replaced, and the rows appended since, if any."""
         writes = self._current_writes(table)
-        parts = [self._read(write) for write in writes]
         if writes and writes[0].kind == _FULL:
-            return parts
-        if self.initial is None or table not in self.initial:
+            base = self._read(writes.pop(0))
+        elif self._has_initial(table):
+            base = self.initial[table]
+        else:
             raise KeyError(f"{self.root.path} holds no whole table named {table}")
-        return [self.initial[table], *parts]
+        return base, self._read(*writes) if writes else None
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
         with self.transaction() as transaction:
             return transaction.replace(table, rows, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them, and only them, as stored."""
         with self.transaction() as transaction:
-            return transaction.append(table, rows, partition_by)
+            return transaction.append(table, rows)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -93,6 +94,9 @@ class Store:
         oldest = current[0].number if current else 0
         return [self.root.path_of(w.folder) for w in self._writes(table) if w.number < oldest]
 
+    def _has_initial(self, table: str) -> bool:
+        return self.initial is not None and table in self.initial
+
     def _writes(self, table: str) -> list[_Write]:
         names = [name.split("-") for name in self.root.names_in(table) if name[0].isdigit()]
         return [_Write(table, int(number), kind, commit) for number, kind, commit in names]
@@ -106,10 +110,10 @@ class Store:
                     break
         return current[::-1]
 
-    def _read(self, write: _Write) -> DataFrame:
-        schema = json.loads(self.root.read_text(f"{write.folder}/{_SCHEMA_FILE}"))
+    def _read(self, *writes: _Write) -> DataFrame:
+        schema = json.loads(self.root.read_text(f"{writes[0].folder}/{_SCHEMA_FILE}"))
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(self.root.path_of(write.folder))
+        return reader.parquet(*(self.root.path_of(write.folder) for write in writes))
 
     def _write(
         self, table: str, kind: str, commit: str, rows: DataFrame, partition_by: Sequence[str]
@@ -131,10 +135,9 @@ class Transaction:
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return self._store._write(table, _FULL, self._commit, rows, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        store = self._store
-        exists = table in store or (store.initial is not None and table in store.initial)
-        return store._write(table, _MORE if exists else _FULL, self._commit, rows, partition_by)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        exists = table in self._store or self._store._has_initial(table)
+        return self._store._write(table, _MORE if exists else _FULL, self._commit, rows, ())
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Store:

@@ -25,29 +25,29 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
     schema: str
-    max_batches: int = 16
+    max_batches: int = 32
 
     def read(self) -> DataFrame:
         if self.name not in self.store:
             return small_table(self.store.spark, self.schema)
-        base, *batches = self.store.parts(self.name)
-        if not batches:
+        base, changes = self.store.base_and_appended(self.name)
+        if changes is None:
             return base
-        changes = union_all(rows.withColumn("_batch", F.lit(n)) for n, rows in enumerate(batches))
         newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
         standing = lookup(changes.where("_is_row"), newest, [*self.keys, "_batch"], "left_semi")
         return without_keys(base, newest, *self.keys).unionByName(standing.select(base.columns))
 
     def upsert(self, rows: DataFrame, also_clear: DataFrame | None = None) -> None:
         """Replace the keys of ``rows``, and leave no other rows for the keys in ``also_clear``."""
-        if self.name not in self.store:
+        number = len(self.store.folders(self.name))
+        if number == 0:
             self.store.replace(self.name, rows)
             return
         batch = rows.withColumn("_is_row", F.lit(True))
         if also_clear is not None:
             batch = union_all([batch, also_clear.select(*self.keys, F.lit(False).alias("_is_row"))])
-        self.store.append(self.name, batch)
-        if len(self.store.folders(self.name)) > self.max_batches:
+        self.store.append(self.name, batch.withColumn("_batch", F.lit(number)))
+        if number >= self.max_batches:
             self.store.replace(self.name, self.read())
 
     def insert_new(self, rows: DataFrame) -> None:

@@ -66,6 +66,13 @@ def test_an_unreachable_database_is_named_without_its_password(spark, url):
     assert "made-up" not in str(failure.value)
 
 
+def test_credentials_before_the_host_stay_out_of_messages():
+    # The user and password are made up for the test.
+    database = Database("jdbc:unknown://tester:made-up@host/name")
+    assert database.address == "jdbc:unknown://host/name"
+    assert "made-up" not in repr(database)
+
+
 def test_the_session_can_name_the_database(spark):
     # The address and the user are made up for the test.
     named = {"spark.cellmart.jdbc.url": "jdbc:unknown:name", "spark.cellmart.jdbc.user": "tester"}
