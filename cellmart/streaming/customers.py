@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from cellmart.loads.landing import is_valid_customer, repair_customers
 from cellmart.operators.grouping import latest_per_key
 from cellmart.sources.store import open_store
+from cellmart.streaming.derived import DerivedInOrder
 from cellmart.streaming.runner import run_stream
-from cellmart.streaming.sinks import DerivedTable, KeyedTable
+from cellmart.streaming.sinks import KeyedTable
 from cellmart.warehouse.change_history import VERSION_COLUMNS, versions_from_changes
 from cellmart.warehouse.snapshots import CHANGE_ORDER
 
+TRACKED = ("customer_status", "city", "email")
+
 CURRENT_SCHEMA = """
     customer_id string, first_name string, last_name string, email string, phone_number string,
     date_of_birth date, gender string, city string, country string, registration_date date,
@@ -57,14 +60,16 @@ def stream_customer_history(
     A late change takes its place by its own time, and so may split or re-date stored versions.
     """
     store = open_store(spark, data_dir, store_dir)
-    target = KeyedTable(store, "live_customer_history", ["customer_id"], HISTORY_SCHEMA)
-    tracked = ("customer_status", "city", "email")
+    keys = ["customer_id", "valid_from"]
+    target = KeyedTable(store, "live_customer_history", keys, HISTORY_SCHEMA)
+    events = store.initial.stream("customer_changes", files_per_batch).select(
+        "customer_id", F.col("updated_at").alias("valid_from"), "received_at", *TRACKED
+    )
+    history = DerivedInOrder(target, _versions, owner="customer_id", time="valid_from")
+    run_stream(events, store, target.name, history.apply, poll_seconds)
+    return target.read()
 
-    def versions(changes: DataFrame) -> DataFrame:
-        history = versions_from_changes(changes, tracked)
-        return history.select(*VERSION_COLUMNS, F.isnull("valid_to").alias("is_current"), *tracked)
 
-    feed = store.initial.stream("customer_changes", files_per_batch)
-    events = feed.select("customer_id", *CHANGE_ORDER, *tracked)
-    run_stream(events, store, target.name, DerivedTable(target, versions).apply, poll_seconds)
-    return target.read()
+def _versions(events: DataFrame) -> DataFrame:
+    history = versions_from_changes(events.withColumnRenamed("valid_from", "updated_at"), TRACKED)
+    return history.select(*VERSION_COLUMNS, F.isnull("valid_to").alias("is_current"), *TRACKED)

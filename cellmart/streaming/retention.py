@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.analytics.tickets import BURST_DAYS, BURST_TICKETS
-from cellmart.lifecycle import SUBSCRIPTION_ORDER, downgrades
+from cellmart.lifecycle import downgrades
 from cellmart.operators.intervals import coverage
 from cellmart.sources.store import open_store
+from cellmart.streaming.derived import DerivedByPeriod, DerivedInOrder
 from cellmart.streaming.runner import run_stream
-from cellmart.streaming.sinks import DerivedTable, KeyedTable
+from cellmart.streaming.sinks import KeyedTable
 
 BURST_SCHEMA = "customer_id string, window_start date, window_end date, tickets bigint, stretch int"
 DOWNGRADE_SCHEMA = """
@@ -38,7 +39,7 @@ def stream_ticket_bursts(
     store = open_store(spark, data_dir, store_dir)
     target = KeyedTable(store, "live_ticket_bursts", ["customer_id", "stretch"], BURST_SCHEMA)
     tickets = store.initial.stream("support_tickets", files_per_batch)
-    flags = DerivedTable(target, partial(_bursts, at_least=at_least, days=days), "stretch")
+    flags = DerivedByPeriod(target, partial(_bursts, at_least=at_least, days=days), "stretch")
     run_stream(_window_starts(tickets, days), store, target.name, flags.apply, poll_seconds)
     return target.read().drop("stretch")
 
@@ -57,15 +58,18 @@ def stream_downgrade_alerts(
     withdraw alerts.
     """
     store = open_store(spark, data_dir, store_dir)
-    target = KeyedTable(store, "live_downgrade_alerts", ["customer_id"], DOWNGRADE_SCHEMA)
+    target = KeyedTable(store, "live_downgrade_alerts", ["subscription_id"], DOWNGRADE_SCHEMA)
+    events = store.initial.stream("customer_subscriptions", files_per_batch).select(
+        "subscription_id", "customer_id", F.col("start_date").alias("change_date"), "plan_id"
+    )
 
-    def alerts(subscriptions: DataFrame) -> DataFrame:
-        found = downgrades(subscriptions.distinct(), store.initial["service_plans"])
+    def standing_alerts(logged: DataFrame) -> DataFrame:
+        subscriptions = logged.withColumnRenamed("change_date", "start_date").distinct()
+        found = downgrades(subscriptions, store.initial["service_plans"])
         return found.withColumn("fee_drop", -F.col("fee_change")).drop("fee_change", "steps")
 
-    arriving = store.initial.stream("customer_subscriptions", files_per_batch)
-    events = arriving.select("customer_id", *SUBSCRIPTION_ORDER, "plan_id")
-    run_stream(events, store, target.name, DerivedTable(target, alerts).apply, poll_seconds)
+    alerts = DerivedInOrder(target, standing_alerts, owner="customer_id", time="change_date")
+    run_stream(events, store, target.name, alerts.apply, poll_seconds)
     return target.read()
 
 

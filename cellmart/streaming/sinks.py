@@ -1,6 +1,6 @@
-"""Targets to which a batch writes only what it changes."""
+"""A target to which a batch writes only what it changes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from cellmart.operators.grouping import union_all
 from cellmart.operators.joins import lookup, without_keys
 from cellmart.sources.store import Store
 from cellmart.sources.tables import small_table
-from cellmart.streaming.runner import computed_once
 
 
 @dataclass(frozen=True)
@@ -27,8 +26,12 @@ class KeyedTable:
     schema: str
     max_batches: int = 32
 
+    def exists(self) -> bool:
+        """True once a first batch has been stored."""
+        return self.name in self.store
+
     def read(self) -> DataFrame:
-        if self.name not in self.store:
+        if not self.exists():
             return small_table(self.store.spark, self.schema)
         base, changes = self.store.base_and_appended(self.name)
         if changes is None:
@@ -52,39 +55,4 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table does not hold yet."""
-        is_first = self.name not in self.store
-        self.upsert(rows if is_first else without_keys(rows, self.read(), *self.keys))
-
-
-@dataclass(frozen=True)
-class DerivedTable:
-    """Keeps a target equal to ``derive`` of all events so far, where late events change old rows.
-
-    Events go to a Parquet log, not to a state store, where all of a key's events would have to fit
-    one task. Each batch derives anew the keys that it touches. ``derive`` must treat each key on
-    its own and count repeated events once, which also makes a replayed batch harmless.
-
-    ``partition_by`` names a key column with few values. The log is divided by it, and a batch
-    reads only the parts that it touches.
-    """
-
-    target: KeyedTable
-    derive: Callable[[DataFrame], DataFrame]
-    partition_by: str | None = None
-
-    def apply(self, events: DataFrame) -> None:
-        store, keys = self.target.store, self.target.keys
-        log_name = f"_streams/{self.target.name}/events"
-        log_path = store.root.path_of(log_name)
-        is_first = not store.root.exists(log_name)
-        events.write.parquet(log_path, mode="append", partitionBy=self.partition_by)
-        log = store.spark.read.schema(events.schema).parquet(log_path)
-        if is_first:
-            self.target.upsert(self.derive(log))
-            return
-
-        with computed_once(events.select(*keys).distinct()) as touched:
-            if self.partition_by:
-                parts = [part for (part,) in touched.select(self.partition_by).distinct().collect()]
-                log = log.where(F.col(self.partition_by).isin(parts))
-            self.target.upsert(self.derive(lookup(log, touched, keys, "left_semi")), touched)
+        self.upsert(without_keys(rows, self.read(), *self.keys) if self.exists() else rows)

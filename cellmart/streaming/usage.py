@@ -15,8 +15,9 @@ from cellmart.functions.measures import (
 from cellmart.operators.skew import colocate
 from cellmart.sources.schemas import LANDED_USAGE
 from cellmart.sources.store import open_store
+from cellmart.streaming.derived import DerivedByPeriod
 from cellmart.streaming.runner import computed_once, run_stream
-from cellmart.streaming.sinks import DerivedTable, KeyedTable
+from cellmart.streaming.sinks import KeyedTable
 from cellmart.warehouse.staging import USAGE_KEYS
 
 ALERT_SCHEMA = """
@@ -86,7 +87,7 @@ def stream_monthly_usage(
         .select(*LANDED_USAGE.business_columns)
         .withColumn("month_start", month_start(F.col("usage_date")))
     )
-    totals = DerivedTable(target, _monthly_totals, partition_by="month_start")
+    totals = DerivedByPeriod(target, _monthly_totals, period="month_start")
     run_stream(events, store, target.name, totals.apply, poll_seconds)
     return target.read()
 

@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -98,6 +99,27 @@ def test_a_late_subscription_moves_an_alert(spark, tables, tmp_path, store_dir):
     assert after({"subscription_id": 3, "plan_id": 3, "start_date": "2024-02-01"}) == [(3, "20.00")]
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "time_column", "target"),
+    [
+        (stream_customer_history, "customer_changes", "updated_at", "live_customer_history"),
+        (stream_downgrade_alerts, "customer_subscriptions", "start_date", "live_downgrade_alerts"),
+    ],
+)
+def test_timely_events_rewrite_only_the_end_of_a_long_history(
+    spark, tmp_path, store_dir, job, source, time_column, target
+):
+    whole = write_odd_tables(tmp_path / "whole", seed=9)
+    rows = run_sql(whole, f"FROM {source} WHERE customer_id = 'C1' ORDER BY {time_column}")
+    feed = Feed(whole, tmp_path / "feed", source)
+    for start, end in pairwise([0, -12, -8, -4, rows.num_rows]):
+        feed.deliver(rows[start:end])
+        result = job(spark, feed.data_dir, store_dir)
+        assert_same_rows(result, run_sql(feed.data_dir, expected_sql(job.__name__)))
+    last_batch = spark.read.parquet(Store(spark, store_dir).folders(target)[-1])
+    assert last_batch.where("_is_row").count() < result.count() / 4
+
+
 def test_a_keyed_table_replaces_clears_and_folds_its_batches(spark, store_dir):
     schema, store = "key int, value int", Store(spark, store_dir)
     table = KeyedTable(store, "numbers", ["key"], schema, max_batches=3)
