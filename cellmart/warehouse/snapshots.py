@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cellmart.operators.grouping import latest_per_key
 from cellmart.operators.history import first_versions, merge_snapshot, require_unique
 from cellmart.sources.store import Store, open_store
 from cellmart.sources.tables import Tables
+from cellmart.steps import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +58,16 @@ def snapshot_customers(
 
 
 def take_snapshot(store: Store, state: DataFrame, run_at: datetime) -> DataFrame:
-    """One run: merge a state with one row per customer into the stored history and return that."""
-    require_unique(state, "customer_id")
-    return store.replace(SNAPSHOT, next_history(store, SNAPSHOT, state, run_at))
+    """One run: merge a state into the stored history and return that.
+
+    The state is checked while the history is being written. If it holds a customer twice, nothing
+    is committed.
+    """
+    check = partial(require_unique, state, "customer_id")
+    with store.transaction() as transaction:
+        write = partial(transaction.replace, SNAPSHOT, next_history(store, SNAPSHOT, state, run_at))
+        _, history = concurrently(store.spark, [check, write])
+    return history
 
 
 def next_history(store: Store, table: str, state: DataFrame, run_at: datetime) -> DataFrame:

@@ -28,6 +28,9 @@ MODELS = (*VIEWS, *MARTS)
 
 HISTORY = "customer_history"
 
+# Each step needs only the steps before it, so its tables are written side by side.
+_BUILD_ORDER = ((HISTORY, "dim_date", "dim_service_plan"), ("dim_customer",), FACTS)
+
 # The facts are stored in one folder per month, named by this column (YYYYMM).
 MONTH_PARTITION = "month_key"
 
@@ -62,18 +65,16 @@ class Warehouse:
         Building the customer dimension first adds this run's snapshot to the stored history. The
         facts are made from the dimensions as written, so both see the same customer versions.
         """
-        layers = [
-            [HISTORY] if "dim_customer" in marts else [],
-            [mart for mart in DIMENSIONS if mart in marts],
-            [mart for mart in FACTS if mart in marts],
-        ]
+        wanted = {*marts, HISTORY} if "dim_customer" in marts else set(marts)
         try:
             with self.store.transaction() as transaction:
-                for layer in layers:
-                    writes = [partial(self._write, transaction, model) for model in layer]
+                for step in _BUILD_ORDER:
+                    models = [model for model in step if model in wanted]
+                    writes = [partial(self._write, transaction, model) for model in models]
                     written = concurrently(self.store.spark, writes)
-                    self._models.update(zip(layer, written, strict=True))
+                    self._models.update(zip(models, written, strict=True))
         except BaseException:
+            # Nothing that this attempt wrote was committed, so a retry must not build on it.
             self._models.clear()
             raise
 
