@@ -36,11 +36,13 @@ JOB_PACKAGES = (
 
 
 def period(text: str) -> Period:
+    """Two dates with a colon between them."""
     first, last = text.split(":")
     return Period(date.fromisoformat(first), date.fromisoformat(last))
 
 
 def start_time(text: str) -> datetime | Since | None:
+    """A time, the name of a rule for finding one, or 'all' for none."""
     named = {"all": None, **{str(since): since for since in Since}}
     return named[text] if text in named else datetime.fromisoformat(text)
 
@@ -73,6 +75,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="cellmart", description="Run a subscriber warehouse job.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     layout = argparse.RawDescriptionHelpFormatter

@@ -27,6 +27,7 @@ def plan_change_features(spark: SparkSession, data_dir: str, *, cutoff: date = C
 
 
 def months_registered(cutoff: date) -> Column:
+    """Completed months from a customer's registration to the cut-off."""
     return completed_months(F.col("registration_date"), cutoff).alias("months_since_registration")
 
 

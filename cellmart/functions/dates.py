@@ -36,18 +36,22 @@ class Period(NamedTuple):
 
     @classmethod
     def days_ending(cls, last: date, days: int) -> "Period":
+        """So many days, of which ``last`` is the last."""
         return cls(last - timedelta(days=days - 1), last)
 
     @classmethod
     def months_ending(cls, last: date, months: int) -> "Period":
+        """So many months' time, up to and including ``last``."""
         return cls(add_months(last + ONE_DAY, -months), last)
 
     @classmethod
     def months_after(cls, day: date, months: int) -> "Period":
+        """So many months' time, beginning the day after ``day``."""
         return cls(day + ONE_DAY, add_months(day + ONE_DAY, months) - ONE_DAY)
 
     @classmethod
     def month_of(cls, day: date) -> "Period":
+        """The calendar month that holds the day."""
         first = day.replace(day=1)
         return cls(first, add_months(first, 1) - ONE_DAY)
 
@@ -62,6 +66,7 @@ class Period(NamedTuple):
         return [self.first + timedelta(days=offset) for offset in offsets]
 
     def contains(self, day: Column) -> Column:
+        """True for a day inside the period; null for a null day."""
         return day.between(self.first, self.last)
 
 
@@ -76,6 +81,7 @@ def date_key(day: Column) -> Column:
 
 
 def month_start(day: Column) -> Column:
+    """The first day of the day's month."""
     return F.trunc(day, "month")
 
 
@@ -113,10 +119,12 @@ def not_ended(end_date: Column, as_of: date | Column) -> Column:
 
 
 def is_weekend(day: Column) -> Column:
+    """True on Saturday and Sunday."""
     return F.weekday(day) >= 5
 
 
 def quarter_label(day: Column) -> Column:
+    """'Q1' to 'Q4'."""
     return F.concat(F.lit("Q"), F.quarter(day).cast("string"))
 
 

@@ -80,6 +80,7 @@ def share_of_total(column: str) -> Column:
 
 
 def unlimited_to_null(limit: Column) -> Column:
+    """An allowance, with null for one that has no limit."""
     return F.nullif(limit, F.lit(UNLIMITED))
 
 
@@ -95,6 +96,7 @@ def utilization_bp() -> Column:
 
 
 def as_percent(basis_points: Column) -> Column:
+    """Basis points as a percentage with two decimal places."""
     return from_units(basis_points, 2).cast("decimal(14,2)")
 
 

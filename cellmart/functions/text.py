@@ -14,6 +14,7 @@ def strip_capitalize(text: Column) -> Column:
 
 
 def clean_email(email: Column) -> Column:
+    """The address in lower case, without outer spaces."""
     return F.lower(F.trim(email))
 
 

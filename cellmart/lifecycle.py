@@ -49,6 +49,7 @@ def with_plan(
 
 
 def started_by(subscriptions: DataFrame, day: date) -> DataFrame:
+    """The subscriptions that had begun by a day, ended or not."""
     return subscriptions.where(F.col("start_date") <= day)
 
 

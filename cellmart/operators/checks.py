@@ -50,6 +50,7 @@ class Check:
     parent: tuple[str, str] | None = None
 
     def is_suspect(self) -> Column:
+        """True on the rows of the table that can fail this check."""
         return self.suspects(F.col(self.column))
 
 

@@ -40,6 +40,7 @@ class SuiteOutcome:
 
     @property
     def ok(self) -> bool:
+        """True when no test failed."""
         return self.failed == 0
 
 

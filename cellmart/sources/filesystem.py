@@ -13,9 +13,11 @@ class Folder:
         self._files = self._make_path(self.path).getFileSystem(settings)
 
     def path_of(self, name: str) -> str:
+        """The full path of an entry."""
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True when the folder has an entry of that name."""
         return self._files.exists(self._locate(name))
 
     def names_in(self, name: str) -> list[str]:
@@ -26,6 +28,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -133,9 +133,11 @@ class Transaction:
         self._commit = commit
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the table's next content."""
         return self._store._write(table, _FULL, self._commit, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write rows to add to the table, which they start if there is none yet."""
         exists = table in self._store or self._store._has_initial(table)
         return self._store._write(table, _MORE if exists else _FULL, self._commit, rows, ())
 

@@ -31,6 +31,7 @@ class KeyedTable:
         return self.name in self.store
 
     def read(self) -> DataFrame:
+        """The table as of its last committed batch; empty before the first."""
         if not self.exists():
             return small_table(self.store.spark, self.schema)
         base, changes = self.store.base_and_appended(self.name)
