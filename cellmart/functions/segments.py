@@ -21,6 +21,7 @@ PREMIUM_FROM_FEE = 35
 
 
 def age_group(date_of_birth: Column, as_of: date) -> Column:
+    """The age band of a customer on a day. Never null."""
     age = completed_years(date_of_birth, as_of)
     bands = [F.when(age.between(*bounds), label) for label, bounds in AGE_BANDS.items()]
     return F.coalesce(*bands, F.lit(OTHER_AGES))

@@ -28,6 +28,7 @@ class DerivedByPeriod:
     period: str
 
     def apply(self, events: DataFrame) -> None:
+        """Log a batch of events and bring the target up to date."""
         log = _append_to_log(self.target, events, self.period)
         if not self.target.exists():
             self.target.upsert(self.derive(log))
@@ -55,6 +56,7 @@ class DerivedInOrder:
     time: str
 
     def apply(self, events: DataFrame) -> None:
+        """Log a batch of events and bring the target up to date."""
         log = _append_to_log(self.target, events)
         if not self.target.exists():
             self.target.upsert(self.derive(log))
