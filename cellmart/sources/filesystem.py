@@ -12,6 +12,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._make_path(self.path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, which a bare path takes from the session."""
+        return self._files.makeQualified(self._make_path(self.path)).toUri().toString()
+
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
