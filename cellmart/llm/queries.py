@@ -10,10 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.llm import sentence_pieces
+from cellmart.llm.chat import format_windows, parse_windows
 from cellmart.llm.decontamination import find_passages
+from cellmart.llm.html.extraction import extract_text
+from cellmart.llm.language_model.scoring import score_texts
+from cellmart.llm.neighbours.search import nearest_neighbours
 from cellmart.llm.sharding import assign_shards
 from cellmart.llm.simhash import near_duplicate_groups
 from cellmart.llm.toxicity import classifier
+from cellmart.llm.warc.archive import read_archive, write_archive
+from cellmart.llm.warc.records import resolve_revisits
+from cellmart.sources.scratch import materialize, scratch_path
 
 SHARDS = 16
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -76,6 +83,66 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages, read the archive back, and describe each payload as it was read."""
+    path = archive_dir or scratch_path(spark, "archive")
+    write_archive(read_table(spark, data_dir, "pages"), path)
+    measured = read_archive(spark, path).withColumns(
+        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    )
+    records = materialize(measured.drop("payload", "url"), "archived-records")
+    return resolve_revisits(records, "payload_bytes", "payload_digest").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format the conversations, read the windows back, and digest the turns and the masked text.
+
+    SHA-256 cannot be taken in parts, so this audit, unlike the formatting, brings the text of each
+    conversation together in one row.
+    """
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    part = F.struct("first_turn", F.array_join(lines, "").alias("lines"), "loss_text")
+    return (
+        parse_windows(format_windows(conversations))
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.sort_array(F.collect_list(part)).alias("parts"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+            "loss_chars",
+            F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+            "formatted_chars",
+            F.size("parts").alias("n_windows"),
+        )
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
+    """Ten neighbours among all embeddings for each whose id is a multiple of ``query_every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of them."""
+    scores = score_texts(read_table(spark, data_dir, "documents"), train_on=~in_fold(0, 10))
+    return scores.select("doc_id", (~F.col("trained_on")).alias("held_out"), *scores.columns[2:])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length in code points."""
+    texts = extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     return tokens_with_digests(read_table(spark, data_dir, "documents"), model_path).drop("ids")
