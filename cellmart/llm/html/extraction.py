@@ -23,7 +23,7 @@ from cellmart.sources.tables import small_table
 
 # Hand-labelled outlines of typical pages: one row per block, or per run of like blocks.
 LABELLED_BLOCKS = files(__package__) / "labelled_blocks.csv"
-MAX_DEPTH = 7
+MAX_DEPTH = 6
 
 _SLICE_BYTES = 2 << 20
 
@@ -38,7 +38,7 @@ class Split:
     above: "Split | bool"
 
 
-def extract_text(pages: DataFrame, tree: Split | bool | None = None) -> DataFrame:
+def extract_text(pages: DataFrame, tree: Split | None = None) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row of ``(page_id, url, html)``.
 
     The text is the content blocks in page order, one per line, and is empty if there are none or
@@ -50,15 +50,20 @@ def extract_text(pages: DataFrame, tree: Split | bool | None = None) -> DataFram
         for batch in cut_by_bytes(batches, "html", _SLICE_BYTES):
             yield [batch["page_id"], batch["url"], list(map(blocks_of, batch["html"].to_pylist()))]
 
-    tree = train_tree(labelled_pages(pages.sparkSession)) if tree is None else tree
+    tree = tree or train_tree(labelled_pages(pages.sparkSession))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
     flat = map_batches(rows, flatten, f"page_id long, url string, {_blocks_field()}")
     content = F.filter("blocks", lambda block, place: _decide(tree, _features(block, place)))
     return flat.select("page_id", "url", F.array_join(content["text"], "\n").alias("text"))
 
 
-def train_tree(labelled: DataFrame, max_depth: int = MAX_DEPTH) -> Split | bool:
-    """Fit a tree to pages whose ``blocks`` each have a field ``content``, which is 0 or 1."""
+def train_tree(labelled: DataFrame, max_depth: int = MAX_DEPTH) -> Split:
+    """Fit a tree to pages whose ``blocks`` each have a field ``content``, which is 0 or 1.
+
+    The first question is always whether the markup puts a block in the article, and each branch is
+    learned from its own blocks, so there must be some of both. What is learned about short lines
+    on a bare page then cannot cost a marked article its short paragraphs.
+    """
 
     def example(block: Column, place: Column) -> Column:
         values = F.array(*_features(block, place).values()).cast("array<double>")
@@ -66,8 +71,11 @@ def train_tree(labelled: DataFrame, max_depth: int = MAX_DEPTH) -> Split | bool:
 
     examples = labelled.select(F.inline(F.transform("blocks", example)))
     examples = examples.withColumn("features", array_to_vector(F.col("values")))
-    model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=0).fit(examples)
-    return _from_node(model._java_obj.rootNode(), list(_features(F.col("block"), F.lit(0))))
+    names = list(_features(F.col("block"), F.lit(0)))
+    is_marked = F.col("values")[names.index("region")] > UNMARKED
+    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, seed=0)
+    models = (learner.fit(examples.where(side)) for side in (~is_marked, is_marked))
+    return Split("region", UNMARKED, *(_from_node(m._java_obj.rootNode(), names) for m in models))
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:

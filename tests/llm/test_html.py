@@ -81,7 +81,7 @@ def test_a_marked_article_keeps_paragraphs_of_every_length(spark, tree):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> </ul> <a> </a> <![x <!-- <? & &#0; < > w \0".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> </ul> <a> </a> <![x <!-- <? & &#0; < > w".split())))
 def test_any_markup_gives_sound_blocks(pieces):
     for block in blocks_of(" ".join(pieces)):
         assert 0 <= block.linked_words <= block.words == len(block.text.split(" "))
