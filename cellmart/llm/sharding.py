@@ -7,7 +7,6 @@ overfull ones are sampled and cut again, and runs of neighbouring ranges make th
 sample and one total per range are collected.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np

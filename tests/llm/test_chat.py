@@ -6,7 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cellmart.llm.chat import CONTROL_STRINGS, Budget, escape, format_windows, parse_windows, unescape
+from cellmart.llm.chat import (
+    CONTROL_STRINGS,
+    Budget,
+    escape,
+    format_windows,
+    parse_windows,
+    unescape,
+)
 from cellmart.llm.queries import conversation_digests
 from cellmart.sources.tables import small_table
 from tests.llm.texts import ODD_TEXTS, prose
@@ -49,7 +56,7 @@ def test_a_long_conversation_is_whole_across_blocks(spark):
 
 def test_escaping_hides_control_strings_and_is_reversible(spark):
     draw = random.Random(0)
-    bits = [*CONTROL_STRINGS, "&#60;", "&#38;", "&#", "&", "#", "<", "|", ">", "[", "\n", "\\", "$1"]
+    bits = [*CONTROL_STRINGS, "&#60;", "&#38;", "&#", "$1", *"&#<|>[\n\\"]
     texts = [("".join(draw.choices(bits, k=6)),) for _ in range(2000)]
     table = small_table(spark, "text string", texts).withColumn("escaped", escape("text"))
     for text, escaped, restored in rows_of(table.withColumn("back", unescape(F.col("escaped")))):
