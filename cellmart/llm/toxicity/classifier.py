@@ -34,7 +34,7 @@ MAX_VOTERS = 24
 
 _STEPS = 400
 _LEARNING_RATE = 1.0
-_L1, _L2 = 0.3, 0.02
+_L1, _L2 = 1.0, 0.05
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,9 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", _score(documents, model).alias("score"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
     return documents.where(_score(documents, model) < threshold)
 
@@ -187,16 +189,15 @@ def _fit_logistic(matcher: Matcher, hits: Hits, sizes: np.ndarray, toxic: np.nda
     rows, columns, values = _features(hits, sizes, matcher)
     weights = np.zeros(len(matcher) + 2)
     weights[-1] = -3.0
-    is_signal = np.arange(len(weights)) < len(matcher)
+    signs = np.append(np.ones(len(matcher)), [-1, 0])
     squares = np.full(len(weights), 1e-8)
     for _ in range(_STEPS):
         errors = _sigmoid(np.bincount(rows, values * weights[columns], len(toxic))) - toxic
         gradient = np.bincount(columns, values * errors[rows], len(weights))
-        gradient = gradient + is_signal * (_L1 + _L2 * weights)
+        gradient = gradient + signs * (_L1 + _L2 * np.abs(weights))
         squares += gradient**2
         weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
-        weights[is_signal] = weights[is_signal].clip(0)
-        weights[-2] = min(weights[-2], 0)
+        weights[signs * weights < 0] = 0
     return weights
 
 

@@ -1,21 +1,23 @@
 """A generative model of how voters behave on toxic and on clean texts.
 
-Given the true label, each voter depends on one other: the dependencies form the spanning tree of
-greatest conditional mutual information. Voters that merely echo each other thus count once. The
-model is fitted by expectation maximisation to the number of texts with each pattern of votes, so
-its cost does not grow with the corpus.
+Given the true label, each voter depends on at most one other: the dependencies are the strong edges
+of the spanning tree of greatest conditional mutual information. Voters that merely echo each other
+thus count once. The model is fitted by expectation maximisation to the number of texts with each
+pattern of votes, so its cost does not grow with the corpus.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 30
+ITERATIONS = 100
+# Voters depend on each other if they vote together so often that one tells this share of the other.
+MIN_DEPENDENCE = 0.1
 # Imaginary texts added to every count, so that no rate is exactly 0 or 1.
 SMOOTHING = 0.5
 # How much the first guess still counts in each iteration. It ties the hidden label to toxicity
 # where no text is labelled.
-GUESS_WEIGHT = 0.1
+GUESS_WEIGHT = 0.03
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,16 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of being toxic for each row of votes, which are 0 or 1."""
-        single = np.log(self.single)
-        evidence = single[:, 0, votes[:, 0]]
-        for parent, child in self.dependencies:
-            together = self.joint[:, parent, child, votes[:, parent], votes[:, child]]
-            evidence = evidence + np.log(together) - single[:, parent, votes[:, parent]]
+        single, parents = self.single, {child: parent for parent, child in self.dependencies}
+        prior = single[:, 0].sum(axis=-1, keepdims=True)
+        evidence = np.log(prior)
+        for voter, own in enumerate(votes.T):
+            if (parent := parents.get(voter)) is None:
+                chance = single[:, voter, own] / prior
+            else:
+                given = votes[:, parent]
+                chance = self.joint[:, parent, voter, given, own] / single[:, parent, given]
+            evidence = evidence + np.log(chance)
         return np.exp(evidence[1] - np.logaddexp(*evidence))
 
 
@@ -64,7 +71,7 @@ def fit_label_model(
         joint = np.stack([_pair_counts(votes, texts * share) for share in (1 - toxic, toxic)])
         joint += _imaginary_counts(precisions)
         joint /= joint[:, 0, 0].sum()
-        model = LabelModel(joint, _heaviest_tree(LabelModel(joint, []).correlations))
+        model = LabelModel(joint, _dependencies(LabelModel(joint, [])))
         belief = (1 - GUESS_WEIGHT) * model.posterior(votes) + GUESS_WEIGHT * guess
     return model
 
@@ -82,6 +89,15 @@ def _imaginary_counts(precisions: np.ndarray) -> np.ndarray:
     return SMOOTHING * either[:, :, None, :, None] * either[:, None, :, None, :]
 
 
+def _dependencies(model: LabelModel) -> list[tuple[int, int]]:
+    single, shared = model.single, model.correlations
+    entropy = -(single * np.log(single / single.sum(axis=-1, keepdims=True))).sum(axis=(0, 2))
+    by_chance = np.einsum("li,lj->ij", single[:, :, 1], single[:, :, 1] / single.sum(axis=-1))
+    agree = model.joint[:, :, :, 1, 1].sum(axis=0) > by_chance
+    is_strong = agree & (shared >= MIN_DEPENDENCE * np.minimum.outer(entropy, entropy))
+    return [edge for edge in _heaviest_tree(shared * is_strong) if is_strong[edge]]
+
+
 def _heaviest_tree(weights: np.ndarray) -> list[tuple[int, int]]:
     """The edges of a maximum spanning tree, from voter 0 outwards."""
     reached = np.arange(len(weights)) == 0

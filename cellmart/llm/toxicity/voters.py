@@ -1,7 +1,7 @@
 """Lexicons and patterns that vote a text toxic, and the induction of more lexicons from labels.
 
-A term is the beginning of a word, written with a space before it, or a whole word, written with a
-space on both sides. It can then be found in normalised text as a plain substring.
+A term is a stem, the beginning of a longer word, written with a space before it; or a whole word,
+written with a space on both sides. It can then be found in normalised text as a substring.
 """
 
 import string
@@ -21,7 +21,9 @@ from cellmart.llm.tasks import Batches, cut_by_bytes, map_batches
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 SLICE_BYTES = 4 << 20
 # A term joins an induced lexicon if it adds this much log-likelihood, which chance seldom does.
-MIN_GAIN = 10.0
+MIN_GAIN = 8.0
+# The least share of a term's texts that must be toxic for the term to be considered at all.
+MIN_PRECISION = 1 / 3
 
 _PUNCTUATION = bytes.maketrans(
     (string.punctuation + string.whitespace).encode(),
@@ -32,23 +34,25 @@ _TYPOGRAPHIC_MARKS = "¡¿«»“”„‘’…–— "
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes toxic if any term occurs or the RE2 pattern matches, and stays silent otherwise."""
+    """Votes toxic if enough of its terms occur or its RE2 pattern matches; else it is silent."""
 
     name: str
     # A first guess at how often a vote is right. The label model replaces it by an estimate.
     precision: float
     terms: tuple[str, ...] = ()
     pattern: str | None = None
+    min_hits: int = 1
 
 
 def lexicon(name: str, precision: float, entries: str) -> Voter:
     """A voter for a list of words, in which a closing ``*`` stands for any ending."""
-    terms = (f" {entry[:-1]}" if entry.endswith("*") else f" {entry} " for entry in entries.split())
-    return Voter(name, precision, tuple(terms))
+    words = [f" {entry.rstrip('*')} " for entry in entries.split()]
+    stems = [f" {entry[:-1]}" for entry in entries.split() if entry.endswith("*")]
+    return Voter(name, precision, (*words, *stems))
 
 
 # Common insults, profanity and abusive turns of phrase, to start from when labels are few.
-SEED_VOTERS = (
+_LEXICONS = (
     lexicon("stupidity", 0.8, "idiot idiots idiotic moron morons moronic imbecile* stupid dimwit*"),
     lexicon("contempt", 0.7, "loser losers pathetic worthless clown clowns jerk jerks"),
     lexicon("disgust", 0.7, "scum scumbag* trash disgusting filthy vermin"),
@@ -56,6 +60,11 @@ SEED_VOTERS = (
     lexicon("german insults", 0.8, "arschloch dummkopf vollidiot* abschaum mistkerl wichser"),
     lexicon("french insults", 0.8, "connard* connasse* salaud* salope* abruti* crétin* imbécile*"),
     lexicon("spanish insults", 0.8, "idiota* imbécil estúpido* gilipollas cabrón pendejo*"),
+)
+SEED_VOTERS = (
+    *_LEXICONS,
+    # Accuracies are learned from agreement, which lexicons that never overlap could not show.
+    Voter("any insult", 0.7, tuple(term for voter in _LEXICONS for term in voter.terms)),
     Voter("threat", 0.8, pattern=r"(?i)(kill yourself|hope you die|(i will|i'll) (kill|hurt) you)"),
     Voter("dismissal", 0.5, pattern=r"(?i)(shut up|go to hell|nobody likes you|you suck)"),
     Voter("masked profanity", 0.7, pattern=r"(?i)(f[*#@]+c?k|sh[*#!1]t\s|b[*#!1]tch|id[*1]ot)"),
@@ -98,7 +107,12 @@ class Matcher:
         automaton.make_automaton()
         width, cells = max(len(self), 1), []
         for row, text in enumerate(texts if self.terms else []):
-            cells += [row * width + term for _, term in automaton.iter(normalize(text.as_py()))]
+            plain = normalize(text.as_py())
+            cells += [
+                row * width + term
+                for end, term in automaton.iter(plain)
+                if plain[end] == " " or plain[end + 1] != " "
+            ]
         for number, pattern in enumerate(self.patterns, len(self.terms)):
             matching = pc.indices_nonzero(pc.match_substring_regex(texts, pattern).fill_null(False))
             cells += [row * width + number for row in matching.to_pylist()]
@@ -106,7 +120,7 @@ class Matcher:
         return Hits(cells // width, cells % width, counts)
 
 
-def matcher_for(voters: Iterable[Voter], more_terms: Iterable[str] = ()) -> Matcher:
+def matcher_for(voters: Sequence[Voter], more_terms: Iterable[str] = ()) -> Matcher:
     """A matcher of all the voters' terms and patterns."""
     terms = {term for voter in voters for term in voter.terms} | set(more_terms)
     return Matcher(sorted(terms), sorted({voter.pattern for voter in voters if voter.pattern}))
@@ -115,49 +129,52 @@ def matcher_for(voters: Iterable[Voter], more_terms: Iterable[str] = ()) -> Matc
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     """For each text an integer with one bit per voter, set if it votes toxic."""
     matcher = matcher_for(voters)
-    owners = dict.fromkeys([*matcher.terms, *matcher.patterns], 0)
-    for number, voter in enumerate(voters):
-        for signal in filter(None, (*voter.terms, voter.pattern)):
-            owners[signal] |= 1 << number
-    hits = matcher.find(texts)
+    signals, hits = [*matcher.terms, *matcher.patterns], matcher.find(texts)
     votes = np.zeros(len(texts), np.int64)
-    np.bitwise_or.at(votes, hits.rows, np.array(list(owners.values()), np.int64)[hits.signals])
+    for number, voter in enumerate(voters):
+        own = {*voter.terms, voter.pattern}
+        is_own = np.array([signal in own for signal in signals], bool)[hits.signals]
+        found = np.bincount(hits.rows, hits.counts * is_own, len(texts))
+        votes[found >= voter.min_hits] |= 1 << number
     return votes
 
 
 def telling_terms(sample: DataFrame, limit: int) -> list[str]:
     """The terms that go most strongly with ``toxic``, a probability, in rows of ``(text, toxic)``.
 
-    Only terms whose texts are mostly toxic qualify; they are ranked by log-likelihood ratio.
+    They are ranked by their log-likelihood ratio.
     """
     base_rate = sample.agg(F.avg("toxic")).first()[0]
     if base_rate is None or not 0 < base_rate < 1:
         return []
     schema = "term string, texts long, toxic long"
     counts = map_batches(sample.select("text", "toxic"), _count_terms, schema)
-    totals = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    gain = _gain(F.col("toxic"), F.col("texts"), base_rate, F.log)
-    best = totals.where("toxic >= 2 AND 2 * toxic >= texts").orderBy(gain.desc(), "term")
+    totals = counts.groupBy("term").sum().toDF(*counts.columns)
+    toxic, texts = F.col("toxic"), F.col("texts")
+    qualifies = (toxic >= 2) & (toxic >= max(MIN_PRECISION, base_rate) * texts)
+    best = totals.where(qualifies).orderBy(_gain(toxic, texts, base_rate, F.log).desc(), "term")
     return [row.term for row in best.take(limit)]
 
 
 def induce_lexicons(terms: Sequence[str], hits: Hits, toxic: np.ndarray) -> list[Voter]:
     """One lexicon of whole words and one per stem length, each chosen to cover the toxic texts.
 
-    The lexicons overlap heavily. It is the label model's task to notice that.
+    Two more voters ask for several hits in all of them together. The voters overlap heavily, and
+    it is the label model's task to notice that.
     """
     is_word = np.array([term.endswith(" ") for term in terms], bool)
     letters = np.array([len(term.strip()) for term in terms], int)
     views = {"induced words": is_word} | {
-        f"induced stems of {length}": np.where(is_word, letters < length, letters == length)
+        f"induced stems of {length}": np.where(is_word, letters <= length, letters == length)
         for length in STEM_LENGTHS
     }
     covers = {name: _greedy_cover(hits, toxic, allowed) for name, allowed in views.items()}
-    return [
-        Voter(name, 0.8, tuple(terms[number] for number in cover))
-        for name, cover in covers.items()
-        if cover
-    ]
+    voters = [Voter(name, 0.8, tuple(terms[n] for n in cover)) for name, cover in covers.items()]
+    together = tuple(sorted({term for voter in voters for term in voter.terms}))
+    # A word must not count twice, so a term goes if a stem of it is there too.
+    roots = tuple(term for term in together if sum(map(term.startswith, together)) == 1)
+    voters += [Voter(f"{count} induced terms", 0.9, roots, min_hits=count) for count in (2, 3)]
+    return [voter for voter in voters if voter.terms]
 
 
 def _greedy_cover(hits: Hits, toxic: np.ndarray, allowed: np.ndarray) -> list[int]:
@@ -168,7 +185,7 @@ def _greedy_cover(hits: Hits, toxic: np.ndarray, allowed: np.ndarray) -> list[in
     while len(terms):
         base_rate = (toxic[uncovered].sum() + 1) / (uncovered.sum() + 2)
         texts, toxic_texts = np.bincount(terms), np.bincount(terms, toxic[rows])
-        qualifies = (toxic_texts >= 3) & (2 * toxic_texts >= texts)
+        qualifies = (toxic_texts >= 3) & (toxic_texts >= max(MIN_PRECISION, base_rate) * texts)
         gains = _gain(toxic_texts, texts, base_rate, np.log) * qualifies
         if gains.max() < MIN_GAIN:
             break
@@ -189,7 +206,10 @@ def _count_terms(batches: Batches):
         texts, toxic = Counter(), Counter()
         for text, chance in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
             words = [f" {word} " for word in set(normalize(text).split())]
-            terms = {word[: length + 1] for length in STEM_LENGTHS for word in words}.union(words)
+            terms = set(words)
+            for length in STEM_LENGTHS:
+                words = [word for word in words if len(word) > length + 2]
+                terms.update([word[: length + 1] for word in words])
             texts.update(terms)
             if chance >= 0.5:
                 toxic.update(terms)
