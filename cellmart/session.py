@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,14 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[
     for key in unset:
         spark.conf.set(key, settings[key])
     return unset
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, lend the session the settings that it has not chosen itself."""
+    lent = set_unless_chosen(spark, settings)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)

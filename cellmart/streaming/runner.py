@@ -3,9 +3,9 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cellmart.session import set_unless_chosen
+from cellmart.session import lent_settings
 from cellmart.sources.store import Store
 
 # State grows with the customers and would outgrow the heap, so it goes to RocksDB, which then
@@ -24,7 +24,7 @@ def run_stream(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[DataFrame], None],
+    apply: Callable[[DataFrame], object],
     poll_seconds: int | None = None,
 ) -> None:
     """Call ``apply`` with each batch of new rows or, for an aggregation, of updated groups.
@@ -42,7 +42,8 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _with_state_settings(store.spark):
+    # A query copies the session's settings as it starts.
+    with lent_settings(store.spark, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -59,14 +60,3 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _with_state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it has not chosen; a query copies them at start."""
-    lent = set_unless_chosen(spark, STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
