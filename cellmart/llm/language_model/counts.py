@@ -21,70 +21,79 @@ from cellmart.llm.tasks import offsets_of
 REQUEST_SCHEMA = "block long, length int, shard int, keys binary, counts binary"
 ANSWER_SCHEMA = "block long, length int, shard int, counts binary, tokens long, types long"
 
-# A longer n-gram shares its key with another with a chance below 2 ** -SPARE_BITS.
-SPARE_BITS = 18
+# An n-gram of several words shares its key with another with a chance of about 2 ** -SPARE_BITS.
+SPARE_BITS = 21
 
 
 @dataclass(frozen=True)
 class KeySpace:
     """How keys are made and dealt out for a corpus of a given size."""
 
-    corpus_bytes: int
+    corpus_tokens: int
     shards: int
 
-    def sorted_keys(self, grams: NGrams) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each order: its n-grams by key, their keys and their shards. Words keep 64 bits."""
-        for length, order in enumerate(grams.orders, 1):
-            bits = 64 if length == 1 else min(64, self.corpus_bytes.bit_length() + SPARE_BITS)
-            numbers = order.start + grams.hashes[order].argsort()
-            keys = grams.hashes[numbers] >> np.uint64(64 - bits)
-            yield numbers, keys, keys // np.uint64((2**bits - 1) // self.shards)
+    def keys_of(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and shards of n-grams of one length. Words keep all 64 bits."""
+        bits = 64 if length == 1 else min(64, self.corpus_tokens.bit_length() + SPARE_BITS)
+        keys = hashes >> np.uint64(64 - bits)
+        return keys, (keys // np.uint64((2**bits - 1) // self.shards)).view(np.int64)
 
 
 def requests_of(block: int, grams: NGrams, space: KeySpace) -> Iterator[tuple]:
     """A block's messages, as rows of ``REQUEST_SCHEMA``."""
-    for length, (numbers, keys, shards) in enumerate(space.sorted_keys(grams), 1):
-        starts = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1)).tolist()
+    for length, order in enumerate(grams.orders, 1):
+        (keys, shards), counts = space.keys_of(grams.hashes[order], length), grams.counts[order]
+        starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(keys)]):
-            steps = np.diff(keys[start:end], prepend=np.uint64(0))
-            counts = grams.counts[numbers[start:end]]
-            yield block, length, int(shards[start]), _pack(steps), _pack(counts)
+            message = pack_sorted(keys[start:end]), pack(counts[start:end])
+            yield block, length, int(shards[start]), *message
 
 
 def answer_requests(requests: pa.Table) -> pa.Table:
     """Answer all messages to a shard. The first answer also carries the shard's own totals."""
-    keys = [np.cumsum(_unpack(message.as_py())) for message in requests["keys"]]
+    keys = [unpack_sorted(message.as_py()) for message in requests["keys"]]
     edges = offsets_of([len(some) for some in keys])
     numbers, distinct = pd.factorize(np.concatenate(keys))
     totals = np.zeros(len(distinct), np.uint64)
     asked = np.split(numbers, edges[1:-1])
     for some, message in zip(asked, requests["counts"], strict=True):
-        np.add.at(totals, some, _unpack(message.as_py()))
+        np.add.at(totals, some, unpack(message.as_py()))
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             **{name: requests[name] for name in ("block", "length", "shard")},
-            "counts": [_pack(totals[some]) for some in asked],
+            "counts": [pack(totals[some]) for some in asked],
             "tokens": is_first * int(totals.sum()),
             "types": is_first * int(np.count_nonzero(totals)),
         }
     )
 
 
-def corpus_counts(grams: NGrams, answers: pa.Table, space: KeySpace) -> np.ndarray:
+def corpus_counts(answers: pa.Table) -> np.ndarray:
     """The count of each of a block's n-grams in all training texts, from the block's answers."""
     in_order = answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"]
-    counts = np.zeros(len(grams.counts), np.int64)
-    asked = np.concatenate([numbers for numbers, _, _ in space.sorted_keys(grams)])
-    counts[asked] = np.concatenate([_unpack(message.as_py()) for message in in_order])
-    return counts
+    of_empty = np.zeros(1, np.uint64)
+    return np.concatenate([of_empty, *map(unpack, in_order.to_pylist())]).view(np.int64)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, so that the high zeros compress away."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def pack(values: np.ndarray) -> bytes:
+    """Natural numbers as all their first bytes, then all second ones and so on, compressed."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = ((values >> 8 * place).astype(np.uint8).tobytes() for place in range(width))
+    return bytes([width]) + zstandard.compress(b"".join(planes), 1)
 
 
-def _unpack(message: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(message), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<u8")
+def unpack(message: bytes) -> np.ndarray:
+    """The inverse of ``pack``."""
+    planes = np.frombuffer(zstandard.decompress(message[1:]), np.uint8).reshape(message[0], -1)
+    return sum(plane.astype(np.uint64) << 8 * place for place, plane in enumerate(planes))
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending numbers as the steps between them."""
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def unpack_sorted(message: bytes) -> np.ndarray:
+    """The inverse of ``pack_sorted``."""
+    return np.cumsum(unpack(message))

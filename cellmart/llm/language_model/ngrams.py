@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -19,12 +18,19 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
-class NGrams:
-    """N-grams are numbered from the empty one up, order by order. A token is its unigram."""
+class Tokenized:
+    """The tokens of some texts in a row. Words are numbered in the order of their hashes."""
 
     tokens: np.ndarray
-    # Where each text's tokens start.
-    starts: np.ndarray
+    # How many tokens each text has.
+    lengths: np.ndarray
+    word_hashes: np.ndarray
+
+
+@dataclass(frozen=True)
+class NGrams:
+    """N-grams are numbered from the empty one up, by order and hash. A token is its unigram."""
+
     # The numbers of the n-grams of each order, from order 1.
     orders: list[slice]
     # For each n-gram: all but its last token, that token, and all but its first.
@@ -36,48 +42,55 @@ class NGrams:
     counts: np.ndarray
 
 
-def list_ngrams(texts: pa.Array, is_training: np.ndarray, order: int) -> NGrams:
+def tokenize(texts: pa.Array) -> Tokenized:
+    """Split texts at ASCII white space, with A-Z in lower case, and close each with ``END``."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    coded = split.flatten().dictionary_encode()
+    spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    word_hashes, ranks = np.unique(hashes, return_inverse=True)
+
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    ends = offsets_of(is_word)[split.offsets.to_numpy()]
+    words = (ranks + END + 1).astype(np.int32)[coded.indices.to_numpy()[is_word]]
+    word_hashes = np.pad(word_hashes, (END + 1, 0))
+    return Tokenized(np.insert(words, ends[1:], END), np.diff(ends) + 1, word_hashes)
+
+
+def list_ngrams(text: Tokenized, is_training: np.ndarray, order: int) -> NGrams:
     """The n-grams up to ``order``. None reaches back past the end of the text before."""
-    tokens, lengths, word_hashes = _tokenize(texts)
-    counted = np.repeat(is_training, lengths)
-    size = len(word_hashes)
-    root = np.full(size, EMPTY, np.int32)
-    prefix, last, suffix = [root], [np.arange(size, dtype=np.int32)], [root]
-    counts = [np.bincount(tokens[counted], minlength=size)]
-
-    # The n-grams of the order in hand end at these places.
-    places, ending = np.arange(len(tokens)), tokens.copy()
+    tokens, size = text.tokens, len(text.word_hashes)
+    counted = np.repeat(is_training, text.lengths)
+    root, words = np.full(size, EMPTY, np.int32), np.arange(size, dtype=np.int32)
+    tables = [(root, words, root, text.word_hashes, np.bincount(tokens[counted], minlength=size))]
     edges = [END, size]
+
+    # At each place: the number and hash of the n-gram that ends there, and whether there is one.
+    token_hashes = text.word_hashes[tokens]
+    ending, hashes, exists = tokens.copy(), token_hashes, np.ones(len(tokens), bool)
     for length in range(2, order + 1):
         if length > 2:
-            places = places[tokens[places - (length - 2)] != END]
-        pairs = ending[places - 1].astype(np.int64) * size + tokens[places]
-        numbers, distinct = pd.factorize(pairs)
-        shorter = np.empty(len(distinct), np.int32)
-        shorter[numbers] = ending[places]
-        prefix.append((distinct // size).astype(np.int32))
-        last.append((distinct % size).astype(np.int32))
-        suffix.append(shorter)
-        counts.append(np.bincount(numbers[counted[places]], minlength=len(distinct)))
+            exists &= np.roll(tokens, length - 2) != END
+        before = np.roll(hashes, 1) * _SPREAD
+        hashes = (before ^ before >> np.uint64(32)) * _SPREAD + token_hashes
+        places, is_new = _sorted_places(hashes, exists)
+        first, numbers = places[is_new], np.cumsum(is_new, dtype=np.int32) - 1
+        counts = np.bincount(numbers[counted[places]], minlength=len(first))
+        tables.append((ending[first - 1], tokens[first], ending[first], hashes[first], counts))
         ending[places] = edges[-1] + numbers
-        edges.append(edges[-1] + len(distinct))
-
-    prefix, last, suffix, counts = map(np.concatenate, (prefix, last, suffix, counts))
+        edges.append(edges[-1] + len(first))
     orders = [slice(start, end) for start, end in pairwise(edges)]
-    hashes = word_hashes[last]
-    for grams in orders[1:]:
-        before = hashes[prefix[grams]] * _SPREAD
-        hashes[grams] += (before ^ before >> np.uint64(32)) * _SPREAD
-    return NGrams(tokens, offsets_of(lengths)[:-1], orders, prefix, last, suffix, hashes, counts)
+    return NGrams(orders, *map(np.concatenate, zip(*tables, strict=True)))
 
 
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens in a row, how many each text has, and the hash of each token's word."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    is_word = pc.not_equal(pc.binary_length(split.flatten()), 0)
-    coded = split.flatten().filter(is_word).dictionary_encode()
-    words = np.bincount(split.value_parent_indices().filter(is_word), minlength=len(texts))
-    tokens = np.insert(coded.indices.to_numpy() + END + 1, np.cumsum(words), END)
-    # No word is empty or holds white space, so these two stand for no word.
-    spellings = [b"", b"\n", *coded.dictionary.cast(pa.large_binary()).to_pylist()]
-    return tokens, words + 1, np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+def _sorted_places(hashes: np.ndarray, exists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the order of their hashes, and which of them is the first with its hash.
+
+    The place rides in the low bits, since sorting values is far faster than sorting indices.
+    """
+    bits = np.uint64(len(hashes).bit_length())
+    packed = np.sort((hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))[exists])
+    high = packed >> bits
+    is_new = np.ones(len(packed), bool)
+    is_new[1:] = high[1:] != high[:-1]
+    return (packed ^ high << bits).view(np.int64), is_new

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from cellmart.llm.language_model import counts as exchange
 from cellmart.llm.language_model.automaton import BackoffAutomaton, Totals
-from cellmart.llm.language_model.ngrams import NGrams, list_ngrams
-from cellmart.llm.tasks import Batches, cut_by_bytes, map_batches
+from cellmart.llm.language_model.ngrams import NGrams, Tokenized, list_ngrams, tokenize
+from cellmart.llm.tasks import Batches, cut_by_bytes, lists_of, map_batches, offsets_of
 from cellmart.operators.skew import shuffle_partitions
+from cellmart.session import lent_settings
 from cellmart.sources.scratch import materialize
 
 ORDER = 3
-# A task needs about 30 times a block's text in memory, and 8 times a shard's. Larger ones mean
-# fewer and fuller messages, so raise both for corpora of many terabytes.
+# A task needs about 30 times a block's text in memory, or 50 bytes per token of a shard. Larger
+# ones mean fewer and fuller messages, so raise both for corpora of many terabytes.
 BLOCK_BYTES = 4 << 20
-SHARD_BYTES = 16 << 20
+SHARD_TOKENS = 2_500_000
 # What the baseline adds to the count of every word, and of the unknown word.
 BASE_SMOOTHING = 0.1
 
@@ -28,13 +29,20 @@ SCORE_SCHEMA = (
     "base_score double, score double"
 )
 
+_BLOCK_SCHEMA = (
+    "block long, size long, doc_ids array<long>, trained_on array<boolean>, lengths array<long>, "
+    "tokens binary, word_hashes binary"
+)
+# The requests are the job's largest shuffle, and are of no use once their answers are stored.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def score_texts(
     documents: DataFrame,
     train_on: Column,
     order: int = ORDER,
     block_bytes: int = BLOCK_BYTES,
-    shard_bytes: int = SHARD_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Score each row of ``(doc_id, text)`` with a model of the rows for which ``train_on`` holds.
 
@@ -48,67 +56,71 @@ def score_texts(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    blocks = materialize(_blocks_of(documents, train_on, block_bytes), "text-blocks")
+    blocks = materialize(_blocks_of(documents, train_on, block_bytes), "token-blocks")
     size, tasks = blocks.agg(F.sum("size")).first()[0] or 0, shuffle_partitions(blocks)
-    space = exchange.KeySpace(size, max(tasks, math.ceil(size / shard_bytes)))
+    space = exchange.KeySpace(size, max(tasks, math.ceil(size / shard_tokens)))
 
     def ask(batches: Batches):
-        for batch in batches:
-            for block, content in zip(batch["block"], batch["content"], strict=True):
-                requests = exchange.requests_of(block.as_py(), _open(content, order)[1], space)
-                yield list(zip(*requests, strict=True))
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            number, (_, grams) = block["block"][0].as_py(), _open(block, order)
+            yield list(zip(*exchange.requests_of(number, grams, space), strict=True))
 
     requests = map_batches(blocks, ask, exchange.REQUEST_SCHEMA)
     by_shard = requests.repartition(tasks, "length", "shard").groupBy("length", "shard")
     answers = by_shard.applyInArrow(exchange.answer_requests, exchange.ANSWER_SCHEMA)
-    answers = materialize(answers, "ngram-counts")
+    with lent_settings(blocks.sparkSession, _FREE_SHUFFLES):
+        answers = materialize(answers, "ngram-counts")
     sums = answers.where("length = 1").agg(F.sum("tokens"), F.sum("types")).first()
     totals = Totals(*(total or 0 for total in sums))
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        rows, grams = _open(block["content"][0], order)
-        return _scores(rows, grams, exchange.corpus_counts(grams, answered, space), totals)
+        return _scores(block, order, exchange.corpus_counts(answered), totals)
 
     texts, counts = (t.repartition(tasks, "block").groupBy("block") for t in (blocks, answers))
     return texts.cogroup(counts).applyInArrow(score, SCORE_SCHEMA)
 
 
 def _blocks_of(documents: DataFrame, train_on: Column, block_bytes: int) -> DataFrame:
-    """The rows in numbered, compressed blocks. Once stored, they are the same on every read."""
+    """The texts as numbered blocks of tokens. Once stored, they are the same on every read."""
 
     def pack(batches: Batches):
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
         first_number = TaskContext.get().partitionId() << 32
         for number, rows in enumerate(cut_by_bytes(batches, "text", block_bytes), first_number):
-            content = pa.BufferOutputStream()
-            with pa.ipc.new_stream(content, rows.schema, options=options) as writer:
-                writer.write(rows)
-            yield [[number], [rows.nbytes], [content.getvalue().to_pybytes()]]
+            text = tokenize(rows["text"])
+            per_text = rows["doc_id"], rows["trained_on"], text.lengths
+            lists = [lists_of(values, [0, len(rows)]) for values in per_text]
+            packed = [exchange.pack(text.tokens)], [exchange.pack_sorted(text.word_hashes)]
+            yield [[number], [len(text.tokens)], *lists, *packed]
 
     trained_on = F.coalesce(train_on, F.lit(False)).alias("trained_on")
     rows = documents.select(F.col("doc_id").cast("long"), trained_on, "text")
-    return map_batches(rows, pack, "block long, size long, content binary")
+    return map_batches(rows, pack, _BLOCK_SCHEMA)
 
 
-def _open(content: pa.Scalar, order: int) -> tuple[pa.RecordBatch, NGrams]:
-    rows = pa.ipc.open_stream(content.as_py()).read_next_batch()
-    is_training = rows["trained_on"].to_numpy(zero_copy_only=False)
-    return rows, list_ngrams(rows["text"], is_training, order)
+def _open(block: pa.Table | pa.RecordBatch, order: int) -> tuple[Tokenized, NGrams]:
+    text = Tokenized(
+        exchange.unpack(block["tokens"][0].as_py()).astype(np.int32),
+        block["lengths"][0].values.to_numpy(),
+        exchange.unpack_sorted(block["word_hashes"][0].as_py()),
+    )
+    is_training = block["trained_on"][0].values.to_numpy(zero_copy_only=False)
+    return text, list_ngrams(text, is_training, order)
 
 
-def _scores(rows: pa.RecordBatch, grams: NGrams, counts: np.ndarray, totals: Totals) -> pa.Table:
-    seen = counts[grams.tokens]
+def _scores(block: pa.Table, order: int, counts: np.ndarray, totals: Totals) -> pa.Table:
+    text, grams = _open(block, order)
+    starts, seen = offsets_of(text.lengths)[:-1], counts[: grams.orders[0].stop]
     everything = totals.tokens + BASE_SMOOTHING * (totals.types + 1)
-    weights = BackoffAutomaton(grams, counts, totals).walk(grams.tokens)
-    base_weights = np.log10((seen + BASE_SMOOTHING) / everything)
+    base_weights = np.log10((seen + BASE_SMOOTHING) / everything)[text.tokens]
+    weights = BackoffAutomaton(grams, counts, totals).walk(text.tokens)
     return pa.table(
         {
-            "doc_id": rows["doc_id"],
-            "trained_on": rows["trained_on"],
-            "n_tokens": np.diff(grams.starts, append=len(seen)),
-            "n_known": np.add.reduceat(seen > 0, grams.starts, dtype=np.int64),
-            "train_tokens": np.full(len(rows), totals.tokens),
-            "base_score": np.add.reduceat(base_weights, grams.starts),
-            "score": np.add.reduceat(weights, grams.starts),
+            "doc_id": block["doc_ids"][0].values,
+            "trained_on": block["trained_on"][0].values,
+            "n_tokens": text.lengths,
+            "n_known": np.add.reduceat((seen > 0)[text.tokens], starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), totals.tokens),
+            "base_score": np.add.reduceat(base_weights, starts),
+            "score": np.add.reduceat(weights, starts),
         }
     )

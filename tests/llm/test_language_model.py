@@ -16,7 +16,7 @@ from cellmart.llm.language_model.automaton import (
     BackoffAutomaton,
     Totals,
 )
-from cellmart.llm.language_model.ngrams import list_ngrams
+from cellmart.llm.language_model.ngrams import list_ngrams, tokenize
 from cellmart.llm.language_model.scoring import score_texts
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import rows_of
@@ -53,10 +53,11 @@ def plain_scores(training: list, texts: list, order: int) -> list[tuple]:
 
 def walked(training: list, texts: list, order: int) -> list[np.ndarray]:
     is_training = np.arange(len(training + texts)) < len(training)
-    grams = list_ngrams(pa.array(training + texts, pa.string()), is_training, order)
+    text = tokenize(pa.array(training + texts, pa.string()))
+    grams = list_ngrams(text, is_training, order)
     words = grams.counts[grams.orders[0]]
     automaton = BackoffAutomaton(grams, grams.counts, Totals(words.sum(), (words > 0).sum()))
-    return np.split(automaton.walk(grams.tokens), grams.starts[1:])[len(training) :]
+    return np.split(automaton.walk(text.tokens), text.lengths.cumsum()[:-1])[len(training) :]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
