@@ -11,6 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 ITERATIONS = 100
+# Fitting ends when an iteration gains less log-likelihood than this. Further ones would only drift
+# among models that explain the votes equally well.
+TOLERANCE = 0.1
 # Voters depend on each other if they vote together so often that one tells this share of the other.
 MIN_DEPENDENCE = 0.1
 # Imaginary texts added to every count, so that no rate is exactly 0 or 1.
@@ -47,6 +50,11 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of being toxic for each row of votes, which are 0 or 1."""
+        evidence = self.evidence(votes)
+        return np.exp(evidence[1] - np.logaddexp(*evidence))
+
+    def evidence(self, votes: np.ndarray) -> np.ndarray:
+        """``[label, row]`` is the logarithm of the chance of the label and a row of votes."""
         single, parents = self.single, {child: parent for parent, child in self.dependencies}
         prior = single[:, 0].sum(axis=-1, keepdims=True)
         evidence = np.log(prior)
@@ -57,7 +65,7 @@ class LabelModel:
                 given = votes[:, parent]
                 chance = self.joint[:, parent, voter, given, own] / single[:, parent, given]
             evidence = evidence + np.log(chance)
-        return np.exp(evidence[1] - np.logaddexp(*evidence))
+        return evidence
 
 
 def fit_label_model(
@@ -65,13 +73,19 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to rows of votes, each with its number of ``texts`` and its label or NaN."""
     guess = 1 - np.prod(1 - votes * precisions, axis=1)
-    belief = guess
+    belief, last_fit = guess, -np.inf
     for _ in range(ITERATIONS):
         toxic = np.where(np.isnan(labels), belief, labels)
         joint = np.stack([_pair_counts(votes, texts * share) for share in (1 - toxic, toxic)])
         joint += _imaginary_counts(precisions)
         joint /= joint[:, 0, 0].sum()
         model = LabelModel(joint, _dependencies(LabelModel(joint, [])))
+        evidence = model.evidence(votes)
+        known = np.where(labels == 1, evidence[1], evidence[0])
+        fit = texts @ np.where(np.isnan(labels), np.logaddexp(*evidence), known)
+        if abs(fit - last_fit) < TOLERANCE:
+            break
+        last_fit = fit
         belief = (1 - GUESS_WEIGHT) * model.posterior(votes) + GUESS_WEIGHT * guess
     return model
 
