@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmart.operators.skew import SHARD, find_hot_keys, is_small
+from cellmart.operators.skew import SHARD, KeySample, find_hot_keys, is_small, shuffle_partitions
 
 _SIDE_SHARD = "_side_shard"
+# Where rows multiply, hot keys make nearly all the output, so their shares are cut finer.
+_FINER = 2
 
 
 def lookup(
@@ -16,7 +18,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join many rows to a side with few rows per key: inner, left, left_semi or left_anti.
 
@@ -35,16 +37,25 @@ def lookup(
 
 
 def many_to_many(
-    rows: DataFrame, side: DataFrame, key: str, *, keys_like: DataFrame | None = None
+    rows: DataFrame,
+    side: DataFrame,
+    key: str,
+    *,
+    keys_like: DataFrame | KeySample | None = None,
+    side_like: KeySample | None = None,
 ) -> DataFrame:
     """An inner ``lookup`` in a side that may itself repeat a key any number of times."""
-    hot_in_side = find_hot_keys(side, key)
+    hot_in_side = find_hot_keys(side if side_like is None else side_like, key).times(_FINER)
     if not hot_in_side:
         return lookup(rows, side, key, keys_like=keys_like)
-    hot_in_rows = find_hot_keys(rows if keys_like is None else keys_like, key)
-    left = hot_in_side.replicate(hot_in_rows.scatter(rows), _SIDE_SHARD)
-    right = hot_in_rows.replicate(hot_in_side.scatter(side, _SIDE_SHARD))
-    return left.join(right, [key, SHARD, _SIDE_SHARD]).drop(SHARD, _SIDE_SHARD)
+    hot_in_rows = find_hot_keys(rows if keys_like is None else keys_like, key).times(_FINER)
+    spread = hot_in_rows.deal(rows) if hot_in_rows else rows.withColumn(SHARD, F.lit(0))
+    left = hot_in_side.replicate(spread, _SIDE_SHARD)
+    right = hot_in_rows.replicate(hot_in_side.deal(side, _SIDE_SHARD))
+    # Spark would broadcast or merge inputs that are small, however many rows they multiply into.
+    tile, tasks = [key, SHARD, _SIDE_SHARD], shuffle_partitions(rows)
+    joined = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
+    return joined.drop(SHARD, _SIDE_SHARD)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

@@ -6,10 +6,12 @@ count as hot changes only how work is spread, never a result.
 """
 
 import math
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 SHARD = "_shard"
 
@@ -56,13 +58,29 @@ class HotKeys:
     def scatter(self, rows: DataFrame, shard: str = SHARD) -> DataFrame:
         """Give every row one shard number: 0, or for a hot key one of its several.
 
-        The number follows from the partition that a row is in. Unlike a random number it is the
-        same when a lost task runs again, and unlike a hash it also separates exact copies.
+        The number follows from the row's partition and from its first other column, which is
+        usually its id. Unlike a random number it is the same when a lost task runs again.
         """
-        return rows.withColumn(shard, F.spark_partition_id() % self._shard_count())
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        telling = next((name for name in plain if name != self.key), self.key)
+        number = F.hash(telling).cast("long") + F.spark_partition_id()
+        return rows.withColumn(shard, F.pmod(number, self._shard_count()).cast("int"))
+
+    def deal(self, rows: DataFrame, shard: str = SHARD) -> DataFrame:
+        """Like ``scatter``, but in turn, so that even exact copies in one partition are parted.
+
+        Each partition is sorted first, which makes a row's turn the same on every attempt.
+        """
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        in_order = rows.sortWithinPartitions(self.key, *rows.columns)
+        return in_order.withColumn(shard, (turn % self._shard_count()).cast("int"))
+
+    def times(self, factor: int) -> "HotKeys":
+        """The same keys with more shards each."""
+        return HotKeys(self.key, {value: factor * count for value, count in self.shards.items()})
 
     def replicate(self, rows: DataFrame, shard: str = SHARD) -> DataFrame:
-        """Repeat every row under each shard number that ``scatter`` can give its key."""
+        """Repeat every row under each shard number that its key can be given."""
         return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
 
     def _shard_count(self) -> Column:
@@ -77,29 +95,49 @@ class HotKeys:
         return choice.otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Count a sample of the key column and return the keys that are too large for one task.
+class KeySample:
+    """The hot values of several key columns of a table, from one sample taken on first use.
 
-    This runs a job, unless the input is trivial. A hot key holds a fixed share of the rows, so
+    That runs a job, unless the input is trivial. A hot key holds a fixed share of the rows, so
     their number is bounded by the partition count, whatever the size of the data.
     """
-    if is_small(rows) and estimated_bytes(rows) <= TRIVIAL_BYTES:
-        return HotKeys(key, {})
-    slots = math.ceil(shuffle_partitions(rows) / MAX_PARTITION_SHARE)
-    counts = (
-        rows.select(key)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sampled"))
-        .orderBy(F.desc("is_total"), F.desc("sampled"))
-        .take(slots + 1)
-    )
-    needed = {
-        row[key]: math.ceil(slots * row.sampled / counts[0].sampled)
-        for row in counts[1:]
-        if row.sampled >= MIN_SAMPLED_ROWS
-    }
-    return HotKeys(key, {value: count for value, count in needed.items() if count > 1})
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows, self._keys = rows, keys
+        self._found: dict[str, HotKeys] | None = None
+        self._sampling = threading.Lock()
+
+    def __getitem__(self, key: str) -> HotKeys:
+        with self._sampling:
+            if self._found is None:
+                self._found = self._count()
+        return self._found[key]
+
+    def _count(self) -> dict[str, HotKeys]:
+        rows, keys = self._rows, self._keys
+        found = {key: HotKeys(key, {}) for key in keys}
+        if is_small(rows) and estimated_bytes(rows) <= TRIVIAL_BYTES:
+            return found
+        slots = math.ceil(shuffle_partitions(rows) / MAX_PARTITION_SHARE)
+        counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+        counts = (
+            rows.select(*keys)
+            .sample(SAMPLE_FRACTION, seed=0)
+            .groupingSets([[], *([key] for key in keys)], *keys)
+            .agg(counted_key.alias("counted_key"), F.count("*").alias("sampled"))
+            .orderBy(F.isnotnull("counted_key"), F.desc("sampled"))
+            .take(len(keys) * slots + 1)
+        )
+        for row in counts[1:]:
+            needed = math.ceil(slots * row.sampled / counts[0].sampled)
+            if row.sampled >= MIN_SAMPLED_ROWS and needed > 1:
+                found[row.counted_key].shards[row[row.counted_key]] = needed
+        return found
+
+
+def find_hot_keys(rows: DataFrame | KeySample, key: str) -> HotKeys:
+    """The keys that are too large for one task, by a sample that is given or taken now."""
+    return (rows if isinstance(rows, KeySample) else KeySample(rows, key))[key]
 
 
 def colocate(rows: DataFrame, key: str) -> DataFrame:

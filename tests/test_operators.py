@@ -10,7 +10,7 @@ from cellmart.operators.grouping import last_two_per_key, latest_per_key
 from cellmart.operators.joins import as_of_join, lookup, many_to_many
 from cellmart.operators.ranking import area_under_curve
 from cellmart.operators.sequences import Neighbours, in_key_order
-from cellmart.operators.skew import colocate, find_hot_keys
+from cellmart.operators.skew import KeySample, colocate, find_hot_keys
 from cellmart.sources.tables import small_table
 from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, settings
 
@@ -80,6 +80,23 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, many_rows):
     assert largest_task_share(colocate(many_rows, "key")) < 0.08
 
 
+def test_copies_in_single_files_multiply_in_many_tasks(spark, as_if_large):
+    def one_file(copies: int, others: int):
+        key = F.greatest(F.col("id"), F.lit(0)).alias("key")
+        return spark.range(1 - copies, others + 1, numPartitions=1).select(key)
+
+    joined = many_to_many(one_file(200, 3800), one_file(400, 1600), "key")
+    assert largest_task_share(joined) <= 0.25
+    assert rows_of(joined.groupBy(F.col("key") == 0).count()) == [(False, 1600), (True, 80_000)]
+
+
+def test_one_sample_serves_several_keys_and_a_single_partition_is_split(as_if_large, skewed):
+    sample = KeySample(skewed, "key", "value")
+    assert (set(sample["key"].shards), set(sample["value"].shards)) == ({0, None}, {None})
+    scattered = sample["key"].scatter(skewed.coalesce(1)).where("key = 0")
+    assert len(set(rows_of(scattered, "_shard"))) == sample["key"].shards[0]
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_window(many_rows):
     def with_previous(rows, neighbours):
         return neighbours.previous(rows, ["at"], F.col("at"), "before").where("before < at")
