@@ -1,21 +1,16 @@
 """What a customer on each plan is worth in the long run, as a Markov chain over the plans."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmart.defaults import REPORT_PERIOD
 from cellmart.functions.dates import Period
 from cellmart.lifecycle import plan_steps
-from cellmart.operators.joins import lookup
+from cellmart.operators.grouping import union_all
 from cellmart.sources.scratch import materialize
-from cellmart.sources.tables import Tables, small_table
+from cellmart.sources.tables import Tables
 
-# The chain has at most one move per pair of plans, however many customers there are. Up to this
-# many moves it is run with NumPy, and beyond that with one Spark join per month.
-MAX_LOCAL_MOVES = 100_000
-
-VALUE_SCHEMA = "plan_id bigint, observed_steps bigint, expected_fees double, retention double"
+_MOVE = ("plan_id", "next_plan_id")
 
 
 def plan_long_term_value(
@@ -53,52 +48,36 @@ def plan_moves(subscriptions: DataFrame, plans: DataFrame, observed: Period) ->
     )
 
 
-def project_value(moves: DataFrame, months: int, max_local: int = MAX_LOCAL_MOVES) -> DataFrame:
-    """Run the chain backwards from the last month.
+def project_value(moves: DataFrame, months: int) -> DataFrame:
+    """Run the chain for some months by doubling: 36 of them take eight joins.
 
-    A plan is worth its fee plus what the plans that its customers move to are worth a month later.
+    A stretch of months is a table of weights. With a next plan, the weight is the chance of being
+    on it when the stretch is over. Without one, it is the fees to expect during the stretch.
     """
-    if moves.count() <= max_local:
-        return _project_locally(moves, months)
-    plan = ("plan_id", "observed_steps")
-    values = moves.select(*plan, F.col("fee").alias("expected_fees"), F.lit(1.0).alias("retention"))
-    values = values.distinct()
-    for _ in range(months - 1):
-        later = values.drop("observed_steps").withColumnRenamed("plan_id", "next_plan_id")
-        weighted = {
-            name: F.zeroifnull(F.sum(F.col("chance") * F.col(name)))
-            for name in ("expected_fees", "retention")
-        }
-        earlier = (
-            lookup(moves, later, "next_plan_id", "left")
-            .groupBy(*plan)
-            .agg(
-                (F.max("fee") + weighted["expected_fees"]).alias("expected_fees"),
-                weighted["retention"].alias("retention"),
-            )
-        )
-        values = materialize(earlier, "plan-values")
-    return values
-
-
-def _project_locally(moves: DataFrame, months: int) -> DataFrame:
-    rows = moves.collect()
-    plans = list({row.plan_id: row for row in rows}.values())
-    place = {plan.plan_id: number for number, plan in enumerate(plans)}
-    staying = [row for row in rows if row.next_plan_id is not None]
-    origin = np.array([place[row.plan_id] for row in staying], dtype=int)
-    target = np.array([place[row.next_plan_id] for row in staying], dtype=int)
-    chance = np.array([row.chance for row in staying])
+    if months < 1:
+        raise ValueError("months must be at least 1")
+    plans = moves.select("plan_id", "fee", "observed_steps").distinct()
+    fees = plans.select("plan_id", F.col("fee").alias("weight"))
+    staying = moves.dropna(subset="next_plan_id").selectExpr(*_MOVE, "chance AS weight")
+    standing = plans.selectExpr("plan_id", "plan_id AS next_plan_id", "1D AS weight")
+
+    # Nobody moves after the last month. The months before it are put in front, bit by bit.
+    stretch, horizon = union_all([staying, fees]), union_all([standing, fees])
+    for bit in range((months - 1).bit_length()):
+        if bit:
+            stretch = materialize(_followed_by(stretch, stretch), "plan-stretch")
+        if (months - 1) >> bit & 1:
+            horizon = _followed_by(stretch, horizon)
+    values = horizon.groupBy("plan_id").agg(
+        F.expr("sum(if(next_plan_id IS NULL, weight, 0))").alias("expected_fees"),
+        F.expr("sum(if(next_plan_id IS NULL, 0, weight))").alias("retention"),
+    )
+    return plans.drop("fee").join(values, "plan_id")
 
-    def a_month_earlier(values: np.ndarray) -> np.ndarray:
-        return np.bincount(origin, chance * values[target], minlength=len(plans))
 
-    fees = np.array([plan.fee for plan in plans])
-    expected, retention = fees, np.ones(len(plans))
-    for _ in range(months - 1):
-        expected, retention = fees + a_month_earlier(expected), a_month_earlier(retention)
-    values = [
-        (plan.plan_id, plan.observed_steps, float(expected[number]), float(retention[number]))
-        for number, plan in enumerate(plans)
-    ]
-    return small_table(moves.sparkSession, VALUE_SCHEMA, values)
+def _followed_by(first: DataFrame, then: DataFrame) -> DataFrame:
+    arriving = first.selectExpr("plan_id", "next_plan_id AS via", "weight AS chance")
+    onward = arriving.join(then.withColumnRenamed("plan_id", "via"), "via")
+    paths = onward.selectExpr(*_MOVE, "chance * weight AS weight")
+    both = paths.unionByName(first.where(F.isnull("next_plan_id")))
+    return both.groupBy(*_MOVE).agg(F.sum("weight").alias("weight"))

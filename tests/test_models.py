@@ -10,14 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellmart.defaults import CUTOFF, REPORT_PERIOD
+from cellmart.defaults import CUTOFF
 from cellmart.expected import expected_sql
 from cellmart.models import churn, plan_value, segmentation
 from cellmart.models.actions import next_best_action
 from cellmart.models.classifier import INTERCEPT, CrossFitClassifier
-from cellmart.sources.scratch import materialize
 from cellmart.sources.store import Store
-from cellmart.sources.tables import Tables, small_table
+from cellmart.sources.tables import small_table
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -140,12 +139,13 @@ def test_plan_values_equal_a_dense_markov_chain(spark, data_dir):
     assert [row[3] for row in found] == pytest.approx(later[-1].sum(axis=1))
 
 
-def test_a_catalogue_too_large_for_numpy_gives_the_same_values(spark, data_dir):
-    tables = Tables(spark, data_dir)
-    subscriptions, plans = tables["customer_subscriptions"], tables["service_plans"]
-    moves = materialize(plan_value.plan_moves(subscriptions, plans, REPORT_PERIOD), "moves")
-    joined = plan_value.project_value(moves, months=5, max_local=0)
-    assert_same_rows(joined, plan_value.project_value(moves, months=5))
+@pytest.mark.parametrize(("months", "fees", "retention"), [(1, 10, 1), (3, 19, 0.625)])
+def test_a_short_horizon_by_hand(spark, months, fees, retention):
+    schema = "plan_id long, fee double, observed_steps long, next_plan_id long, chance double"
+    moves = [(1, 10, 4, 1, 0.5), (1, 10, 4, 2, 0.25), (1, 10, 4, None, 0.25), (2, 2.4, 0, 2, 1)]
+    first, second = rows_of(plan_value.project_value(small_table(spark, schema, moves), months))
+    assert first == pytest.approx((1, 4, fees, retention))
+    assert second == pytest.approx((2, 0, 2.4 * months, 1))
 
 
 @pytest.fixture
