@@ -65,7 +65,7 @@ def stream_customer_history(
     events = store.initial.stream("customer_changes", files_per_batch).select(
         "customer_id", F.col("updated_at").alias("valid_from"), "received_at", *TRACKED
     )
-    history = DerivedInOrder(target, _versions, owner="customer_id", time="valid_from")
+    history = DerivedInOrder(target, _versions, _opening_event, "customer_id", "valid_from")
     run_stream(events, store, target.name, history.apply, poll_seconds)
     return target.read()
 
@@ -73,3 +73,8 @@ def stream_customer_history(
 def _versions(events: DataFrame) -> DataFrame:
     history = versions_from_changes(events.withColumnRenamed("valid_from", "updated_at"), TRACKED)
     return history.select(*VERSION_COLUMNS, F.isnull("valid_to").alias("is_current"), *TRACKED)
+
+
+def _opening_event(_events: DataFrame, versions: DataFrame) -> DataFrame:
+    """The open version stands in for the changes since it began, which altered nothing."""
+    return versions.where("is_current").withColumn("received_at", F.col("valid_from"))

@@ -6,12 +6,14 @@ events once. That makes a replayed batch harmless, and so the log needs no trans
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmart.operators.joins import lookup
+from cellmart.operators.grouping import union_all
+from cellmart.operators.joins import lookup, without_keys
 from cellmart.streaming.runner import computed_once
 from cellmart.streaming.sinks import KeyedTable
 
@@ -45,30 +47,67 @@ class DerivedByPeriod:
 class DerivedInOrder:
     """For rows that each stem from one event and depend on its neighbours in an owner's ``time``.
 
-    Events and target share the columns ``owner`` and ``time`` and the target's keys. A batch can
-    change nothing before an owner's last stored row that precedes its events. Deriving starts from
-    that row, so a long history is not shuffled and written again for every new event.
+    Events and target share the columns ``owner`` and ``time`` and the target's keys. A table of
+    heads keeps each owner's latest time and the one event that stands in for all their earlier
+    ones, which ``resume_from`` picks given some events and the rows derived from them. Events
+    after that time are derived from the head alone, and read neither the log nor the target.
+
+    Only late events reach back. They can change nothing before the owner's last stored row that
+    precedes them, so deriving starts from that row.
     """
 
     target: KeyedTable
     derive: Callable[[DataFrame], DataFrame]
+    resume_from: Callable[[DataFrame, DataFrame], DataFrame]
     owner: str
     time: str
 
+    @property
+    def heads(self) -> KeyedTable:
+        """One row per owner, with ``_latest`` and the struct ``_event``, which may be null."""
+        return replace(self.target, name=f"{self.target.name}_heads", keys=[self.owner])
+
     def apply(self, events: DataFrame) -> None:
         """Log a batch of events and bring the target up to date."""
         log = _append_to_log(self.target, events)
-        if not self.target.exists():
-            self.target.upsert(self.derive(log))
+        if not self.heads.exists():
+            self._store(log)
             return
 
-        time = F.col(self.time)
-        earliest = events.groupBy(self.owner).agg(F.min(time).alias("_earliest"))
-        with computed_once(earliest) as touched, computed_once(self._with_start(touched)) as starts:
-            owned = lookup(log, starts, self.owner)
-            recent = owned.where(F.isnull("_start") | (time >= F.col("_start")))
-            in_doubt = recent.where(time >= F.col("_earliest")).select(*self.target.keys).distinct()
-            self.target.upsert(self.derive(recent.select(events.columns)), also_clear=in_doubt)
+        earliest = events.groupBy(self.owner).agg(F.min(self.time).alias("_earliest"))
+        is_late = F.col("_earliest") <= F.col("_latest")
+        with ExitStack() as cache:
+            touched = cache.enter_context(computed_once(earliest))
+            met = lookup(self.heads.read(), touched, self.owner)
+            heads = cache.enter_context(computed_once(met))
+            late = heads.where(is_late).select(self.owner, "_earliest")
+            resumed = heads.where(~is_late & F.isnotnull("_event")).select("_event.*")
+            if late.isEmpty():
+                self._store(events.unionByName(resumed))
+                return
+
+            starts = cache.enter_context(computed_once(self._with_start(late)))
+            since_start = F.isnull("_start") | (F.col(self.time) >= F.col("_start"))
+            reread = lookup(log, starts, self.owner).where(since_start)
+            recent = cache.enter_context(computed_once(reread))
+            in_doubt = recent.where(F.col(self.time) >= F.col("_earliest"))
+            timely = without_keys(events, late, self.owner)
+            self._store(
+                union_all([timely, resumed, recent.select(events.columns)]),
+                also_clear=in_doubt.select(*self.target.keys).distinct(),
+            )
+
+    def _store(self, events: DataFrame, also_clear: DataFrame | None = None) -> None:
+        """The heads move last. If they have, a replayed batch is late, and no harm is done."""
+        rows = self.target.upsert(self.derive(events), also_clear)
+        event = F.struct(*events.columns).alias("_event")
+        last = self.resume_from(events, rows).select(self.owner, event)
+        heads = (
+            union_all([events.select(self.owner, self.time), last])
+            .groupBy(self.owner)
+            .agg(F.max(self.time).alias("_latest"), F.max("_event").alias("_event"))
+        )
+        self.heads.upsert(heads)
 
     def _with_start(self, touched: DataFrame) -> DataFrame:
         """Add the time of the last stored row before ``_earliest``; null if there is none."""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cellmart.analytics.tickets import BURST_DAYS, BURST_TICKETS
 from cellmart.lifecycle import downgrades
+from cellmart.operators.grouping import latest_per_key
 from cellmart.operators.intervals import coverage
+from cellmart.operators.joins import lookup
 from cellmart.sources.store import open_store
 from cellmart.streaming.derived import DerivedByPeriod, DerivedInOrder
 from cellmart.streaming.runner import run_stream
@@ -68,7 +70,12 @@ def stream_downgrade_alerts(
         found = downgrades(subscriptions, store.initial["service_plans"])
         return found.withColumn("fee_drop", -F.col("fee_change")).drop("fee_change", "steps")
 
-    alerts = DerivedInOrder(target, standing_alerts, owner="customer_id", time="change_date")
+    def last_priced(logged: DataFrame, _alerts: DataFrame) -> DataFrame:
+        known = store.initial["service_plans"].select("plan_id")
+        priced = lookup(logged, known, "plan_id", "left_semi")
+        return latest_per_key(priced, ["customer_id"], ["change_date", "subscription_id"])
+
+    alerts = DerivedInOrder(target, standing_alerts, last_priced, "customer_id", "change_date")
     run_stream(events, store, target.name, alerts.apply, poll_seconds)
     return target.read()
 

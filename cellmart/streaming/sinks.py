@@ -41,18 +41,21 @@ class KeyedTable:
         standing = lookup(changes.where("_is_row"), newest, [*self.keys, "_batch"], "left_semi")
         return without_keys(base, newest, *self.keys).unionByName(standing.select(base.columns))
 
-    def upsert(self, rows: DataFrame, also_clear: DataFrame | None = None) -> None:
-        """Replace the keys of ``rows``, and leave no other rows for the keys in ``also_clear``."""
+    def upsert(self, rows: DataFrame, also_clear: DataFrame | None = None) -> DataFrame:
+        """Replace the keys of ``rows``, and leave no other rows for the keys in ``also_clear``.
+
+        Returns ``rows`` as stored.
+        """
         number = len(self.store.folders(self.name))
         if number == 0:
-            self.store.replace(self.name, rows)
-            return
+            return self.store.replace(self.name, rows)
         batch = rows.withColumn("_is_row", F.lit(True))
         if also_clear is not None:
             batch = union_all([batch, also_clear.select(*self.keys, F.lit(False).alias("_is_row"))])
-        self.store.append(self.name, batch.withColumn("_batch", F.lit(number)))
+        stored = self.store.append(self.name, batch.withColumn("_batch", F.lit(number)))
         if number >= self.max_batches:
             self.store.replace(self.name, self.read())
+        return stored.where("_is_row").select(rows.columns)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table does not hold yet."""

@@ -7,15 +7,14 @@ from cellmart.analytics.usage import with_allowance
 from cellmart.functions.dates import month_start
 from cellmart.functions.measures import (
     ALERT_PERCENT,
+    USAGE_MEASURES,
     from_units,
     reaches_allowance,
     total,
     total_units,
 )
-from cellmart.operators.skew import colocate
 from cellmart.sources.schemas import LANDED_USAGE
 from cellmart.sources.store import open_store
-from cellmart.streaming.derived import DerivedByPeriod
 from cellmart.streaming.runner import computed_once, run_stream
 from cellmart.streaming.sinks import KeyedTable
 from cellmart.warehouse.staging import USAGE_KEYS
@@ -77,31 +76,18 @@ def stream_monthly_usage(
 ) -> DataFrame:
     """Keep each customer's monthly usage and overage from raw landed usage; returns the totals.
 
-    A row that is loaded again counts once, however long after the first it arrives.
+    A row that is loaded again counts once, however long after the first it arrives. The rows seen
+    and the totals are the stream's state, so a batch reads nothing but itself.
     """
     store = open_store(spark, data_dir, store_dir)
     target = KeyedTable(store, "live_monthly_usage", ["customer_id", "month_start"], TOTALS_SCHEMA)
-    events = (
+    totals = (
         store.initial.stream("landed_usage", files_per_batch)
         .dropna(subset=USAGE_KEYS)
         .select(*LANDED_USAGE.business_columns)
-        .withColumn("month_start", month_start(F.col("usage_date")))
+        .dropDuplicates()
+        .groupBy("customer_id", month_start(F.col("usage_date")).alias("month_start"))
+        .agg(F.count("*").alias("usage_rows"), *(total(m).alias(m) for m in USAGE_MEASURES))
     )
-    totals = DerivedByPeriod(target, _monthly_totals, period="month_start")
-    run_stream(events, store, target.name, totals.apply, poll_seconds)
+    run_stream(totals, store, target.name, target.upsert, poll_seconds)
     return target.read()
-
-
-def _monthly_totals(usage: DataFrame) -> DataFrame:
-    return (
-        colocate(usage, "subscription_id")
-        .distinct()
-        .groupBy("customer_id", "month_start")
-        .agg(
-            F.count("*").alias("usage_rows"),
-            total("data_used_gb").alias("data_used_gb"),
-            total("call_minutes_used").alias("call_minutes_used"),
-            total("sms_used").alias("sms_used"),
-            total("overage_charges").alias("overage_charges"),
-        )
-    )

@@ -120,6 +120,35 @@ def test_timely_events_rewrite_only_the_end_of_a_long_history(
     assert last_batch.where("_is_row").count() < result.count() / 4
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "time_column", "target"),
+    [
+        (stream_customer_history, "customer_changes", "updated_at", "live_customer_history"),
+        (stream_downgrade_alerts, "customer_subscriptions", "start_date", "live_downgrade_alerts"),
+        (stream_monthly_usage, "landed_usage", "usage_date", "live_monthly_usage"),
+    ],
+)
+def test_a_timely_batch_reads_neither_old_events_nor_the_target(
+    spark, tmp_path, store_dir, job, source, time_column, target
+):
+    whole = write_odd_tables(tmp_path / "whole", seed=5)
+    feed = Feed(whole, tmp_path / "feed", source)
+    feed.deliver(run_sql(whole, f"FROM {source} WHERE {time_column} < '2024-06-15'"))
+    job(spark, feed.data_dir, store_dir)
+
+    # The stored files are deliberately made unreadable for the length of the next batch.
+    folders = (Path(store_dir, target), Path(store_dir, "_streams", target, "events"))
+    old = {file: file.read_bytes() for folder in folders for file in folder.rglob("*.parquet")}
+    for file, content in old.items():
+        file.write_bytes(bytes(len(content)))
+    feed.deliver(run_sql(whole, f"FROM {source} WHERE {time_column} >= '2024-06-15'"))
+    result = job(spark, feed.data_dir, store_dir)
+    for file, content in old.items():
+        file.write_bytes(content)
+    assert old
+    assert_same_rows(result, run_sql(whole, expected_sql(job.__name__)))
+
+
 def test_a_keyed_table_replaces_clears_and_folds_its_batches(spark, store_dir):
     schema, store = "key int, value int", Store(spark, store_dir)
     table = KeyedTable(store, "numbers", ["key"], schema, max_batches=3)
