@@ -28,6 +28,8 @@ TICKET_STATUSES = ("open", "resolved", "escalated")
 
 # Operational columns that stay behind when a row is landed.
 NOT_LANDED = ("address", "created_at", "updated_at")
+# The ``_source`` of a landed row that came by a load, and not by hand.
+LOADED_SOURCE = "source_db"
 
 
 class Default(Enum):
@@ -190,12 +192,24 @@ CUSTOMER_CHANGES = Table(
     ),
 )
 
+RETENTION_OFFERS = Table(
+    "retention_offers",
+    (
+        Field("offer_id", ID, required=True),
+        _CUSTOMER,
+        Field("offer_date", DATE, required=True),
+        Field("action_name", TEXT),
+        Field("accepted", T.BooleanType()),
+        _CREATED_AT,
+    ),
+)
+
 
 def _landed_copy(name: str, source: Table, *extra: Field) -> Table:
     copied = [field for field in source.fields if field.name not in NOT_LANDED]
     audit = [
         Field("_loaded_at", TIMESTAMP, default=Default.RUN_TIME),
-        Field("_source", TEXT, default="source_db"),
+        Field("_source", TEXT, default=LOADED_SOURCE),
     ]
     return Table(name, (*copied, *audit, *extra), copy_of=source.name)
 
@@ -211,4 +225,7 @@ LANDED_BILLS = _landed_copy("landed_bills", BILLS)
 OPERATIONAL_TABLES = (SERVICE_PLANS, CUSTOMERS, SUBSCRIPTIONS, USAGE, BILLS, TICKETS)
 LANDING_TABLES = (LANDED_PLANS, LANDED_CUSTOMERS, LANDED_SUBSCRIPTIONS, LANDED_USAGE, LANDED_BILLS)
 
-TABLES = {table.name: table for table in (*OPERATIONAL_TABLES, CUSTOMER_CHANGES, *LANDING_TABLES)}
+TABLES = {
+    table.name: table
+    for table in (*OPERATIONAL_TABLES, CUSTOMER_CHANGES, RETENTION_OFFERS, *LANDING_TABLES)
+}

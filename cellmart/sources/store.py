@@ -4,29 +4,35 @@ Overwriting a Parquet folder deletes it first, so a failed job would lose the ta
 could not read the table that it replaces. Here every write goes to a new folder, and an empty
 marker file then makes it count::
 
-    <root>/<table>/<number>-full-<commit>/   the whole table
-    <root>/<table>/<number>-more-<commit>/   rows added to it
-    <root>/_commits/<commit>                 the marker
-
-A table is its last committed ``full`` folder and the committed ``more`` folders after it. Nothing
-is renamed or deleted, so this is safe on object stores too. A table has one writer at a time.
+    <root>/<table>/<number>-full-<commit>/    the whole table
+    <root>/<table>/<number>-more-<commit>/    rows added to it
+    <root>/<table>/<number>-parts-<commit>/   new contents of some parts of it, such as months
+    <root>/_commits/<commit>                  the marker
+
+A table is its last committed ``full`` folder and the committed folders after it, which are all of
+one kind. Nothing is renamed or deleted, so this is safe on object stores too. A table has one
+writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmart.sources.filesystem import Folder
 from cellmart.sources.scratch import scratch_path
 from cellmart.sources.tables import Tables
 
-_FULL, _MORE = "full", "more"
-_SCHEMA_FILE = "_schema.json"
+Notes = Mapping[str, object]
+
+_FULL, _MORE, _PARTS = "full", "more", "parts"
+_SCHEMA_FILE, _NOTES_FILE = "_schema.json", "_notes.json"
+_PART = "part"
 
 
 class _Write(NamedTuple):
@@ -59,18 +65,38 @@ class Store:
     def base_and_appended(self, table: str) -> tuple[DataFrame, DataFrame | None]:
         """The table as it was last replaced, and the rows appended since, if any."""
         writes = self._current_writes(table)
-        if writes and writes[0].kind == _FULL:
-            base = self._read(writes.pop(0))
-        elif self._has_initial(table):
-            base = self.initial[table]
-        else:
+        if writes and writes[-1].kind == _PARTS:
+            return self.read_parts(table, self._notes(writes[-1])["by"]), None
+        base = self._base(table, writes)
+        if base is None:
             raise KeyError(f"{self.root.path} holds no whole table named {table}")
-        return base, self._read(*writes) if writes else None
+        appended = [write for write in writes if write.kind == _MORE]
+        return base, self._read(*appended) if appended else None
+
+    def read_parts(self, table: str, by: str, only: Collection[str] | None = None) -> DataFrame:
+        """The rows of the named parts, or of all; see ``Transaction.replace_parts``."""
+        writes = self._current_writes(table)
+        base, replaced = self._base(table, writes), self._part_folders(writes)
+        if base is not None:
+            is_wanted = F.lit(True) if only is None else F.expr(by).isin(list(only))
+            base = base.where(is_wanted & ~F.expr(by).isin(list(replaced)))
+            if not replaced:
+                return base
+        folders = [found for part, found in replaced.items() if only is None or part in only]
+        rows = self._read_folders(writes[-1], filter(None, folders))
+        return rows if base is None else base.unionByName(rows)
+
+    def notes(self, table: str) -> Notes:
+        """What the table's last write noted about its rows, such as the period that they cover."""
+        writes = self._current_writes(table)
+        return self._notes(writes[-1]) if writes else {}
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: str | None
+    ) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
         with self.transaction() as transaction:
-            return transaction.replace(table, rows, partition_by)
+            return transaction.replace(table, rows, partition_by, **notes)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them, and only them, as stored."""
@@ -85,14 +111,23 @@ class Store:
         self.root.create(f"_commits/{commit}")
 
     def folders(self, table: str) -> list[str]:
-        """The Parquet folders that hold the table's stored rows, for other tools to read."""
-        return [self.root.path_of(write.folder) for write in self._current_writes(table)]
+        """The Parquet folders that hold the table's stored rows, for other tools to read.
+
+        A folder ``part=<name>`` takes the place of that part's rows in a ``full`` folder.
+        """
+        writes = self._current_writes(table)
+        whole = [write.folder for write in writes if write.kind != _PARTS]
+        parts = filter(None, self._part_folders(writes).values())
+        return [self.root.path_of(folder) for folder in (*whole, *parts)]
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders of earlier versions, which a retention policy may delete."""
         current = self._current_writes(table)
         oldest = current[0].number if current else 0
-        return [self.root.path_of(w.folder) for w in self._writes(table) if w.number < oldest]
+        earlier = [write.folder for write in self._writes(table) if write.number < oldest]
+        parts = {folder for write in current for folder in self._part_folders([write]).values()}
+        parts -= {None, *self._part_folders(current).values()}
+        return [self.root.path_of(folder) for folder in (*earlier, *sorted(parts))]
 
     def _has_initial(self, table: str) -> bool:
         return self.initial is not None and table in self.initial
@@ -110,18 +145,52 @@ class Store:
                     break
         return current[::-1]
 
+    def _base(self, table: str, writes: Sequence[_Write]) -> DataFrame | None:
+        if writes and writes[0].kind == _FULL:
+            return self._read(writes[0])
+        return self.initial[table] if self._has_initial(table) else None
+
+    def _notes(self, write: _Write) -> Notes:
+        name = f"{write.folder}/{_NOTES_FILE}"
+        return json.loads(self.root.read_text(name)) if self.root.exists(name) else {}
+
+    def _part_folders(self, writes: Sequence[_Write]) -> dict[str, str | None]:
+        """Each part's folder in the last write that replaced it; None if that left it empty."""
+        folders = {}
+        for write in writes:
+            if write.kind == _PARTS:
+                filled = self.root.names_in(write.folder)
+                for part in self._notes(write)["parts"]:
+                    name = f"{_PART}={part}"
+                    folders[part] = f"{write.folder}/{name}" if name in filled else None
+        return folders
+
     def _read(self, *writes: _Write) -> DataFrame:
-        schema = json.loads(self.root.read_text(f"{writes[0].folder}/{_SCHEMA_FILE}"))
+        if writes[0].kind == _PARTS:
+            return self._read_folders(writes[0], filter(None, self._part_folders(writes).values()))
+        return self._read_folders(writes[0], [write.folder for write in writes])
+
+    def _read_folders(self, like: _Write, folders: Iterable[str]) -> DataFrame:
+        schema = json.loads(self.root.read_text(f"{like.folder}/{_SCHEMA_FILE}"))
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(self.root.path_of(write.folder) for write in writes))
+        return reader.parquet(*map(self.root.path_of, folders))
 
     def _write(
-        self, table: str, kind: str, commit: str, rows: DataFrame, partition_by: Sequence[str]
+        self,
+        table: str,
+        kind: str,
+        commit: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        notes: Notes,
     ) -> DataFrame:
         number = max((write.number for write in self._writes(table)), default=0) + 1
         write = _Write(table, number, kind, commit)
-        rows.write.partitionBy(*partition_by).parquet(self.root.path_of(write.folder))
+        laid_out = rows.withColumn(_PART, F.expr(notes["by"])) if kind == _PARTS else rows
+        laid_out.write.partitionBy(*partition_by).parquet(self.root.path_of(write.folder))
         self.root.create(f"{write.folder}/{_SCHEMA_FILE}", rows.schema.json())
+        if notes:
+            self.root.create(f"{write.folder}/{_NOTES_FILE}", json.dumps(notes))
         return self._read(write)
 
 
@@ -129,17 +198,30 @@ class Transaction:
     """Uncommitted writes. Each returns its rows as written, so later ones can build on them."""
 
     def __init__(self, store: Store, commit: str) -> None:
-        self._store = store
+        self.store = store
         self._commit = commit
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: str | None
+    ) -> DataFrame:
         """Write the table's next content."""
-        return self._store._write(table, _FULL, self._commit, rows, partition_by)
+        return self.store._write(table, _FULL, self._commit, rows, partition_by, notes)
+
+    def replace_parts(
+        self, table: str, rows: DataFrame, by: str, parts: Collection[str], **notes: str
+    ) -> DataFrame:
+        """Write the next content of some ``parts`` of the table, and leave the others in place.
+
+        ``by`` is the SQL expression that names a row's part, in letters, digits and dashes. It
+        must be the same in every write to the table, and all ``rows`` must lie in the parts.
+        """
+        layout = {**notes, "by": by, "parts": sorted(parts)}
+        return self.store._write(table, _PARTS, self._commit, rows, [_PART], layout)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Write rows to add to the table, which they start if there is none yet."""
-        exists = table in self._store or self._store._has_initial(table)
-        return self._store._write(table, _MORE if exists else _FULL, self._commit, rows, ())
+        exists = table in self.store or self.store._has_initial(table)
+        return self.store._write(table, _MORE if exists else _FULL, self._commit, rows, (), {})
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Store:

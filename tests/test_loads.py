@@ -72,7 +72,10 @@ def test_a_load_survives_a_crash_and_a_repeat(spark, tmp_path, store_dir, load,
     ],
 )
 def test_the_start_time_selects_the_customers(spark, tables, since, loaded, counts):
-    landed = [{"customer_id": "kept", "_loaded_at": "2024-06-25"}]
+    landed = [
+        {"customer_id": "kept", "_loaded_at": "2024-06-25", "_source": "source_db"},
+        {"customer_id": "kept", "_loaded_at": "2024-07-01", "_source": "manual_fix"},
+    ]
     store = open_store(spark, tables(landed_customers=landed))
     customers = frame(spark, "customers", *CHANGED_CUSTOMERS)
     found = landing.upsert_customers(store, customers, RUN_AT, since)
@@ -105,6 +108,28 @@ def test_pending_bills_are_reloaded_within_the_look_back(spark, tables, days, st
     assert rows_of(bills, "payment_status") == [(status,)]
 
 
+def test_only_the_months_of_changed_bills_are_written(spark, tables, store_dir):
+    old, pending = {"billing_date": "2024-01-01"}, {"payment_status": "pending"}
+    landed = [old, {**pending, "billing_date": "2024-05-20"}, {"billing_date": None}]
+    moved = {**pending, "billing_date": "2024-06-01"}
+    store = Store(spark, store_dir)
+
+    data_dir = tables(billing_events=[old, moved], landed_bills=landed)
+    landing.refresh_pending_bills(spark, data_dir, store_dir)
+    (june,) = store.folders("landed_bills")
+    assert rows_of(spark.read.parquet(june), "billing_id") == [(2,)]
+
+    paid = {**moved, "payment_status": "paid"}
+    data_dir = tables(billing_events=[old, paid], landed_bills=landed)
+    bills = landing.refresh_pending_bills(spark, data_dir, store_dir)
+    assert texts_of(bills, "billing_id", "billing_date", "payment_status") == [
+        (1, "2024-01-01", None),
+        (2, "2024-06-01", "paid"),
+        (3, None, None),
+    ]
+    assert store.superseded_folders("landed_bills") == [june]
+
+
 def test_a_soft_delete_reaches_the_next_extract(spark, tables, store_dir):
     data_dir = tables(
         customers=[{"customer_id": "A", "address": "1 Test Row", "updated_at": "2020-01-01"}],
@@ -130,6 +155,14 @@ def test_omitted_columns_take_defaults_but_explicit_nulls_stay(spark, store_dir)
     ]
 
 
+def test_columns_match_in_any_case_and_unknown_ones_are_refused(spark, store_dir):
+    store, bills = Store(spark, store_dir), frame(spark, "billing_events", {"amount_paid": "7.50"})
+    with pytest.raises(SchemaError, match="unknown columns: paid"):
+        insert_batches(store, BILLS, [bills.withColumnRenamed("amount_paid", "paid")], RUN_AT)
+    shouted = bills.toDF(*(column.upper() for column in bills.columns))
+    assert texts_of(insert_batches(store, BILLS, [shouted], RUN_AT), "amount_paid") == [("7.50",)]
+
+
 def test_a_batch_without_a_required_column_stores_nothing(spark, store_dir):
     store, bills = Store(spark, store_dir), frame(spark, "billing_events", {})
     with pytest.raises(SchemaError, match="amount_due"):
