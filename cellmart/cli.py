@@ -11,6 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from cellmart.errors import DatabaseUnavailableError, DataQualityError, SchemaEr
 from cellmart.functions.dates import Period
 from cellmart.loads.landing import Since
 from cellmart.session import build_session
+from cellmart.warehouse.dimensions import PreviousFrom
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +62,7 @@ OPTION_TYPES = {
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     datetime | Since | None: {"type": start_time, "metavar": "TIME|yesterday|last-load|all"},
     Period: {"type": period, "metavar": "FIRST:LAST"},
+    PreviousFrom: {"choices": get_args(PreviousFrom)},
 }
 
 

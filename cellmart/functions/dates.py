@@ -80,6 +80,12 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def first_midnight_from(moment: Column) -> Column:
+    """The day that begins at a moment, or else the next one."""
+    day = F.to_date(moment)
+    return F.when(moment == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+
+
 def month_start(day: Column) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

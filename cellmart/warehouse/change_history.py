@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmart.defaults import CUTOFF, REPORT_PERIOD, RUN_DATE
-from cellmart.functions.dates import Period, midnight
+from cellmart.functions.dates import Period, first_midnight_from, midnight
 from cellmart.lifecycle import SUBSCRIPTION_ORDER
 from cellmart.operators.grouping import latest_per_key, union_all
 from cellmart.operators.history import overwrite_attributes, versions_at, versions_from_states
@@ -33,23 +33,26 @@ def customer_history_backfill(
 ) -> DataFrame:
     """Store and return the history that a snapshot at every midnight would have left."""
     store = open_store(spark, data_dir, store_dir)
-    return store.replace(DAILY_HISTORY, daily_history(store.initial, Period(first_run, last_run)))
+    history = daily_history(store.initial, Period(first_run, last_run))
+    return store.replace(DAILY_HISTORY, history, first_run=str(first_run), last_run=str(last_run))
 
 
 def customer_plan_as_of(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, day: date = CUTOFF
 ) -> DataFrame:
-    """The plan, status and city that each customer had as a day began, and since when.
+    """The plan, status and city that each customer had as a day began.
 
-    It reads the backfilled history in the store, or works it out up to that day if there is none.
+    It reads the backfilled history in the store if that covers the day, and otherwise works the
+    answer out from the change feed.
     """
     store = open_store(spark, data_dir, store_dir)
-    if DAILY_HISTORY in store:
+    covered = store.notes(DAILY_HISTORY)
+    if covered and covered["first_run"] <= str(day) <= covered["last_run"]:
         history = store[DAILY_HISTORY]
     else:
-        history = daily_history(store.initial, Period(min(REPORT_PERIOD.first, day), day))
+        history = daily_history(store.initial, Period(day, day))
     return versions_at(history, midnight(day)).select(
-        "customer_id", "valid_from", "customer_status", "city", "current_plan_name"
+        "customer_id", "customer_status", "city", "current_plan_name"
     )
 
 
@@ -75,11 +78,9 @@ def customer_history_overwrite(
 def usage_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usage row with the status and city that its customer had as its day began."""
     tables = Tables(spark, data_dir)
-    changed_on = F.to_date("updated_at")
-    at_midnight = F.col("updated_at") == changed_on.cast("timestamp_ntz")
     changes = tables["customer_changes"].select(
         "customer_id",
-        F.when(at_midnight, changed_on).otherwise(F.date_add(changed_on, 1)).alias("applies_from"),
+        first_midnight_from(F.col("updated_at")).alias("applies_from"),
         *CHANGE_ORDER,
         *tracked_attributes(),
     )

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.functions import dates
@@ -14,6 +14,9 @@ from cellmart.operators.grouping import last_two_per_key, latest_per_key
 from cellmart.operators.joins import lookup
 from cellmart.operators.sequences import Neighbours, in_key_order
 
+# Among which of a customer's subscriptions the previous plan is looked for.
+PreviousFrom = Literal["active", "all"]
+
 CUSTOMER_ATTRIBUTES = (
     "customer_id",
     "first_name",
@@ -55,7 +58,7 @@ def customer_state(
     customers: DataFrame,
     subscriptions: DataFrame,
     plans: DataFrame,
-    previous_from: Literal["active", "all"] = "active",
+    previous_from: PreviousFrom = "active",
 ) -> DataFrame:
     """One row per customer of the cleaned views, with current plan, previous plan and segment.
 
@@ -89,7 +92,7 @@ def customer_state(
 def customer_dimension(history: DataFrame) -> DataFrame:
     """Every version of every customer, keyed by a hash of the id and the version's start."""
     return history.select(
-        surrogate_key(F.col("customer_id"), F.col("valid_from")).alias("customer_key"),
+        customer_key(),
         *CUSTOMER_ATTRIBUTES,
         "customer_segment",
         "current_plan_name",
@@ -101,6 +104,11 @@ def customer_dimension(history: DataFrame) -> DataFrame:
     )
 
 
+def customer_key() -> Column:
+    """The key of a version in a customer history."""
+    return surrogate_key(F.col("customer_id"), F.col("valid_from")).alias("customer_key")
+
+
 def _last_loaded(view: DataFrame, key: str) -> DataFrame:
     return latest_per_key(view, [key], ["_loaded_at"])
 

@@ -5,8 +5,6 @@ day are all known. A repeated subscription or plan multiplies it. ``fact_row_los
 both effects.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +12,26 @@ from cellmart.functions.dates import Period, date_key
 from cellmart.functions.keys import surrogate_key
 from cellmart.functions.measures import USAGE_MEASURES, as_percent, utilization_bp
 from cellmart.operators.joins import lookup, many_to_many
+from cellmart.operators.skew import KeySample
 
 KEY_COLUMNS = ("customer_key", "plan_key", "date_key")
 
 
-@dataclass(frozen=True)
 class DimensionKeys:
-    """What it takes to key an event: the cleaned subscriptions, two dimensions and the calendar."""
+    """What it takes to key an event: subscriptions, current versions, plans and the calendar.
+
+    Each table is sampled for hot keys at most once, however many facts are built.
+    """
 
-    subscriptions: DataFrame
-    customers: DataFrame
-    plans: DataFrame
-    calendar: Period
+    def __init__(
+        self, subscriptions: DataFrame, versions: DataFrame, plans: DataFrame, calendar: Period
+    ) -> None:
+        self._plan_ids = subscriptions.select("subscription_id", "plan_id")
+        self._versions = versions.select("customer_id", "customer_key")
+        self._plans = plans.select("plan_id", "plan_key", "data_limit_gb")
+        self._calendar = calendar
+        self._held = KeySample(self._plan_ids, "subscription_id", "plan_id")
+        self._offered = KeySample(self._plans, "plan_id")
 
     def attach(self, events: DataFrame, dated_by: str) -> DataFrame:
         """Key events by their customer's current version, their subscription's plan and their day.
@@ -34,15 +40,12 @@ class DimensionKeys:
         hashed keys are attached last, so that the events cross their shuffles without them.
         """
         day = F.col(dated_by)
-        dated = events.where(self.calendar.contains(day))
-        plan_ids = self.subscriptions.select("subscription_id", "plan_id")
-        versions = self.customers.where("is_current").select("customer_id", "customer_key")
-        plans = self.plans.select("plan_id", "plan_key", "data_limit_gb")
-
-        keyed = many_to_many(dated, plan_ids, "subscription_id")
-        keyed = lookup(keyed, versions, "customer_id", keys_like=dated)
-        keyed = many_to_many(keyed, plans, "plan_id", keys_like=plan_ids)
-        return keyed.withColumn("date_key", date_key(day))
+        rows = events.where(self._calendar.contains(day))
+        own, held = KeySample(rows, "subscription_id", "customer_id"), self._held
+        rows = many_to_many(rows, self._plan_ids, "subscription_id", keys_like=own, side_like=held)
+        rows = lookup(rows, self._versions, "customer_id", keys_like=own)
+        rows = many_to_many(rows, self._plans, "plan_id", keys_like=held, side_like=self._offered)
+        return rows.withColumn("date_key", date_key(day))
 
 
 def usage_fact(usage: DataFrame, keys: DimensionKeys) -> DataFrame:

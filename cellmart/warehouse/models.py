@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmart.defaults import CALENDAR, RUN_AT
 from cellmart.functions.dates import Period
+from cellmart.warehouse.dimensions import PreviousFrom
 from cellmart.warehouse.star import Warehouse, open_warehouse
 
 
@@ -61,10 +62,16 @@ def dim_service_plan(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def dim_customer(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    run_at: datetime = RUN_AT,
+    previous_from: PreviousFrom = "active",
 ) -> DataFrame:
     """Snapshot the landed customers, rebuild the customer dimension and return it."""
-    return _rebuild(open_warehouse(spark, data_dir, store_dir, run_at), "dim_customer")
+    warehouse = open_warehouse(spark, data_dir, store_dir, run_at, previous_from=previous_from)
+    return _rebuild(warehouse, "dim_customer")
 
 
 def fact_service_usage(
@@ -75,7 +82,7 @@ def fact_service_usage(
     run_at: datetime = RUN_AT,
     calendar: Period = CALENDAR,
 ) -> DataFrame:
-    """Rebuild the weekly usage fact and return it."""
+    """Rebuild the weekly usage fact, and any stored marts that are out of date; returns it."""
     warehouse = open_warehouse(spark, data_dir, store_dir, run_at, calendar)
     return _rebuild(warehouse, "fact_service_usage")
 
@@ -88,7 +95,7 @@ def fact_billing_events(
     run_at: datetime = RUN_AT,
     calendar: Period = CALENDAR,
 ) -> DataFrame:
-    """Rebuild the monthly billing fact and return it."""
+    """Rebuild the monthly billing fact, and any stored marts that are out of date; returns it."""
     warehouse = open_warehouse(spark, data_dir, store_dir, run_at, calendar)
     return _rebuild(warehouse, "fact_billing_events")
 

@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from cellmart.functions.dates import add_months, not_ended, timestamp_literal
 from cellmart.functions.keys import surrogate_key
 from cellmart.functions.text import clean_email
 from cellmart.lifecycle import latest_plans
-from cellmart.operators.grouping import latest_per_key
+from cellmart.operators.grouping import latest_per_key, union_all
 from cellmart.operators.history import first_versions, merge_snapshot, require_unique
-from cellmart.sources.store import Store, open_store
+from cellmart.sources.store import Store, Transaction, open_store
 from cellmart.sources.tables import Tables
-from cellmart.steps import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +26,10 @@ TRACKED_COLUMNS = ("customer_status", "city", "email", "current_plan_name")
 # The order of a customer's delivered states; a correction keeps the time of what it corrects.
 CHANGE_ORDER = ("updated_at", "received_at")
 
+# A history is stored in parts: the open versions, and those closed on each day.
+_OPEN = "open"
+_CLOSING_DAY = f"coalesce(string(date(valid_to)), '{_OPEN}')"
+
 
 def customer_snapshot(
     spark: SparkSession,
@@ -60,26 +62,39 @@ def snapshot_customers(
 def take_snapshot(store: Store, state: DataFrame, run_at: datetime) -> DataFrame:
     """One run: merge a state into the stored history and return that.
 
-    The state is checked while the history is being written. If it holds a customer twice, nothing
-    is committed.
+    If the state holds a customer twice, nothing is committed.
     """
-    check = partial(require_unique, state, "customer_id")
     with store.transaction() as transaction:
-        write = partial(transaction.replace, SNAPSHOT, next_history(store, SNAPSHOT, state, run_at))
-        _, history = concurrently(store.spark, [check, write])
-    return history
+        return record_run(transaction, SNAPSHOT, state, run_at, check_unique=True)
 
 
-def next_history(store: Store, table: str, state: DataFrame, run_at: datetime) -> DataFrame:
-    """What a stored customer history becomes with a run. History is never rewritten backwards."""
-    if table not in store:
-        return first_versions(state, run_at)
-    history = store[table]
-    now = timestamp_literal(run_at)
-    if not history.where((F.col("valid_from") > now) | (F.col("valid_to") > now)).isEmpty():
-        log.warning("%s already goes past %s and stays as it is", table, run_at)
-        return history
-    return merge_snapshot(history, state, "customer_id", TRACKED_COLUMNS, run_at)
+def record_run(
+    transaction: Transaction,
+    table: str,
+    state: DataFrame,
+    run_at: datetime,
+    *,
+    check_unique: bool = False,
+) -> DataFrame:
+    """Write what a run changes in a customer history, and return the whole history.
+
+    Only the open versions and those closed on the run's day are read and written. A run that is
+    older than the last one changes nothing, even if the last one found no change.
+    """
+    store, parts = transaction.store, [_OPEN, str(run_at.date())]
+    settled, versions = [], first_versions(state, run_at)
+    if table in store:
+        if _last_run(store, table) > run_at:
+            log.warning("%s already goes past %s and stays as it is", table, run_at)
+            return store[table]
+        settled = [store[table].where(F.to_date("valid_to") < run_at.date())]
+        unsettled = store.read_parts(table, _CLOSING_DAY, parts)
+        versions = merge_snapshot(unsettled, state, "customer_id", TRACKED_COLUMNS, run_at)
+    written = transaction.replace_parts(table, versions, _CLOSING_DAY, parts, run_at=str(run_at))
+    if check_unique:
+        # Each row of the state leaves one open version, so the state need not be computed again.
+        require_unique(written.where(F.isnull("valid_to")), "customer_id")
+    return union_all([*settled, written])
 
 
 def customers_before(changes: DataFrame, moment: datetime) -> DataFrame:
@@ -112,6 +127,13 @@ def tracked_attributes() -> list[Column]:
     ]
 
 
+def _last_run(store: Store, table: str) -> datetime:
+    """The noted time of a history's last run; without a note, the last that left a trace."""
+    if noted := store.notes(table).get("run_at"):
+        return datetime.fromisoformat(noted)
+    return store[table].agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] or datetime.min
+
+
 def _snapshot_present(store: Store, run_at: datetime) -> DataFrame:
     tables = store.initial
     history = take_snapshot(store, tracked_state(tables["customers"], tables, run_at), run_at)

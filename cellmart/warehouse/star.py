@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from cellmart.defaults import CALENDAR, RUN_AT
 from cellmart.functions.dates import Period
+from cellmart.operators.history import first_versions
+from cellmart.sources.scratch import materialize
 from cellmart.sources.store import Store, Transaction, open_store
 from cellmart.steps import concurrently
 from cellmart.warehouse import dimensions, facts, staging
-from cellmart.warehouse.snapshots import next_history
+from cellmart.warehouse.dimensions import PreviousFrom
+from cellmart.warehouse.snapshots import record_run
 
 VIEWS = (
     "stg_customers",
@@ -30,6 +33,7 @@ HISTORY = "customer_history"
 
 # Each step needs only the steps before it, so its tables are written side by side.
 _BUILD_ORDER = ((HISTORY, "dim_date", "dim_service_plan"), ("dim_customer",), FACTS)
+_DIMENSION_SOURCES = ("landed_customers", "landed_subscriptions", "landed_plans")
 
 # The facts are stored in one folder per month, named by this column (YYYYMM).
 MONTH_PARTITION = "month_key"
@@ -42,11 +46,19 @@ class Warehouse:
     landing tables, so that tests and reports can look at it before anything is published.
     """
 
-    def __init__(self, store: Store, run_at: datetime = RUN_AT, calendar: Period = CALENDAR):
+    def __init__(
+        self,
+        store: Store,
+        run_at: datetime = RUN_AT,
+        calendar: Period = CALENDAR,
+        previous_from: PreviousFrom = "active",
+    ) -> None:
         self.store = store
         self.run_at = run_at
         self.calendar = calendar
+        self.previous_from = previous_from
         self._models: dict[str, DataFrame] = {}
+        self._keys: facts.DimensionKeys | None = None
 
     def __getitem__(self, model: str) -> DataFrame:
         if model not in self._models:
@@ -55,35 +67,70 @@ class Warehouse:
         return self._models[model].drop(MONTH_PARTITION)
 
     def publish(self, model: str) -> DataFrame:
-        """Make a model available to the session's SQL under its name. No copy is stored."""
-        self[model].createOrReplaceTempView(model)
-        return self[model]
+        """Make a model available to the session's SQL under its name. No copy is stored.
+
+        The view of a stored fact also has ``month_key``; a filter on it reads only those months.
+        """
+        rows = self[model]
+        self._models[model].createOrReplaceTempView(model)
+        return rows
+
+    def compute_once(self, mart: str) -> None:
+        """Keep a mart that is not built in scratch space, before it is used several times."""
+        if mart not in self.store:
+            self._models[mart] = materialize(self[mart], mart)
 
     def build(self, marts: Sequence[str] = MARTS) -> None:
         """Replace the given marts, all of them or, if anything fails, none.
 
         Building the customer dimension first adds this run's snapshot to the stored history. The
-        facts are made from the dimensions as written, so both see the same customer versions.
+        facts are made from the dimensions as written, so both see the same customer versions. A
+        fact is never joined to a stored dimension that may be out of date: that is rebuilt in the
+        same commit, and so is the other stored fact, which points into it.
         """
-        wanted = {*marts, HISTORY} if "dim_customer" in marts else set(marts)
+        wanted = set(marts)
+        if wanted.intersection(FACTS) and (outdated := self._outdated_dimensions()):
+            wanted.update(outdated, [fact for fact in FACTS if fact in self.store])
+        if "dim_customer" in wanted:
+            wanted.add(HISTORY)
+        self._forget()
         try:
             with self.store.transaction() as transaction:
                 for step in _BUILD_ORDER:
                     models = [model for model in step if model in wanted]
+                    if step == FACTS and models:
+                        self._dimension_keys()
                     writes = [partial(self._write, transaction, model) for model in models]
                     written = concurrently(self.store.spark, writes)
                     self._models.update(zip(models, written, strict=True))
         except BaseException:
-            # Nothing that this attempt wrote was committed, so a retry must not build on it.
-            self._models.clear()
+            # Nothing that this attempt wrote was committed, so nothing may build on it.
+            self._forget()
             raise
 
+    def _forget(self) -> None:
+        self._models.clear()
+        self._keys = None
+
+    def _basis(self) -> str | None:
+        """What dimensions are built from. None if part of it could change outside the store."""
+        folders = [self.store.folders(table) for table in _DIMENSION_SOURCES]
+        settings = (self.run_at, self.calendar, self.previous_from)
+        return repr((folders, settings)) if all(folders) else None
+
+    def _outdated_dimensions(self) -> list[str]:
+        stored = [name for name in DIMENSIONS if name in self.store]
+        basis = self._basis() if stored else None
+        return [name for name in stored if not basis or self.store.notes(name) != {"basis": basis}]
+
     def _write(self, transaction: Transaction, model: str) -> DataFrame:
-        rows = self._derive(model)
-        if model not in FACTS:
-            return transaction.replace(model, rows)
+        if model == HISTORY:
+            return record_run(transaction, HISTORY, self._customer_state(), self.run_at)
+        if model in DIMENSIONS:
+            return transaction.replace(model, self._derive(model), basis=self._basis())
         month = F.floor(F.col("date_key") / 100).cast("int")
-        by_month = rows.withColumn(MONTH_PARTITION, month)
+        rows = self._derive(model).withColumn(MONTH_PARTITION, month)
+        by_month = rows.hint("rebalance", MONTH_PARTITION)
         return transaction.replace(model, by_month, [MONTH_PARTITION])
 
     def _derive(self, model: str) -> DataFrame:
@@ -100,10 +147,7 @@ class Warehouse:
             case "stg_billing_events":
                 return staging.clean_bills(landing["landed_bills"], as_of)
             case "customer_history":
-                state = dimensions.customer_state(
-                    self["stg_customers"], self["stg_subscriptions"], self["stg_service_plans"]
-                )
-                return next_history(self.store, HISTORY, state, self.run_at)
+                return first_versions(self._customer_state(), self.run_at)
             case "dim_date":
                 return dimensions.date_dimension(self.store.spark, self.calendar)
             case "dim_service_plan":
@@ -116,10 +160,22 @@ class Warehouse:
                 return facts.billing_fact(self["stg_billing_events"], self._dimension_keys())
         raise KeyError(f"The warehouse has no model named {model}")
 
+    def _customer_state(self) -> DataFrame:
+        views = self["stg_customers"], self["stg_subscriptions"], self["stg_service_plans"]
+        return dimensions.customer_state(*views, self.previous_from)
+
     def _dimension_keys(self) -> facts.DimensionKeys:
-        return facts.DimensionKeys(
-            self["stg_subscriptions"], self["dim_customer"], self["dim_service_plan"], self.calendar
-        )
+        if self._keys is None:
+            held, plans = self["stg_subscriptions"], self["dim_service_plan"]
+            self._keys = facts.DimensionKeys(held, self._current_versions(), plans, self.calendar)
+        return self._keys
+
+    def _current_versions(self) -> DataFrame:
+        """Before the first snapshot, a version's key follows from the customer's id alone."""
+        if "dim_customer" in self._models or "dim_customer" in self.store:
+            return self["dim_customer"].where("is_current")
+        ids = self["stg_customers"].select("customer_id").distinct()
+        return first_versions(ids, self.run_at).select("customer_id", dimensions.customer_key())
 
 
 def open_warehouse(
@@ -128,6 +184,7 @@ def open_warehouse(
     store_dir: str | None = None,
     run_at: datetime = RUN_AT,
     calendar: Period = CALENDAR,
+    previous_from: PreviousFrom = "active",
 ) -> Warehouse:
     """The warehouse in ``store_dir``. Landing tables not stored there come from ``data_dir``."""
-    return Warehouse(open_store(spark, data_dir, store_dir), run_at, calendar)
+    return Warehouse(open_store(spark, data_dir, store_dir), run_at, calendar, previous_from)

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from cellmart.analytics.historic import activity_by_historic_plan
 from cellmart.errors import DataQualityError
 from cellmart.functions.dates import midnight
 from cellmart.operators.history import first_versions, merge_snapshot, versions_at
@@ -99,6 +100,45 @@ def test_an_older_run_changes_nothing(store, state, caplog):
     assert "already goes past" in caplog.text
 
 
+def test_an_older_run_cannot_slip_in_before_one_that_found_no_change(store, state):
+    take_snapshot(store, state("A"), JANUARY)
+    take_snapshot(store, state("A"), MARCH)
+    history = take_snapshot(store, state("A", A={"city": "Ulm"}), FEBRUARY)
+    assert months_of(history, "city") == [("A", 1, None, None)]
+
+
+def test_closed_versions_are_written_once(spark, store, state):
+    for run_at in (JANUARY, FEBRUARY):
+        take_snapshot(store, state("A", A={"city": str(run_at)}), run_at)
+    before = set(store.folders(SNAPSHOT))
+    for run_at in (MARCH, MARCH + timedelta(hours=1)):
+        take_snapshot(store, state("A", A={"city": str(run_at)}), run_at)
+    written_since = spark.read.parquet(*set(store.folders(SNAPSHOT)) - before)
+    assert months_of(written_since) == [("A", 2, 3), ("A", 3, 3), ("A", 3, None)]
+    assert months_of(store[SNAPSHOT]) == [("A", 1, 2), *months_of(written_since)]
+
+
+def test_a_history_stored_as_a_whole_is_carried_on(store, state):
+    store.replace(SNAPSHOT, first_versions(state("AB"), JANUARY))
+    take_snapshot(store, state("A"), FEBRUARY)
+    assert months_of(store[SNAPSHOT]) == [("A", 1, None), ("B", 1, 2)]
+
+
+def test_activity_counts_under_the_version_of_its_day(spark, tables, store, store_dir, state):
+    take_snapshot(store, state("A"), FEBRUARY)
+    take_snapshot(store, state("A", A={"current_plan_name": "Surf"}), MARCH + timedelta(hours=1))
+    take_snapshot(store, state("B"), APRIL)
+    days = ("2024-01-31", "2024-03-01", "2024-03-02", "2024-04-01")
+    data_dir = tables(service_usage=[{"usage_date": day} for day in days])
+    activity = activity_by_historic_plan(spark, data_dir, store_dir)
+    assert texts_of(activity, "month_start", "in_history", "plan_name", "usage_rows") == [
+        ("2024-01-01", False, "unknown", 1),
+        ("2024-03-01", True, "Surf", 1),
+        ("2024-03-01", True, "Talk", 1),
+        ("2024-04-01", False, "unknown", 1),
+    ]
+
+
 def test_a_rejected_or_failed_run_leaves_the_history_whole(store, state):
     take_snapshot(store, state("A"), JANUARY)
     with pytest.raises(DataQualityError, match="customer_id B more than once"):
@@ -151,3 +191,15 @@ def test_a_stored_backfill_answers_point_in_time_questions(spark, tables, store_
     for day, plan in [(date(2024, 3, 9), "Talk"), (date(2024, 3, 10), "Surf")]:
         answer = customer_plan_as_of(spark, tables(), store_dir, day=day)
         assert texts_of(answer, "current_plan_name") == [(plan,)]
+
+
+def test_a_backfill_does_not_limit_the_days_that_can_be_asked(spark, tables, store_dir):
+    moves = {"2023-12-01": "Ulm", "2024-01-10": "Rom", "2024-03-01": "Bern"}
+    changes = [{"customer_id": "A", "updated_at": day, "city": to} for day, to in moves.items()]
+    data_dir = tables(customer_changes=changes)
+    customer_history_backfill(spark, data_dir, store_dir, last_run=date(2024, 2, 1))
+    for moved_on, city in moves.items():
+        day = date.fromisoformat(moved_on) + timedelta(days=1)
+        for where in (store_dir, None):
+            answer = customer_plan_as_of(spark, data_dir, where, day=day)
+            assert rows_of(answer) == [("A", None, city, None)]

@@ -2,11 +2,13 @@
 
 import inspect
 import re
+from unittest import mock
 
 import pytest
 
 from cellmart.cli import find_jobs
-from cellmart.warehouse.star import open_warehouse
+from cellmart.operators.skew import KeySample
+from cellmart.warehouse.star import FACTS, open_warehouse
 from tests.support import plan_of
 
 JOBS = find_jobs()
@@ -44,6 +46,14 @@ def test_splitting_hot_keys_keeps_filters_and_pruning(spark, sample_dir, as_if_l
     assert "payment_method" not in scan_of("landed_bills", plan)
 
 
+def test_the_facts_sample_each_table_once_and_derive_no_dimension(spark, sample_dir, as_if_large):
+    warehouse = open_warehouse(spark, sample_dir)
+    with mock.patch.object(KeySample, "_count", autospec=True, side_effect=KeySample._count) as job:
+        plans = [plan_of(warehouse[fact]) for fact in FACTS]
+    assert job.call_count == len(("usage", "bills", "subscriptions", "plans"))
+    assert all(scan_of("landed_subscriptions", plan) and "Window" not in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [("usage_alerts", 1), ("plan_changes", 1), ("customer_full_diff", 1), ("orphan_references", 1)],

@@ -1,19 +1,26 @@
 """The full build and the daily run: restarts, retries, the gate and consecutive days."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from cellmart.errors import DataQualityError, SchemaError
 from cellmart.functions.dates import Period
+from cellmart.loads.landing import bulk_load_landing
 from cellmart.plans.build import build_warehouse
-from cellmart.plans.daily import daily_warehouse_run
+from cellmart.plans.daily import daily_warehouse_run, incremental_warehouse_run
 from cellmart.sources.store import Store
 from cellmart.steps import with_retries
-from cellmart.warehouse.dimensions import customer_state
-from cellmart.warehouse.models import dim_date, fact_billing_events, stg_customers
-from cellmart.warehouse.star import HISTORY, MARTS, MODELS, open_warehouse
-from tests.support import failing_write, rows_of, texts_of
+from cellmart.warehouse.models import (
+    dim_customer,
+    dim_date,
+    fact_billing_events,
+    fact_service_usage,
+    stg_customers,
+)
+from cellmart.warehouse.star import FACTS, HISTORY, MARTS, MODELS
+from tests.support import failing_write, plan_of, rows_of, texts_of
 
 CUSTOMER = {"customer_id": "A", "customer_status": "active", "city": "Ulm"}
 LANDED = {
@@ -45,9 +52,7 @@ def test_a_view_is_published_for_sql_and_stores_nothing(spark, tables, tmp_path)
 def test_the_previous_plan_may_come_from_an_ended_subscription(
     spark, tables, previous_from, previous
 ):
-    warehouse = open_warehouse(spark, tables(**LANDED))
-    views = [warehouse[f"stg_{name}"] for name in ("customers", "subscriptions", "service_plans")]
-    state = customer_state(*views, previous_from)
+    state = dim_customer(spark, tables(**LANDED), previous_from=previous_from)
     assert rows_of(state, "current_plan_name", "previous_plan_name") == [("Surf", previous)]
 
 
@@ -72,6 +77,48 @@ def test_a_stopped_build_leaves_the_earlier_star_untouched(spark, tables, store_
     assert rows_of(build_warehouse(spark, tables(**LANDED), store_dir)) == first
     assert all(spark.table(model).count() for model in MODELS)
     assert all("month_key=202403" in file for file in store["fact_service_usage"].inputFiles())
+    one_month = spark.sql("SELECT * FROM fact_service_usage WHERE month_key = 202403")
+    assert re.search(r"PartitionFilters: \[[^\]]*202403", plan_of(one_month))
+
+
+def test_a_fact_is_not_rebuilt_on_outdated_dimensions(spark, tables, store_dir):
+    new = {"customer_id": "B", "subscription_id": 7}
+    data_dir = tables(
+        **LANDED,
+        customers=[{"customer_id": "B"}],
+        service_plans=[{"plan_id": 9}],
+        customer_subscriptions=[{**new, "plan_id": 9}],
+        service_usage=[new],
+        billing_events=[new],
+    )
+    for job in (build_warehouse, bulk_load_landing, fact_service_usage):
+        job(spark, data_dir, store_dir)
+    store = Store(spark, store_dir)
+    for fact in FACTS:
+        keyed = store[fact].join(store["dim_customer"], "customer_key")
+        keyed = keyed.join(store["dim_service_plan"], "plan_key")
+        assert rows_of(keyed, "customer_id", "plan_id") == [("B", 9)]
+
+    up_to_date = store.folders("dim_customer")
+    assert fact_billing_events(spark, data_dir, store_dir).count() == 1
+    assert store.folders("dim_customer") == up_to_date
+
+
+def test_an_incremental_run_brings_new_usage_and_payments_to_the_facts(spark, tables, store_dir):
+    bill = {"billing_date": "2024-06-01", "payment_status": "pending"}
+    data_dir = tables(
+        **{**LANDED, "landed_bills": [bill]},
+        customer_subscriptions=[{"subscription_id": 3, "start_date": "2024-06-30"}],
+        service_usage=[{"usage_id": 2, "data_used_gb": 4, "created_at": "2024-06-30"}],
+        billing_events=[{**bill, "payment_status": "paid", "amount_paid": 10}],
+    )
+    columns = ("plan_effective_from", "current_plan_name", "previous_plan_name")
+    for _ in range(2):
+        versions = incremental_warehouse_run(spark, data_dir, store_dir)
+        assert texts_of(versions, *columns, *versions.columns[-4:]) == [
+            ("2024-06-30 00:00:00", "Surf", "Talk", 0, "0.000", 0, "0.00"),
+            ("2024-07-01 00:00:00", "Talk", "Surf", 2, "4.000", 1, "10.00"),
+        ]
 
 
 def test_daily_runs_retry_keep_history_and_can_be_repeated(spark, tables, store_dir):
