@@ -12,16 +12,18 @@ run like the built-in ones::
 
 import operator
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum, auto
-from functools import reduce, wraps
+from functools import partial, reduce, wraps
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.operators.grouping import union_all
+from cellmart.operators.joins import lookup
+from cellmart.sources.tables import small_table
 
 
 class NamedTables(Protocol):
@@ -49,6 +51,11 @@ class Check:
     failure: Failure = Failure.ROW
     parent: tuple[str, str] | None = None
 
+    @property
+    def spans_rows(self) -> bool:
+        """True if a row cannot be judged on its own."""
+        return bool(self.parent) or self.failure is Failure.REPEATED_VALUE
+
     def is_suspect(self) -> Column:
         """True on the rows of the table that can fail this check."""
         return self.suspects(F.col(self.column))
@@ -116,6 +123,9 @@ def relationships(table: str, column: str, parent: str, parent_column: str) -> C
 
 def run_checks(tables: NamedTables, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``table_name``, ``column_name``, ``rule_name`` and ``failures``."""
+    if not checks:
+        report = "table_name string, column_name string, rule_name string, failures bigint"
+        return small_table(SparkSession.active(), report)
     found = _failing_values(tables, checks).select("check", "failures")
     every = found.sparkSession.range(len(checks), numPartitions=1).select(
         F.col("id").cast("int").alias("check"), F.lit(0).alias("failures")
@@ -134,7 +144,7 @@ def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
     This is a single scan without a shuffle.
     """
-    if any(check.parent or check.failure is Failure.REPEATED_VALUE for check in checks):
+    if any(check.spans_rows for check in checks):
         raise ValueError("Only rules that look at a row on its own can list their rows")
     findings = [
         F.when(
@@ -154,6 +164,26 @@ def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def offenders(rows: DataFrame, checks: Sequence[Check], failing: DataFrame | None) -> DataFrame:
+    """``offending_rows`` for any checks, given the ``failing_values`` of those that span rows."""
+    marked, row_rules = rows, []
+    for number, check in enumerate(checks):
+        if check.spans_rows:
+            mark = f"_fails_{number}"
+            values = failing.where(
+                (F.col("table_name") == check.table)
+                & (F.col("column_name") == check.column)
+                & (F.col("rule_name") == check.name)
+            ).select(F.col("value").alias("_value"), F.lit(True).alias(mark))
+            keyed = marked.withColumn("_value", F.col(check.column).cast("string"))
+            marked = lookup(keyed, values.distinct(), "_value", "left")
+            is_marked = partial(_is_marked, mark)
+            check = replace(check, suspects=is_marked, failure=Failure.ROW, parent=None)
+        row_rules.append(check)
+    found = offending_rows(marked, row_rules)
+    return found.select(*rows.columns, "rule_name", "column_name", "value")
+
+
 def row_counts(tables: NamedTables, names: Iterable[str]) -> DataFrame:
     """One row per table, also an empty one: ``table_name`` and ``row_count``."""
     return union_all(
@@ -187,23 +217,31 @@ def _failing_values(tables: NamedTables, checks: Sequence[Check]) -> DataFrame:
         .otherwise(rows)
     )
     return (
-        union_all(_evidence(tables[table], listed) for table, listed in entries.items())
-        .groupBy("check", "value")
+        union_all(_evidence(tables[table], listed, checks) for table, listed in entries.items())
+        .groupBy("check", "text", "id")
         .agg(F.count("*").alias("row_count"), F.bool_or("clears").alias("cleared"))
+        .withColumn("value", F.coalesce("text", F.col("id").cast("string")))
         .withColumn("failures", failures)
         .where(~F.col("cleared") & (F.col("failures") > 0))
     )
 
 
-def _evidence(rows: DataFrame, entries: list[tuple[Column, int, str, bool]]) -> DataFrame:
-    items = [
-        F.struct(
-            F.when(applies, number).alias("check"),
-            F.when(applies, F.col(column).cast("string")).alias("value"),
-            F.lit(clears).alias("clears"),
+def _evidence(
+    rows: DataFrame, entries: list[tuple[Column, int, str, bool]], checks: Sequence[Check]
+) -> DataFrame:
+    """Ids stay numbers, which are cheaper to shuffle, unless another table's may be text."""
+    items = []
+    for applies, number, column, clears in entries:
+        is_id = (column, "bigint") in rows.dtypes and not checks[number].parent
+        value, nothing = F.when(applies, F.col(column)), F.lit(None)
+        items.append(
+            F.struct(
+                F.when(applies, number).alias("check"),
+                (nothing if is_id else value).cast("string").alias("text"),
+                (value if is_id else nothing).cast("long").alias("id"),
+                F.lit(clears).alias("clears"),
+            )
         )
-        for applies, number, column, clears in entries
-    ]
     return (
         rows.where(_any(applies for applies, *_ in entries))
         .select(F.inline(F.array(*items)))
@@ -220,5 +258,9 @@ def _describe(checks: Sequence[Check]) -> list[Column]:
     return [F.lit(texts)[F.col("check")].alias(name) for name, texts in labels.items()]
 
 
+def _is_marked(mark: str, _value: Column) -> Column:
+    return F.isnotnull(mark)
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)

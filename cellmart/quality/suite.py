@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,30 @@ from cellmart.operators.checks import (
     Check,
     accepted_values,
     date_in_range,
+    failing_values,
     non_negative,
     not_null,
+    offenders,
     relationships,
     run_checks,
     unique,
 )
+from cellmart.operators.grouping import union_all
 from cellmart.sources.schemas import CUSTOMER_STATUSES, PLAN_TYPES
-from cellmart.warehouse.star import Warehouse, open_warehouse
+from cellmart.sources.scratch import materialize
+from cellmart.sources.store import Transaction
+from cellmart.sources.tables import small_table
+from cellmart.steps import concurrently
+from cellmart.warehouse.star import MODELS, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
 RESULTS = "test_results"
+OFFENDERS = "offenders_{}"
+
+_OFFENCE_SCHEMA = (
+    "model string, column_name string, test_name string, row_key string, bad_value string"
+)
 
 
 @dataclass(frozen=True)
@@ -64,9 +77,48 @@ def warehouse_test_suite(
     return outcome.results
 
 
+def failed_test_rows(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    run_at: datetime = RUN_AT,
+    calendar: Period = CALENDAR,
+    tests: Sequence[Check] | None = None,
+) -> DataFrame:
+    """Store the rows behind every failed data test; returns each one's key and offending value.
+
+    The table ``offenders_<model>`` gets a whole row of the model for each test that the row
+    breaks, every copy of a repeated key included. All these tables are replaced together, so
+    nothing remains of a test that now passes or was not run.
+    """
+    warehouse = open_warehouse(spark, data_dir, store_dir, run_at, calendar)
+    store, tests = warehouse.store, _prepared(warehouse, tests)
+    spanning = [test for test in tests if test.spans_rows]
+    failing = materialize(failing_values(warehouse, spanning), "failing") if spanning else None
+
+    def store_offenders(transaction: Transaction, model: str) -> DataFrame:
+        own, name = [test for test in tests if test.table == model], OFFENDERS.format(model)
+        rows = offenders(warehouse[model], own, failing) if own else store[name].limit(0)
+        key = next((test.column for test in own if test.name == "unique"), rows.columns[0])
+        return transaction.replace(name, rows).select(
+            F.lit(model).alias("model"),
+            "column_name",
+            F.col("rule_name").alias("test_name"),
+            F.col(key).cast("string").alias("row_key"),
+            F.col("value").alias("bad_value"),
+        )
+
+    tested = {test.table for test in tests}
+    models = [model for model in MODELS if model in tested or OFFENDERS.format(model) in store]
+    with store.transaction() as transaction:
+        found = concurrently(spark, [partial(store_offenders, transaction, m) for m in models])
+    return union_all([small_table(spark, _OFFENCE_SCHEMA), *found])
+
+
 def run_suite(warehouse: Warehouse, tests: Sequence[Check] | None = None) -> SuiteOutcome:
     """Run tests on a warehouse and keep their results in its store."""
-    report = run_checks(warehouse, tests or declared_tests(warehouse.calendar)).select(
+    report = run_checks(warehouse, _prepared(warehouse, tests)).select(
         F.col("table_name").alias("model"),
         "column_name",
         F.col("rule_name").alias("test_name"),
@@ -107,6 +159,14 @@ def declared_tests(calendar: Period = CALENDAR) -> list[Check]:
     ]
 
 
+def _prepared(warehouse: Warehouse, tests: Sequence[Check] | None) -> Sequence[Check]:
+    """The tests to run. The customer dimension is tested and joined, but derived only once."""
+    tests = declared_tests(warehouse.calendar) if tests is None else tests
+    if any(test.table == "dim_customer" or test.parent for test in tests):
+        warehouse.compute_once("dim_customer")
+    return tests
+
+
 def _primary_key(model: str, key: str) -> list[Check]:
     return [unique(model, key), not_null(model, key)]
 

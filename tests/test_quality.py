@@ -9,7 +9,7 @@ from cellmart.operators import checks
 from cellmart.quality.constraints import custom_rule_checks
 from cellmart.quality.gates import staging_quality_gate, staging_rule_checks
 from cellmart.quality.reconciliation import fact_row_loss
-from cellmart.quality.suite import run_suite, warehouse_test_suite
+from cellmart.quality.suite import failed_test_rows, run_suite, warehouse_test_suite
 from cellmart.sources.tables import small_table
 from cellmart.warehouse.star import open_warehouse
 from tests.support import rows_of
@@ -95,6 +95,27 @@ def test_a_suite_reports_its_totals_and_can_be_enforced(spark, tables):
         warehouse_test_suite(spark, data_dir, tests=suite, enforce=True)
 
 
+def test_an_empty_suite_runs_no_test(spark, tables):
+    assert rows_of(warehouse_test_suite(spark, tables(), tests=[], enforce=True), "status") == []
+
+
+def test_offenders_are_stored_whole_and_cleared_by_the_next_run(spark, tables, store_dir):
+    plans = [{"plan_id": 1, "plan_name": name} for name in ("Talk", "Surf")] + [{}]
+    data_dir = tables(landed_plans=plans, landed_subscriptions=[{"plan_id": 8}, {}])
+    suite = [
+        checks.unique("stg_service_plans", "plan_id"),
+        checks.relationships("stg_subscriptions", "plan_id", "stg_service_plans", "plan_id"),
+    ]
+    found = failed_test_rows(spark, data_dir, store_dir, tests=suite)
+    expected = [("relationships", "1", "8"), ("unique", "1", "1"), ("unique", "1", "1")]
+    assert rows_of(found, "test_name", "row_key", "bad_value") == expected
+    store = open_warehouse(spark, data_dir, store_dir).store
+    assert rows_of(store["offenders_stg_service_plans"], "plan_name") == [("Surf",), ("Talk",)]
+
+    assert rows_of(failed_test_rows(spark, tables(), store_dir, tests=suite[:1])) == []
+    assert all(store[f"offenders_{test.table}"].isEmpty() for test in suite)
+
+
 def test_every_landed_bill_gets_one_outcome(spark, tables):
     bills = {
         "kept": {},
