@@ -1,8 +1,9 @@
 """Reading from and writing to a relational database over JDBC."""
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,8 @@ from cellmart.operators.joins import without_keys
 
 BATCH_SIZE = 500
 FETCH_SIZE = 10_000
+# Text keys are compared in this type, since Spark's own for text may be a large object.
+_KEY_TYPE = "VARCHAR(1000)"
 
 # Session settings that hold connection properties, so that they need not be part of a URL.
 PROPERTY_SETTINGS = {"user": "spark.cellmart.jdbc.user", "password": "spark.cellmart.jdbc.password"}
@@ -67,6 +70,81 @@ class Database:
         writer = ordered.write.option("batchsize", batch_size)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """True when the database has a table of that name."""
+        with self._connect(spark) as connection:
+            return _has_table(connection, table)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Give tables new contents, all of them or none. Those that are missing are created.
+
+        Tasks load staging tables side by side, and one transaction then moves the rows over. The
+        tables themselves stay, with their grants, indexes and views.
+        """
+        spark = next(iter(tables.values())).sparkSession
+        with ExitStack() as stack:
+            staged = {t: stack.enter_context(self._staged(t, rows)) for t, rows in tables.items()}
+            with self._transaction(spark) as connection:
+                run = connection.createStatement().execute
+                for table, staging in staged.items():
+                    if _has_table(connection, table):
+                        run(f"DELETE FROM {table}")
+                    else:
+                        run(f"CREATE TABLE {table} AS SELECT * FROM {staging} WITH NO DATA")
+                    run(_copy_statement(connection, staging, table, tables[table].columns))
+
+    def upsert(self, batch: DataFrame, table: str, key: str) -> None:
+        """In one transaction, put each row in place of all rows with exactly its text ``key``.
+
+        The batch's keys must not be null. The table's other rows are not touched.
+        """
+        key_type = {"createTableColumnTypes": f"{key} {_KEY_TYPE}"}
+        with (
+            self._staged(table, batch, key_type) as staging,
+            self._transaction(batch.sparkSession) as connection,
+        ):
+            run, name = connection.createStatement().execute, _quoted(connection, key)
+            run(f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} ({name})")
+            # Standard SQL ignores trailing spaces when it compares, so lengths must agree too.
+            run(
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} batch"
+                f" WHERE batch.{name} = CAST({table}.{name} AS {_KEY_TYPE})"
+                f" AND LENGTH(batch.{name}) = LENGTH({table}.{name}))"
+            )
+            run(_copy_statement(connection, staging, table, batch.columns))
+
+    @contextmanager
+    def _staged(
+        self, table: str, rows: DataFrame, options: Mapping[str, str] | None = None
+    ) -> Iterator[str]:
+        """A new table of the rows, for the length of a block.
+
+        A task that is lost after it has committed would add its rows twice, so they are counted.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        writer = rows.write.options(batchsize=BATCH_SIZE, numPartitions=self.connections)
+        try:
+            writer.jdbc(self.url, staging, properties={**self.properties, **(options or {})})
+            with self._connect(spark) as connection:
+                held = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {staging}")
+                if held.next() and held.getLong(1) != rows.count():
+                    raise OSError(f"The rows for {table} did not arrive exactly once")
+            yield staging
+        finally:
+            with self._connect(spark) as connection:
+                if _has_table(connection, staging):
+                    connection.createStatement().execute(f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        with self._connect(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _read(
         self, spark: SparkSession, table: str, split_by: str, bounds: tuple[str, str] | None
     ) -> DataFrame:
@@ -123,11 +201,30 @@ def _quoted(connection: JavaObject, column: str) -> str:
     return f"{quote}{column}{quote}"
 
 
-def _has_unique_index(connection: JavaObject, table: str, key: str) -> bool:
-    metadata = connection.getMetaData()
-    stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+def _copy_statement(connection: JavaObject, source: str, target: str, columns: list[str]) -> str:
+    names = ", ".join(_quoted(connection, column) for column in columns)
+    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+
+
+def _catalog_name(connection: JavaObject, table: str) -> tuple[str | None, str]:
+    """A table's schema and name as the database's catalog spells them."""
+    stored_name = table.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else table
     schema, _, name = stored_name.rpartition(".")
-    entries = metadata.getIndexInfo(None, schema or None, name, True, True)
+    return schema or connection.getSchema(), name
+
+
+def _has_table(connection: JavaObject, table: str) -> bool:
+    schema, name = _catalog_name(connection, table)
+    entries = connection.getMetaData().getTables(None, schema, name, None)
+    names = []
+    while entries.next():
+        names.append(entries.getString("TABLE_NAME"))
+    return name in names
+
+
+def _has_unique_index(connection: JavaObject, table: str, key: str) -> bool:
+    schema, name = _catalog_name(connection, table)
+    entries = connection.getMetaData().getIndexInfo(None, schema, name, True, True)
     columns: dict[str, list[str]] = {}
     while entries.next():
         index = entries.getString("INDEX_NAME")

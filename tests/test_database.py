@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cellmart.errors import DatabaseUnavailableError
 from cellmart.expected import expected_sql
@@ -16,9 +17,9 @@ from cellmart.loads.relational import (
 )
 from cellmart.sources.database import Database
 from cellmart.sources.schemas import LANDING_TABLES
-from cellmart.sources.tables import Tables
+from cellmart.sources.tables import Tables, small_table
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, plan_of, run_sql, settings
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,26 @@ def test_the_database_refuses_the_rows_of_a_repeated_task(spark, source):
     database.insert_missing(bill, "bills", "billing_id")
     with pytest.raises(Exception, match="duplicate key"):
         bill.write.jdbc(database.url, "bills", "append")
+
+
+def test_an_upsert_matches_keys_exactly_and_is_whole_or_nothing(spark):
+    database, schema = default_database(spark), "name string, number int"
+    kept = [(None, 1), ("A ", 2), ("a", 3), ("a", 3)]
+    database.replace_tables({"people": small_table(spark, schema, [*kept, ("A", 4), ("A", 5)])})
+    batch = small_table(spark, schema, [("A", 6), ("é", 7)])
+    for _ in range(2):
+        database.upsert(batch, "people", "name")
+    with pytest.raises(Py4JJavaError, match="unknown"):
+        database.upsert(batch.toDF("name", "unknown"), "people", "name")
+    held = database.read(spark, "people", ["name", "number"], "number")
+    assert sorted(rows_of(held), key=lambda row: row[1]) == [*kept, ("A", 6), ("é", 7)]
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark):
+    database = default_database(spark)
+    for size in (3, 2):
+        database.replace_tables({"one": spark.range(size), "two": spark.range(size)})
+    with pytest.raises(Py4JJavaError, match="unknown"):
+        database.replace_tables({"one": spark.range(9), "two": spark.range(9).toDF("unknown")})
+    for table in ("one", "two"):
+        assert rows_of(database.read(spark, table, ["id"], "id")) == [(0,), (1,)]
