@@ -42,8 +42,8 @@ def next_best_action(
     a stored model, one is trained on the last quarter whose outcome is known.
 
     Of the actions that suit a customer, the one whose cause explains most of their risk wins:
-    ``risk_addressed`` is how far the probability would fall without that cause. No table records
-    past offers, so this is what an action aims at, not its measured effect.
+    ``risk_addressed`` is how far the probability would fall without that cause. That is what an
+    action aims at; ``retention_offer_results`` measures what each has achieved.
     """
     store = open_store(spark, data_dir, store_dir)
     tables = store.initial

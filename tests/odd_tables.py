@@ -56,6 +56,8 @@ CHOICES = {
     "priority": ("low", "high", "urgent"),
     "status": ("open", "resolved", "escalated", "Escalated"),
     "satisfaction_score": (0, 1, 2, 3, 5, 6),
+    "action_name": ("none", "NONE", "data_top_up", " data_top_up", "", "unknown"),
+    "accepted": (True, False),
 }
 
 SIZES = {
@@ -80,6 +82,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     records["customer_changes"] = [*deliveries.values(), *list(deliveries.values())[::7]]
     for table in LANDING_TABLES:
         records[table.name] = _landed(chance, table.name, records[table.copy_of])
+    records["retention_offers"] = [_record(chance, "retention_offers", n) for n in range(1, 401)]
     return write_tables(folder, **records)
 
 
