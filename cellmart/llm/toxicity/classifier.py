@@ -73,8 +73,9 @@ def train(
     known = labels.where(F.col("toxic").cast("double").isin(0, 1)).dropna(subset="doc_id")
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
     texts = documents.select("doc_id", "text")
+    known = materialize(known.join(texts, "doc_id", "left_semi"), "known-labels")
 
-    labelled = _sample(texts, known.join(texts, "doc_id", "left_semi"), sample_size)
+    labelled = _sample(texts, known, sample_size)
     candidates = Matcher(telling_terms(labelled, MAX_TERMS))
     hits, _, toxic = _collect_hits(labelled, candidates)
     voters = [*voters, *induce_lexicons(candidates.terms, hits, toxic)]
@@ -121,7 +122,10 @@ def _sample(texts: DataFrame, targets: DataFrame, size: int) -> DataFrame:
     Texts that share their least word hashes are copies or nearly so. One stands for them all, so
     that the words of a much-copied text do not pass for evidence.
     """
-    chosen = targets.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(size)
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first keeps the task that merges the partitions' lowest lots small.
+    thinned = targets.select("doc_id", "toxic").where(lot * targets.count() <= 2 * size)
+    chosen = thinned.orderBy(lot, "toxic").limit(size)
     word_hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
     sketch = F.xxhash64(F.slice(F.sort_array(F.array_distinct(word_hashes)), 1, 4))
     sample = (
