@@ -1,7 +1,9 @@
 """Finding benchmark items inside documents, with DataFrame functions alone.
 
 1. Each item gets the largest window size of a geometric ladder that suits its length. Windows of
-   the sizes in use are fingerprinted by SimHash over word pairs, at every word of every document.
+   the sizes in use are fingerprinted by SimHash over word pairs: at every word of an item, and at
+   every second word of a document, so that the two line up wherever the item lies. An item's head
+   and tail also get windows of half its size, one of which any single edit leaves intact.
 2. Fingerprints are cut into blocks. Two within ``radius`` bits differ by at most
    ``radius // blocks`` bits in some block, so an index of the items' blocks and their variants
    finds every such pair (Norouzi et al., "Fast search in Hamming space with multi-index hashing").
@@ -23,10 +25,14 @@ from cellmart.operators.joins import lookup
 from cellmart.sources.scratch import materialize
 
 BITS = 64
-# Word pairs per window. The counts are odd, so that no bit of a fingerprint is a tie.
-WINDOW_SIZES = (1, 3, 7, 15, 23, 31, 47)
+# Word pairs per window. The counts are odd, so that no bit of a fingerprint is a tie. Longer items
+# are fingerprinted in pieces, since the JVM would not compile the code for a larger window.
+WINDOW_SIZES = (1, 3, 7, 15, 23, 31)
 WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
+# An item too short for half-size windows of this many pairs is no longer similar after an edit.
+_LEAST_EDGE = 7
+
 
 @dataclass(frozen=True)
 class Search:
@@ -101,7 +107,7 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), WORD_BREAK), "")
 
 
-def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int = 1) -> DataFrame:
     """Each row once per window of its ``words``, with ``start``, ``size`` and ``fingerprint``.
 
     A fingerprint is the bitwise majority of the hashes of the window's word pairs. All 64 bits are
@@ -110,9 +116,11 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """
     kept = [*texts.columns, "start"]
     pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
-    rows = texts.withColumn("pairs", pairs)
-    rows = rows.select("*", F.posexplode_outer("pairs").alias("start", "plane_0"))
-    rows = rows.withColumn("plane_0", F.expr("coalesce(plane_0, 0L)"))
+    rows = (
+        texts.withColumn("pairs", pairs)
+        .withColumn("start", F.expr(f"explode(sequence(0, greatest(size(words), 0), {stride}))"))
+        .withColumn("plane_0", F.expr("coalesce(get(pairs, start), 0L)"))
+    )
     for count in range(3, max(sizes) + 1, 2):
         rows = _add_two_pairs(rows, count)
         if count in sizes:
@@ -169,7 +177,7 @@ def _shingles(words: str, length: Column) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, search: Search) -> DataFrame:
-    """Each distinct item with its words, its window size and a map of its shingles' weights."""
+    """Each distinct item with its words, its window size and its shingles' weights."""
     items = (
         benchmark.select("item_id", words_of("text").alias("words"))
         .where(F.size("words") > 0)
@@ -185,20 +193,24 @@ def _weighted_items(benchmark: DataFrame, search: Search) -> DataFrame:
     weights = (
         lookup(shingles, rarity, "shingle")
         .groupBy("item")
-        .agg(F.map_from_entries(entries).alias("weights"))
+        .agg(entries.alias("weights"))
     )
     # A passage that is similar enough, though cut short, must still hold a whole window.
     room = F.greatest((F.size("words") - 1) * search.min_similarity, F.lit(1))
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda rung: rung <= room))
-    # Documents have a window at every word, so a long item's windows need only overlap by half.
-    step = "greatest(1, least(item_size DIV 2, (size(words) - item_size) DIV 16))"
-    sized = items.join(weights, "item").withColumn("item_size", size)
-    return sized.withColumn("step", F.expr(step))
+    half = F.floor(F.size("words") / 2) - 2
+    ladder = F.lit(list(WINDOW_SIZES))
+    sizes = {
+        "item_size": F.array_max(F.filter(ladder, lambda size: size <= room)),
+        "edge_size": F.array_max(F.filter(ladder, lambda size: size.between(_LEAST_EDGE, half))),
+    }
+    # A long item is indexed by two neighbouring windows at each step, so that they overlap by half.
+    step = "greatest(2, least(item_size DIV 2, (size(words) - item_size) DIV 16))"
+    return items.join(weights, "item").withColumns(sizes).withColumn("step", F.expr(step))
 
 
 def _parts(items: DataFrame, search: Search) -> Iterator[DataFrame]:
     """Split the items until each part's index is measured to fit a broadcast, or is of one item."""
-    most_windows = F.expr("sum((size(words) - item_size) DIV step + 1)")
+    most_windows = F.expr("2 * sum((size(words) - item_size) DIV step + 3)")
     windows, lowest, highest = items.agg(most_windows, F.min("item"), F.max("item")).first()
     if lowest == highest or windows * search.blocks * len(search.flips) <= search.max_index_rows:
         yield items
@@ -210,10 +222,12 @@ def _parts(items: DataFrame, search: Search) -> Iterator[DataFrame]:
 
 def _candidate_passages(documents: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """The distinct places at which a window of a document is near a window of an item."""
-    sizes = sorted(items.agg(F.collect_set("item_size")).first()[0]) or [1]
+    in_use = F.array_union(F.collect_set("item_size"), F.collect_set("edge_size"))
+    sizes = sorted(items.agg(in_use).first()[0]) or [1]
+    at_edge = "size = edge_size AND (start < 2 OR start + size + 2 >= size(words))"
     index = (
-        window_fingerprints(items.select("item", "item_size", "step", "words"), sizes)
-        .where("size = item_size AND start % step = 0")
+        window_fingerprints(items.drop("weights"), sizes)
+        .where(f"size = item_size AND start % step < 2 OR {at_edge}")
         .withColumn("key", F.explode(_block_keys(search.blocks)))
         .withColumn("flip", F.explode(F.lit(search.flips)))
         .selectExpr(
@@ -226,7 +240,7 @@ def _candidate_passages(documents: DataFrame, items: DataFrame, search: Search)
     )
     texts = documents.select("doc_id", words_of("text").alias("words"))
     return (
-        window_fingerprints(texts, sizes)
+        window_fingerprints(texts, sizes, stride=1 if 1 in sizes else 2)
         .withColumn("key", F.explode(_block_keys(search.blocks)))
         .join(F.broadcast(index), "key")
         .where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= search.radius)
@@ -238,13 +252,17 @@ def _candidate_passages(documents: DataFrame, items: DataFrame, search: Search)
 
 
 def _verified(candidates: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    def weight_of(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, one: total + F.col("weights")[one])
+    def weight_of(entries: Column) -> Column:
+        return F.aggregate(entries["weight"], F.lit(0.0), lambda total, weight: total + weight)
+
+    def similarity_to(present: Column) -> Column:
+        shared = F.filter("weights", lambda entry: F.array_contains(present, entry["shingle"]))
+        # Rounding keeps a share of exactly the threshold from falling short by a last digit.
+        return F.round(weight_of(shared) / weight_of(F.col("weights")), 12)
 
-    own = F.map_keys("weights")
-    shared = F.array_intersect(own, _shingles("passage", F.col("shingle_words")))
-    # Rounding keeps a share of exactly the threshold from falling short by a floating-point error.
-    similarity = F.round(weight_of(shared) / weight_of(own), 12)
+    # As a lambda's argument the shingles are built once, and exploding keeps the filter above it.
+    present = F.array(_shingles("passage", F.col("shingle_words")))
+    similarity = F.explode(F.transform(present, similarity_to))
     return (
         candidates.join(F.broadcast(items.drop("words")), "item")
         .select("doc_id", "item_id", "first_word", similarity.alias("similarity"))

@@ -62,7 +62,9 @@ def test_whole_edited_and_disguised_items_are_found(spark, benchmark, search):
         texts += [item, *(f"{prose(n, 40)} {variant} {prose(-n, 9)}" for variant in variants)]
     found = rows_of(find_passages(documents(spark, list(enumerate(texts))), benchmark, search))
     assert {row[:2]: row[2] for row in found} == pytest.approx(plain_search(texts))
-    assert {first_word for *_, similarity, first_word in found if similarity == 1} == {0, 40}
+    for doc_id, n, similarity, start in found:
+        passage = words_of(texts[doc_id])[start : start + n]
+        assert (passage == words_of(ITEMS[n])) == (similarity == 1)
 
 
 def test_a_fingerprint_is_the_majority_of_its_word_pairs(spark):
