@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.defaults import CUTOFF
@@ -14,57 +14,61 @@ from cellmart.sources.tables import Tables
 
 PAYMENT_MONTHS = 3
 
+SPEND_FEATURES = ("billed_months", "spend_slope", "spend_direction")
+
 
 def payment_features(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's payment delays and overdue bills of three months, as known at the cut-off."""
     tables = Tables(spark, data_dir)
-    return for_all_customers(tables, cutoff, payment_group(tables, cutoff))
+    recent = _from_bills(tables["billing_events"].where(_is_recent(cutoff)), cutoff)
+    return for_all_customers(tables, cutoff, recent).drop(*SPEND_FEATURES)
 
 
 def spend_trend(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """The slope and direction of each customer's monthly bills; null with under two months."""
     tables = Tables(spark, data_dir)
-    return for_all_customers(tables, cutoff, spend_group(tables, cutoff))
-
-
-def payment_group(tables: Tables, cutoff: date) -> FeatureGroup:
-    """Payment behaviour from dates alone, since status and amounts may show later payments."""
-    recent = Period.months_ending(cutoff, PAYMENT_MONTHS).contains(F.col("billing_date"))
-    delay = F.when(F.col("payment_date") <= cutoff, days_to_payment())
-    rows = (
-        tables["billing_events"]
-        .where(recent)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("recent_bills"),
-            F.avg(delay).alias("mean_days_to_payment"),
-            F.max(delay).alias("max_days_to_payment"),
-            F.count_if(delay.isNull() & is_past_due(cutoff)).alias("overdue_bills"),
-        )
-    )
-    return FeatureGroup(rows, {"recent_bills": 0, "overdue_bills": 0})
+    features = for_all_customers(tables, cutoff, billing_group(tables, cutoff))
+    return features.select("customer_id", *SPEND_FEATURES)
+
+
+def billing_group(tables: Tables, cutoff: date) -> FeatureGroup:
+    """Payment behaviour and the trend of spending, from one pass over the bills."""
+    return _from_bills(tables["billing_events"].where(F.col("billing_date") <= cutoff), cutoff)
+
+
+def _is_recent(cutoff: date) -> Column:
+    return Period.months_ending(cutoff, PAYMENT_MONTHS).contains(F.col("billing_date"))
 
 
-def spend_group(tables: Tables, cutoff: date) -> FeatureGroup:
-    """The least-squares line through the monthly totals.
+def _from_bills(bills: DataFrame, cutoff: date) -> FeatureGroup:
+    """Payments are judged by dates alone, since status and amounts may show later payments.
 
-    Its sums are exact decimals. With ``regr_slope``, rounding would tip flat spending up or down.
+    The trend is the least-squares line through the monthly totals. Its sums are exact decimals:
+    with ``regr_slope``, rounding would tip flat spending up or down.
     """
+    recent = _is_recent(cutoff)
+    delay = F.when(recent & (F.col("payment_date") <= cutoff), days_to_payment())
     month = month_index(F.col("billing_date")) - month_index(F.lit(cutoff))
-    monthly = (
-        tables["billing_events"]
-        .where(F.col("billing_date") <= cutoff)
-        .groupBy("customer_id", month.cast("long").alias("month"))
-        .agg(total("amount_due").alias("spend"))
+    monthly = bills.groupBy("customer_id", month.cast("long").alias("month")).agg(
+        total("amount_due").alias("spend"),
+        F.count_if(recent).alias("recent"),
+        F.count(delay).alias("paid"),
+        F.sum(delay).alias("days"),
+        F.max(delay).alias("longest"),
+        F.count_if(recent & delay.isNull() & is_past_due(cutoff)).alias("overdue"),
     )
     points, x, y = F.count("*"), F.col("month"), F.col("spend")
     rise = points * F.sum(x * y) - F.sum(x) * F.sum(y)
     run = points * F.sum(x * x) - F.sum(x) * F.sum(x)
     slope = F.col("spend_slope")
     direction = F.when(slope > 0, "up").when(slope < 0, "down").when(slope == 0, "flat")
-    rows = (
-        monthly.groupBy("customer_id")
-        .agg(points.alias("billed_months"), ratio(rise, run).alias("spend_slope"))
-        .withColumn("spend_direction", direction)
+    rows = monthly.groupBy("customer_id").agg(
+        F.sum("recent").alias("recent_bills"),
+        ratio(F.sum("days"), F.sum("paid")).alias("mean_days_to_payment"),
+        F.max("longest").alias("max_days_to_payment"),
+        F.sum("overdue").alias("overdue_bills"),
+        points.alias("billed_months"),
+        ratio(rise, run).alias("spend_slope"),
     )
-    return FeatureGroup(rows, {"billed_months": 0})
+    defaults = dict.fromkeys(["recent_bills", "overdue_bills", "billed_months"], 0)
+    return FeatureGroup(rows.withColumn("spend_direction", direction), defaults)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmart.defaults import CUTOFF
 from cellmart.features.assembly import registered_by, with_features
-from cellmart.features.billing import payment_group, spend_group
+from cellmart.features.billing import SPEND_FEATURES, billing_group
 from cellmart.features.subscriptions import months_registered, plan_change_group, plan_group
 from cellmart.features.support import ticket_group
 from cellmart.features.usage import overage_group, rolling_group
@@ -51,18 +51,19 @@ def feature_table(tables: Tables, cutoff: date) -> DataFrame:
         plan_group,
         rolling_group,
         overage_group,
-        payment_group,
+        billing_group,
         ticket_group,
         plan_change_group,
-        spend_group,
     )
     groups = [build(tables, cutoff) for build in builders]
+    names = [name for group in groups for name in group.rows.columns]
     return with_features(customers, *groups).select(
         "customer_id",
         "age_group",
         "city",
         value_segment(F.col("plan_tier")).alias("customer_segment"),
         "months_since_registration",
-        *(name for group in groups for name in group.rows.columns if name != "customer_id"),
+        *(name for name in names if name not in ("customer_id", *SPEND_FEATURES)),
+        *SPEND_FEATURES,
         "churn_label",
     )
