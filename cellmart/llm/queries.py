@@ -25,6 +25,19 @@ from cellmart.sources.scratch import materialize, scratch_path
 SHARDS = 16
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
+# What ``archived_pages`` must return, in DuckDB's SQL and without any archive.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(html) AS payload_bytes, sha1(html) AS payload_digest,
+        if(payload_bytes >= 1000, max(page_id) OVER (PARTITION BY html), page_id) AS response
+    FROM (SELECT page_id, coalesce(html, '') AS html FROM pages)
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(response = page_id, 'response', 'revisit') AS record_type,
+    nullif(response, page_id) AS refers_to
+FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""

@@ -5,6 +5,7 @@ import html
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import pytest
 import corpus_pipeline
 from cellmart.llm import queries
 from tests.llm.test_sentence_pieces import LIBRARY
+from tests.support import assert_same_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
 
@@ -85,9 +87,14 @@ def test_every_verbatim_item_is_found(result, table):
     assert len(found) <= 1.1 * len(verbatim)
 
 
-def test_archived_payloads_have_their_digests(result, table):
-    found = result(queries.archived_pages).merge(table["pages"], how="outer")
-    assert list(found.payload_digest) == [hashlib.sha1(h.encode()).hexdigest() for h in found.html]
+def test_archived_pages_match_their_sql(spark, table, tmp_path):
+    copies = table["pages"].head(60).eval("page_id = -1 - page_id")
+    pd.concat([table["pages"], copies], ignore_index=True).to_parquet(tmp_path / "pages.parquet")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet'")
+        expected = connection.sql(queries.ARCHIVED_PAGES_SQL).to_arrow_table()
+    assert "revisit" in expected["record_type"].to_pylist()
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
 
 
 def test_recall_of_neighbours(result, table):
