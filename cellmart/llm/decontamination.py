@@ -112,7 +112,7 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int = 1)
 
     A fingerprint is the bitwise majority of the hashes of the window's word pairs. All 64 bits are
     counted at once, by adding the hashes into bit planes, and each size extends the count of the
-    one before. The smallest window, which serves items of a word or two, hashes its first word.
+    one before. The smallest window, which serves items of a few words, hashes its first word.
     """
     kept = [*texts.columns, "start"]
     pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
@@ -190,11 +190,7 @@ def _weighted_items(benchmark: DataFrame, search: Search) -> DataFrame:
     )
     rarity = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
-    weights = (
-        lookup(shingles, rarity, "shingle")
-        .groupBy("item")
-        .agg(entries.alias("weights"))
-    )
+    weights = lookup(shingles, rarity, "shingle").groupBy("item").agg(entries.alias("weights"))
     # A passage that is similar enough, though cut short, must still hold a whole window.
     room = F.greatest((F.size("words") - 1) * search.min_similarity, F.lit(1))
     half = F.floor(F.size("words") / 2) - 2

@@ -25,11 +25,9 @@ MIN_GAIN = 8.0
 # The least share of a term's texts that must be toxic for the term to be considered at all.
 MIN_PRECISION = 1 / 3
 
-_PUNCTUATION = bytes.maketrans(
-    (string.punctuation + string.whitespace).encode(),
-    b" " * len(string.punctuation + string.whitespace),
-)
-_TYPOGRAPHIC_MARKS = "¡¿«»“”„‘’…–— "
+_SEPARATORS = (string.punctuation + string.whitespace).encode()
+_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_TYPOGRAPHIC_MARKS = "¡¿«»“”„‘’…–—\N{NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
@@ -74,7 +72,7 @@ SEED_VOTERS = (
 
 def normalize(text: str | None) -> str:
     """The text in lower case, with spaces around it and in place of its punctuation."""
-    spaced = f" {text or ''} ".lower().encode().translate(_PUNCTUATION).decode()
+    spaced = f" {text or ''} ".lower().encode().translate(_TO_SPACES).decode()
     if not spaced.isascii():
         for mark in _TYPOGRAPHIC_MARKS:
             spaced = spaced.replace(mark, " ")
