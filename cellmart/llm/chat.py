@@ -4,7 +4,8 @@ A turn is written ``<|role|>\\n`` + text + ``</s>\\n``. A conversation that exce
 is cut between turns. Each window repeats the system turn and a little history, and only the
 assistant's texts that are new in it are under the loss mask, so each is learned exactly once.
 
-No task holds a whole conversation: turns are numbered in stretches and cut in blocks.
+Turns are gathered only in blocks of bounded length. Ordinary conversations are shuffled once; one
+that is too large for a task is numbered in stretches, and its blocks go to many tasks.
 """
 
 import re
@@ -14,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmart.operators.sequences import Neighbours, in_key_order
+
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 # This template's markers, and those of others that tokenizers know.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -21,6 +24,7 @@ TOKENS_PER_MARKER = 2
 
 _TURN_NUMBERS_PER_STRETCH = 4096
 _LAST = 2**63 - 1
+_SYSTEM_TEXT = "if(role = 'system', text, NULL)"
 _REFERENCES = {control[0]: f"&#{ord(control[0])};" for control in CONTROL_STRINGS}
 
 
@@ -78,6 +82,35 @@ def format_windows(
     one conversation. Other columns are ignored.
     """
 
+    def cut(rows: DataFrame, layout: Neighbours) -> DataFrame:
+        numbered = _numbered_in_stretches(rows) if layout.split else _numbered(rows)
+        escaped = numbered.withColumns({name: escape(name) for name in ("role", "text")})
+        return _cut_into_windows(escaped, budget, count_tokens)
+
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return in_key_order(conversations.select("conv_id", "turn", *filled), "conv_id", cut)
+
+
+def parse_windows(windows: DataFrame) -> DataFrame:
+    """Read windows back: adds the new ``turns``, as role and text, and the masked ``loss_text``."""
+
+    def parsed(piece: Column) -> Column:
+        role = F.substring_index(F.substr(piece, F.lit(len(ROLE_START) + 1)), ROLE_END, 1)
+        text = F.substring_index(piece, ROLE_END, -1)
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
+
+    def masked(span: Column) -> Column:
+        return unescape(F.substr(F.col("text"), span["start"] + 1, span["length"]))
+
+    pieces = F.split("text", re.escape(TURN_END))
+    new = F.filter(pieces, lambda piece, i: (i >= F.col("repeated_turns")) & (piece != ""))
+    loss_text = F.array_join(F.transform("loss_spans", masked), "")
+    return windows.withColumns({"turns": F.transform(new, parsed), "loss_text": loss_text})
+
+
+def _cut_into_windows(
+    numbered: DataFrame, budget: Budget, count_tokens: Callable[[Column], Column]
+) -> DataFrame:
     def prepared(position: Column, role: Column, text: Column) -> Column:
         tokens = count_tokens(text).cast("long") + 2 * TOKENS_PER_MARKER
         fields = {"position": position, "role": role, "text": text, "tokens": tokens}
@@ -86,8 +119,8 @@ def format_windows(
     # The last turns of a block are also the next one's history. Its first brings the system turn.
     size, position = budget.block_turns, F.col("position")
     sent_to = f"sequence(position DIV {size}, (position + {budget.history_turns}) DIV {size})"
-    system = prepared(F.lit(0).cast("long"), F.lit("system"), F.col("system"))
-    turns = _numbered_turns(conversations).select(
+    system = prepared(F.lit(0).cast("long"), F.lit("system"), escape("system"))
+    turns = numbered.select(
         "conv_id",
         F.explode(F.expr(sent_to)).alias("block"),
         prepared(position, F.col("role"), F.col("text")).alias("turn"),
@@ -114,33 +147,19 @@ def format_windows(
     )
 
 
-def parse_windows(windows: DataFrame) -> DataFrame:
-    """Read windows back: adds the new ``turns``, as role and text, and the masked ``loss_text``."""
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Add each turn's gapless ``position`` and its conversation's ``system`` text, if any."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    system = F.first(F.expr(_SYSTEM_TEXT)).over(in_order)
+    position = F.row_number().over(in_order).cast("long") - 1
+    return turns.withColumns({"position": position, "system": system})
 
-    def parsed(piece: Column) -> Column:
-        role = F.substring_index(F.substr(piece, F.lit(len(ROLE_START) + 1)), ROLE_END, 1)
-        text = F.substring_index(piece, ROLE_END, -1)
-        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
-    def masked(span: Column) -> Column:
-        return unescape(F.substr(F.col("text"), span["start"] + 1, span["length"]))
-
-    pieces = F.split("text", re.escape(TURN_END))
-    new = F.filter(pieces, lambda piece, i: (i >= F.col("repeated_turns")) & (piece != ""))
-    loss_text = F.array_join(F.transform("loss_spans", masked), "")
-    return windows.withColumns({"turns": F.transform(new, parsed), "loss_text": loss_text})
-
-
-def _numbered_turns(conversations: DataFrame) -> DataFrame:
-    """Each turn, escaped, with its gapless ``position`` and its conversation's ``system`` text."""
-    stretch = F.coalesce(F.floor(F.col("turn") / _TURN_NUMBERS_PER_STRETCH), F.lit(_LAST))
-    turns = conversations.select(
-        F.struct("conv_id", stretch.alias("number")).alias("stretch"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    opening = F.struct("turn", "role", F.expr("if(role = 'system', text, NULL) AS system"))
+def _numbered_in_stretches(rows: DataFrame) -> DataFrame:
+    """The same as ``_numbered``: a turn's place in its stretch, plus the turns of those before."""
+    number = F.coalesce(F.floor(F.col("turn") / _TURN_NUMBERS_PER_STRETCH), F.lit(_LAST))
+    turns = rows.withColumn("stretch", F.struct("conv_id", number.alias("number")))
+    opening = F.struct("turn", "role", F.expr(_SYSTEM_TEXT).alias("system"))
     so_far = Window.partitionBy("stretch.conv_id").orderBy("stretch.number")
     stretches = (
         turns.select("stretch", opening.alias("opening"))
@@ -153,13 +172,8 @@ def _numbered_turns(conversations: DataFrame) -> DataFrame:
         )
     )
     place = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
-    return turns.join(stretches.withColumn("system", escape("system")), "stretch").select(
-        "stretch.conv_id",
-        (F.col("turns_before") + place - 1).alias("position"),
-        escape("role").alias("role"),
-        escape("text").alias("text"),
-        "system",
-    )
+    position = F.col("turns_before") + place - 1
+    return turns.join(stretches, "stretch").withColumn("position", position)
 
 
 def _choose_spans(budget: Budget) -> Column:

@@ -15,6 +15,7 @@ from cellmart.llm.chat import (
     unescape,
 )
 from cellmart.llm.queries import conversation_digests
+from cellmart.operators import skew
 from cellmart.sources.tables import small_table
 from tests.llm.texts import ODD_TEXTS, prose
 from tests.support import plan_of, rows_of
@@ -26,11 +27,19 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.fixture(params=["ordinary", "too large for a task"])
+def any_size(request, monkeypatch):
+    if request.param != "ordinary":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
+
+
 def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
     turns = [("system", "S"), ("user", "q1"), ("assistant", "a1"), ("user", "q2")]
     turns += [("assistant", "a2"), ("user", "q3"), ("assistant", "long " * 30)]
     table = small_table(spark, SCHEMA, [(1, n, *turn) for n, turn in enumerate(turns)])
     windows = format_windows(table, Budget(window_tokens=20, history_turns=2))
+    assert "Python" not in plan_of(windows) and plan_of(windows).count("Exchange") == 1
     system, a1, q2 = "<|system|>\nS</s>\n", "<|assistant|>\na1</s>\n", "<|user|>\nq2</s>\n"
     a2, last = "<|assistant|>\na2</s>\n", f"<|assistant|>\n{'long ' * 30}</s>\n"
     assert [row[1:] for row in rows_of(windows)] == [
@@ -39,10 +48,9 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_it(spark):
         (5, f"{system}{q2}{a2}<|user|>\nq3</s>\n", 20, 3, []),
         (6, f"{system}{last}", 39, 1, [{"start": 31, "length": 150}]),
     ]
-    assert "Python" not in plan_of(windows)
 
 
-def test_a_long_conversation_is_whole_across_blocks(spark):
+def test_a_long_conversation_is_whole_across_blocks(spark, any_size):
     turns = [("system", "Be brief.")]
     turns += [(("user", "assistant")[n % 2], prose(n, n % 17)) for n in range(400)]
     table = small_table(spark, SCHEMA, [(1, 37 * n - 99, *turn) for n, turn in enumerate(turns)])
@@ -63,7 +71,7 @@ def test_escaping_hides_control_strings_and_is_reversible(spark):
         assert restored == text and not any(control in escaped for control in CONTROL_STRINGS)
 
 
-def test_odd_turns_come_back_in_their_defined_order(spark):
+def test_odd_turns_come_back_in_their_defined_order(spark, any_size):
     ordered = {
         1: [(n, "assistant", text) for n, text in enumerate(ODD_TEXTS)],
         2: [(0, None, "x"), (0, "user", "a"), (0, "user", "a"), (None, "assistant", "last")],
