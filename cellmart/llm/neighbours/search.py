@@ -63,8 +63,13 @@ def nearest_neighbours(
 
     # Of equal vectors only those with the least ids can ever be among the nearest.
     by_id = Window.partitionBy("embedding").orderBy("vec_id")
-    needed = rows.withColumn("copy", F.dense_rank().over(by_id))
-    needed = needed.where(F.col("copy") <= search.neighbours + 1).drop("copy").distinct()
+    needed = (
+        rows.withColumn("copy", F.dense_rank().over(by_id))
+        .where(F.col("copy") <= search.neighbours + 1)
+        .withColumn("is_repeat", F.lag("vec_id").over(by_id).eqNullSafe(F.col("vec_id")))
+        .where("NOT is_repeat")
+        .select(rows.columns)
+    )
     entries = _in_buckets(needed, family, 1)
     visits = _in_buckets(queries.distinct(), family, probes)
     return _best(_rank_in_buckets(entries, visits, search), search.neighbours)
