@@ -60,16 +60,7 @@ def nearest_neighbours(
     fits = F.size("embedding") == dimensions
     rows, queries = _usable(vectors).where(fits), _usable(queries).where(fits)
     family, probes = _tune(rows, queries, dimensions, count, search)
-
-    # Of equal vectors only those with the least ids can ever be among the nearest.
-    by_id = Window.partitionBy("embedding").orderBy("vec_id")
-    needed = (
-        rows.withColumn("copy", F.dense_rank().over(by_id))
-        .where(F.col("copy") <= search.neighbours + 1)
-        .withColumn("is_repeat", F.lag("vec_id").over(by_id).eqNullSafe(F.col("vec_id")))
-        .where("NOT is_repeat")
-        .select(rows.columns)
-    )
+    needed = _without_needless_copies(rows, search.neighbours + 1)
     entries = _in_buckets(needed, family, 1)
     visits = _in_buckets(queries.distinct(), family, probes)
     return _best(_rank_in_buckets(entries, visits, search), search.neighbours)
@@ -88,12 +79,33 @@ def exact_neighbours(rows: DataFrame, queries: pa.Table, neighbours: int) -> Dat
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """Lambdas would not be compiled. The search for NaN is null if a component is null."""
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(
-        "vec_id IS NOT NULL AND exists(embedding, x -> x != 0) "
-        "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+        "vec_id IS NOT NULL AND NOT array_contains(embedding, float('nan')) "
+        "AND greatest(abs(array_min(embedding)), abs(array_max(embedding))) "
+        "NOT IN (0, double('inf'))"
     )
 
 
+def _without_needless_copies(rows: DataFrame, copies: int) -> DataFrame:
+    """Of equal vectors only those with the least ids can ever be among the nearest.
+
+    Much-copied vectors are found by their hashes, so that the others need not be sorted.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("embedding"))
+    frequent = hashed.groupBy("hash").count().where(F.col("count") > copies).select("hash")
+    frequent = materialize(frequent, "copied-vectors")
+    by_id = Window.partitionBy("embedding").orderBy("vec_id")
+    first_copies = (
+        lookup(hashed, frequent, "hash", "left_semi")
+        .distinct()
+        .withColumn("copy", F.row_number().over(by_id))
+        .where(F.col("copy") <= copies)
+    )
+    others = lookup(hashed, frequent, "hash", "left_anti")
+    return others.select(rows.columns).union(first_copies.select(rows.columns))
+
+
 def _tune(
     rows: DataFrame, queries: DataFrame, dimensions: int, count: int, search: Search
 ) -> tuple[CrossPolytopes, int]:
@@ -148,7 +160,7 @@ def _rank_in_buckets(entries: DataFrame, visits: DataFrame, search: Search) -> D
         tile = ("bucket", "down", "across")
         return (
             lookup(side, crowded, "bucket", "left")
-            .withColumn(own, F.expr(f"pmod(xxhash64(vec_id), coalesce({own}, 1))"))
+            .withColumn(own, F.expr(f"pmod(xxhash64(vec_id, embedding), coalesce({own}, 1))"))
             .withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
             .repartition(shuffle_partitions(side), *tile)
             .groupBy(*tile)
@@ -175,11 +187,11 @@ def _nearest(queries: pa.Table, rows: pa.Table, neighbours: int) -> tuple[np.nda
     scale = max(np.abs(left).max(), np.abs(right).max())
     squares = np.add.outer(*(np.square(side / scale).sum(axis=1) for side in (left, right)))
     rough = squares - 2 * (left / scale) @ (right / scale).T
-    is_own = queries["vec_id"].to_numpy()[:, None] == ids
-    rough[is_own] = np.inf
+    is_barred = (queries["vec_id"].to_numpy()[:, None] == ids) | _is_repeat(ids, right)
+    rough[is_barred] = np.inf
     last = min(neighbours, len(ids)) - 1
     bound = np.partition(rough + 1e-12 * squares, last, axis=1)[:, last : last + 1]
-    asker, found = np.nonzero((rough - 1e-12 * squares <= bound) & ~is_own)
+    asker, found = np.nonzero((rough - 1e-12 * squares <= bound) & ~is_barred)
 
     distances = np.empty(len(asker))
     for start in range(0, len(asker), _PAIRS_AT_ONCE):
@@ -190,6 +202,15 @@ def _nearest(queries: pa.Table, rows: pa.Table, neighbours: int) -> tuple[np.nda
     return asker[best], found[best], distances[best]
 
 
+def _is_repeat(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Which rows have the id and vector of an earlier one."""
+    distinct, numbers = np.unique(ids, return_inverse=True)
+    if len(distinct) == len(ids):
+        return np.zeros(len(ids), bool)
+    _, first = np.unique(np.column_stack([numbers, vectors]), axis=0, return_index=True)
+    return np.isin(np.arange(len(ids)), first, invert=True)
+
+
 def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
     """A pair found twice counts once. Spark limits the rank before the shuffle too."""
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")

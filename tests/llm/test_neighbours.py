@@ -55,3 +55,10 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     table = small_table(spark, SCHEMA, rows).withColumns({"score": F.lit(0), "bucket": F.lit(0)})
     found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 100"))
     assert rows_of(found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 3.0)]
+
+
+def test_repeated_rows_take_no_place_from_other_neighbours(spark):
+    rows = [(n, [1.0, n / 1000]) for n in range(30)]
+    table = small_table(spark, SCHEMA, rows * 3 + [rows[2]] * 50).coalesce(1)
+    found = nearest_neighbours(table, table.where("vec_id = 0"))
+    assert rows_of(found, "rank", "vec_id") == [(n, n) for n in range(1, 11)]
