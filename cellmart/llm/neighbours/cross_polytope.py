@@ -15,11 +15,16 @@ _VALUES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """``tables`` hash tables, each keyed by the axes of ``hashes`` independent rotations."""
+    """``tables`` hash tables, each keyed by the axes of ``hashes`` independent rotations.
+
+    A vector is hashed by its direction from ``centre``. That changes no distance, and it spreads
+    out vectors that lie together far from the origin, which would otherwise share one bucket.
+    """
 
     dimensions: int
     tables: int
     hashes: int
+    centre: tuple[float, ...] = (0.0,)
 
     @property
     def axes(self) -> int:
@@ -36,7 +41,7 @@ class CrossPolytopes:
         step = max(1, _VALUES_AT_ONCE // (self.axes * (probes if self.hashes > 1 else 1)))
         parts = []
         for start in range(0, len(vectors), step):
-            units = _unit_length(vectors[start : start + step])
+            units = _directions(vectors[start : start + step], np.array(self.centre))
             parts.append([self._probe(units, table, probes) for table in range(self.tables)])
         return np.concatenate(parts, axis=1).swapaxes(0, 1)
 
@@ -73,9 +78,11 @@ def _cheapest(costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return places, np.take_along_axis(costs, places, axis=1)
 
 
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    """Scaling by the largest component first keeps the squares from overflowing."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+def _directions(vectors: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Unit vectors, of which the centre's own is the diagonal. Scaling first prevents overflow."""
+    offsets = vectors / 2 - centre / 2
+    offsets[~offsets.any(axis=1)] = 1
+    scaled = offsets / np.abs(offsets).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

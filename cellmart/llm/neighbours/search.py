@@ -1,6 +1,6 @@
 """Searching a table of vectors for the nearest neighbours of many queries."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ class Search:
     # Hashes and probes are chosen to reach this recall on at most ``tuning_queries`` queries.
     target_recall: float = 0.97
     tuning_queries: int = 200
+    # Directions are taken from the median of at most this many rows.
+    centring_rows: int = 1000
     # A bucket with more rows or queries than these is worked on in tiles of about that size.
     tile_rows: int = 4096
     tile_queries: int = 1024
@@ -46,7 +48,8 @@ def nearest_neighbours(
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance
     in double precision. Ties go to the smaller id, and no query finds its own id. Every row is
-    indexed and every candidate in a probed bucket is ranked.
+    indexed and every candidate in a probed bucket is ranked. A query whose buckets hold too few is
+    compared with all rows, so a list is short only if the table is.
 
     Rows take no part if the id is null, or the vector is null or zero, holds a null or non-finite
     component, or is not of the table's most common length. Repeated rows count once, and queries
@@ -63,7 +66,8 @@ def nearest_neighbours(
     needed = _without_needless_copies(rows, search.neighbours + 1)
     entries = _in_buckets(needed, family, 1)
     visits = _in_buckets(queries.distinct(), family, probes)
-    return _best(_rank_in_buckets(entries, visits, search), search.neighbours)
+    found = _best(_rank_in_buckets(entries, visits, search), search.neighbours)
+    return _completed(materialize(found, "neighbours"), needed, queries, search)
 
 
 def exact_neighbours(rows: DataFrame, queries: pa.Table, neighbours: int) -> DataFrame:
@@ -106,6 +110,18 @@ def _without_needless_copies(rows: DataFrame, copies: int) -> DataFrame:
     return others.select(rows.columns).union(first_copies.select(rows.columns))
 
 
+def _completed(found: DataFrame, rows: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
+    """Answer the queries with short lists again, from one tiled bucket that holds every row."""
+    served = found.where(F.col("rank") == search.neighbours).select("query_id")
+    short = queries.join(served.toDF("vec_id"), "vec_id", "left_anti").distinct()
+    short = materialize(short, "unserved-queries")
+    if short.isEmpty():
+        return found
+    entries, visits = (side.withColumn("bucket", F.lit(0)) for side in (rows, short))
+    exact = _best(_rank_in_buckets(entries, visits, search), search.neighbours)
+    return found.join(served, "query_id", "left_semi").union(exact)
+
+
 def _tune(
     rows: DataFrame, queries: DataFrame, dimensions: int, count: int, search: Search
 ) -> tuple[CrossPolytopes, int]:
@@ -113,15 +129,16 @@ def _tune(
 
     One hash with all its buckets probed finds everything, so there always is an answer.
     """
-    best = CrossPolytopes(dimensions, search.tables, 1)
+    centre = np.median(np.unique(_matrix(_some(rows, search.centring_rows)), axis=0) / 2, axis=0)
+    best = CrossPolytopes(dimensions, search.tables, 1, tuple(2 * centre))
     best_probes, best_cost = best.axes, best.axes * _PROBE_COST + count
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(search.tuning_queries).toArrow()
+    sample = _some(queries, search.tuning_queries)
     truth = exact_neighbours(rows, sample, search.neighbours).toArrow() if len(sample) else sample
     if not len(truth):
         return best, best_probes
     asker = (truth["query_id"].to_numpy()[:, None] == sample["vec_id"].to_numpy()).argmax(axis=1)
     for hashes in range(1, _MAX_HASHES + 1):
-        family = CrossPolytopes(dimensions, search.tables, hashes)
+        family = replace(best, hashes=hashes)
         per_probe = _PROBE_COST + count / family.buckets_per_table
         affordable = min(int(best_cost / per_probe) + 1, _MAX_PROBES)
         met = family.buckets(_matrix(sample), affordable)[asker] == family.buckets(_matrix(truth))
@@ -132,6 +149,10 @@ def _tune(
     return best, best_probes
 
 
+def _some(rows: DataFrame, count: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
+
+
 def _in_buckets(rows: DataFrame, family: CrossPolytopes, probes: int) -> DataFrame:
     """Each row once for each ``bucket`` that it falls in or probes. Hashing is done once."""
 

@@ -62,3 +62,19 @@ def test_repeated_rows_take_no_place_from_other_neighbours(spark):
     table = small_table(spark, SCHEMA, rows * 3 + [rows[2]] * 50).coalesce(1)
     found = nearest_neighbours(table, table.where("vec_id = 0"))
     assert rows_of(found, "rank", "vec_id") == [(n, n) for n in range(1, 11)]
+
+
+def test_a_query_whose_buckets_hold_too_few_is_compared_with_all_rows(spark):
+    vectors = np.random.default_rng(2).normal(size=(40, 64))
+    table = small_table(spark, SCHEMA, list(enumerate(vectors.tolist())))
+    hasty = Search(tables=1, target_recall=0.01, tile_rows=15, tile_queries=15)
+    found = rows_of(nearest_neighbours(table, table, hasty))
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    assert [row[2] for row in found] == distances.argsort(axis=1)[:, 1:11].ravel().tolist()
+
+
+def test_vectors_far_from_the_origin_spread_over_the_buckets():
+    vectors = 100 + np.random.default_rng(3).normal(size=(2000, 16))
+    vectors[0] = 100
+    family = CrossPolytopes(dimensions=16, tables=1, hashes=1, centre=tuple(vectors[0]))
+    assert np.bincount(family.buckets(vectors).ravel()).max() < 2 * 2000 / family.axes
