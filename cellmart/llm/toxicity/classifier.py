@@ -120,7 +120,8 @@ def _sample(texts: DataFrame, targets: DataFrame, size: int) -> DataFrame:
     """``text`` and ``toxic`` for at most ``size`` of the targets, which are picked by hash.
 
     Texts that share their least word hashes are copies or nearly so. One stands for them all, so
-    that the words of a much-copied text do not pass for evidence.
+    that the words of a much-copied text do not pass for evidence. One text also stands for all
+    those that share an id, or they could swell the sample beyond its size.
     """
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     # Thinning first keeps the task that merges the partitions' lowest lots small.
@@ -130,10 +131,12 @@ def _sample(texts: DataFrame, targets: DataFrame, size: int) -> DataFrame:
     sketch = F.xxhash64(F.slice(F.sort_array(F.array_distinct(word_hashes)), 1, 4))
     sample = (
         texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy(sketch)
+        .groupBy(sketch.alias("sketch"))
         .agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first"))
     )
-    return materialize(sample.select("first.text", "first.toxic"), "toxicity-sample")
+    sample = materialize(sample.select("sketch", "first.*"), "toxicity-sample")
+    one_per_id = sample.groupBy("doc_id").agg(F.min("sketch").alias("sketch"))
+    return sample.join(F.broadcast(one_per_id), "sketch", "left_semi").select("text", "toxic")
 
 
 def _collect_hits(sample: DataFrame, matcher: Matcher) -> tuple[Hits, np.ndarray, np.ndarray]:

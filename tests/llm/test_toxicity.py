@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellmart.llm.toxicity import classifier
 from cellmart.llm.toxicity.classifier import THRESHOLD, drop_toxic, score_documents, train
 from cellmart.llm.toxicity.label_model import fit_label_model
 from cellmart.sources.tables import small_table
@@ -59,6 +60,19 @@ def test_only_toxic_rows_are_dropped(spark, model):
     assert rows_of(drop_toxic(table, model)) == [(*row, 1, 1) for row in clean]
 
 
+def test_texts_that_share_an_id_do_not_swell_the_sample(spark, monkeypatch):
+    fit, fitted_on = classifier._fit_logistic, []
+
+    def counting_fit(matcher, hits, sizes, toxic):
+        fitted_on.append(len(toxic))
+        return fit(matcher, hits, sizes, toxic)
+
+    monkeypatch.setattr(classifier, "_fit_logistic", counting_fit)
+    table = documents(spark, [(n % 10, text_of(n)) for n in range(300)])
+    train(table, small_table(spark, LABELS, [(0, 1), (5, 0)]), sample_size=160)
+    assert 0 < fitted_on[0] <= 160
+
+
 def test_the_label_model_finds_accuracies_and_an_echo():
     draw = np.random.default_rng(0)
     toxic = draw.random(40_000) < 0.2
