@@ -25,6 +25,7 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ITEM_TAGS = frozenset("dd dt li td th".split())
 LIST_TAGS = frozenset("dl menu ol table ul".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+LAYOUT_TAGS = frozenset("article footer header".split())
 
 # Words in a class, id or role that tell what an element is for.
 FURNITURE_NAMES = frozenset(
@@ -65,19 +66,20 @@ def blocks_of(html: str | None) -> list[Block]:
     """A page's blocks in order, with references decoded and white space collapsed.
 
     Elements left open end with their parent, and stray end tags are ignored. On a page that marks
-    its main content, everything outside it is furniture.
+    its main content, everything outside it is furniture. A form that encloses all of a page's text
+    and an article, header or footer is a frame for the layout, as some web frameworks write it,
+    and says nothing about its contents.
     """
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
+    parser = _BlockParser().read(html or "")
+    if parser.is_framed_by_form:
+        parser = _BlockParser(skip_form=True).read(html)
     if not parser.marks_main:
         return parser.blocks
     return [b if b.region == MAIN else b._replace(region=FURNITURE) for b in parser.blocks]
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, skip_form: bool = False) -> None:
         super().__init__()
         self.blocks: list[Block] = []
         self.marks_main = False
@@ -85,10 +87,28 @@ class _BlockParser(HTMLParser):
         self._open = Counter()
         self._texts: list[str] = []
         self._linked_words = 0
+        self._skip_form = skip_form
+        self._has_layout = self._has_text_outside_forms = False
+
+    @property
+    def is_framed_by_form(self) -> bool:
+        """True if the page is laid out in parts, and all its text lies in a form."""
+        return bool(self.blocks) and self._has_layout and not self._has_text_outside_forms
+
+    def read(self, html: str) -> "_BlockParser":
+        """Parse a whole page."""
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
+            self._has_layout |= tag in LAYOUT_TAGS and self._open["form"] > 0
+        if tag == "form" and self._skip_form:
+            self._skip_form = False
+            return
         if tag in VOID_TAGS:
             return
         if tag in BLOCK_TAGS or tag == "a":
@@ -118,6 +138,7 @@ class _BlockParser(HTMLParser):
         """Make a block of the text gathered so far, if there is any."""
         if words := "".join(self._texts).split():
             element = self._stack[-1]
+            self._has_text_outside_forms |= not self._open["form"]
             heading = any(map(self._open.get, HEADING_TAGS))
             self.blocks.append(
                 Block(

@@ -41,6 +41,12 @@ CASES = {
         "\n\t&#x1F642;  <b>bo</b>ld<p hidden>no<p><b>open<br><p>1 < 2",
         "a&b <p> 🙂 bold\nopen\n1 < 2",
     ),
+    "framed by a form": (
+        f"<form id=page><header>{MENU}</header><article><h1>Title</h1><p>{A}"
+        f"<form><label>{C}</label></form></article><footer>{C}</footer></form>",
+        f"Title\n{A}",
+    ),
+    "only a form": (f"<form><p>{A}<p>{B}<label>Your name</label></form>", ""),
     "no article": (f"<nav>{MENU}</nav><article></article><footer>{C}</footer>", ""),
     "deep and long": ("<article>" + f"<div>{A}" * 5000, "\n".join([A] * 5000)),
     "empty": ("", ""),
