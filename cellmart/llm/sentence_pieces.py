@@ -28,6 +28,8 @@ SPACE_MARK = "▁"
 # How many encoded words and checked pairs a worker remembers.
 CACHED_WORDS = 400_000
 CACHED_PAIRS = 600_000
+# Longer words are not remembered. In a script without spaces a whole text is one word.
+CACHED_WORD_BYTES = 48
 
 _Kind = ModelProto.SentencePiece
 _NONE = -1
@@ -103,7 +105,10 @@ class Tokenizer:
         """The ids of each text. No piece spans two words, so each distinct word is encoded once."""
         words, first_words = self._split(texts)
         coded = words.dictionary_encode()
-        packed = list(map(self._word_ids.__getitem__, coded.dictionary.to_pylist()))
+        packed = [
+            self._word_ids[word] if len(word) <= CACHED_WORD_BYTES else self._encode_word(word)
+            for word in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
         flat, offsets = _contents(pa.array(packed, pa.large_binary()).take(coded.indices))
         edges = offsets[first_words] // 4
         ids = np.insert(flat.view(np.int32), edges[1:], self._end_id)

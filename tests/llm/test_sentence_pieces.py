@@ -1,6 +1,7 @@
 """Encoding and decoding against the sentencepiece library."""
 
 import os
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,3 +73,14 @@ def test_a_model_that_would_not_be_reproduced_is_refused():
     model.normalizer_spec.remove_extra_whitespaces = True
     with pytest.raises(ValueError, match="normalisation"):
         parse_model(model.SerializeToString())
+
+
+def test_texts_without_spaces_do_not_pile_up_in_memory(tokenizer):
+    texts = ["日本語の文章。" * 300 + str(number) for number in range(50)]
+    expected = [LIBRARY.encode(text, add_eos=True) for text in texts]
+    column = pa.array(texts)
+    tracemalloc.start()
+    is_right = tokenizer.encode(column).to_pylist() == expected
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert is_right and kept < column.nbytes / 4
