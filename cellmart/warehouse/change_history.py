@@ -144,19 +144,22 @@ def _attributes_by_run(changes: DataFrame, runs: Period) -> DataFrame:
 
 
 def _plans_by_run(subscriptions: DataFrame, plans: DataFrame, runs: Period) -> DataFrame:
-    """The ``plan`` of each customer on each ``run_day`` on which a subscription comes or goes."""
+    """The ``plan`` of each customer on each ``run_day`` on which a subscription comes or goes.
 
-    def plan_on(day: Column) -> Column:
-        seen = F.filter("spans", lambda span: day.between(span["first_seen"], span["last_seen"]))
-        return F.struct(day.alias("run_day"), F.array_max(seen["rank"])["plan_id"].alias("plan_id"))
-
-    days_after = F.transform("spans.last_seen", lambda day: F.date_add(day, 1))
-    turning_days = F.array_union("spans.first_seen", days_after)
+    These days are numbered as the customer's turns. Subscriptions that came on one day lead one
+    after the other, so each bids only for the turns from the end of the one before to its own.
+    """
+    by_day = Window.partitionBy("customer_id").orderBy("run_day")
+    came_together = Window.partitionBy("customer_id", "first_seen").orderBy("own_turn")
+    bid = F.when(F.col("turn") < F.col("own_turn"), F.col("rank"))
     current = (
         _contending_spans(subscriptions, runs)
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("first_seen", "last_seen", "rank")).alias("spans"))
-        .select("customer_id", F.inline(F.transform(turning_days, plan_on)))
+        .withColumn("run_day", F.explode(F.array("first_seen", F.date_add("last_seen", 1))))
+        .withColumn("own_turn", F.dense_rank().over(by_day))
+        .withColumn("leads_from", F.coalesce(F.lag("own_turn").over(came_together), "own_turn"))
+        .withColumn("turn", F.explode(F.sequence("leads_from", "own_turn")))
+        .groupBy("customer_id", "turn")
+        .agg(F.min("run_day").alias("run_day"), F.max(bid)["plan_id"].alias("plan_id"))
         .where(F.col("run_day") <= runs.last)
     )
     names = plans.select("plan_id", F.trim("plan_name").alias("current_plan_name"))

@@ -1,5 +1,6 @@
 """Slowly changing customer history over several runs."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -181,6 +182,32 @@ def test_a_backfill_equals_the_runs_that_it_replaces(spark, tmp_path):
     assert_same_rows(backfilled, replayed.select(backfilled.columns))
 
 
+def test_a_backfill_follows_the_lead_among_many_overlapping_subscriptions(spark, tables):
+    draw, days = random.Random(0), [date(2024, 1, 2) + timedelta(days=n) for n in range(150)]
+    spans = [(first, first + draw.randrange(12)) for first in draw.choices(range(0, 130, 4), k=90)]
+    data_dir = tables(
+        customer_changes=[{"customer_id": "A"}],
+        service_plans=[{"plan_id": n, "plan_name": str(n)} for n in range(len(spans))],
+        customer_subscriptions=[
+            {
+                "subscription_id": n,
+                "plan_id": n,
+                "created_at": str(days[first] - timedelta(days=1)),
+                "end_date": str(days[last]),
+            }
+            for n, (first, last) in enumerate(spans)
+        ],
+    )
+    expected = []
+    for number, day in enumerate(days):
+        held = [str(n) for n, (first, last) in enumerate(spans) if first <= number <= last]
+        leader = held[-1] if held else None
+        if not expected or expected[-1][1] != leader:
+            expected.append((midnight(day), leader))
+    history = customer_history_backfill(spark, data_dir, first_run=days[0], last_run=days[-1])
+    assert rows_of(history, "valid_from", "current_plan_name") == expected
+
+
 def test_a_stored_backfill_answers_point_in_time_questions(spark, tables, store_dir):
     data_dir = tables(
         customer_changes=[{"customer_id": "A"}],
