@@ -15,7 +15,9 @@ from cellmart.functions.measures import (
     as_percent,
     from_units,
     mean_of_units,
+    non_negative,
     reaches_allowance,
+    to_units,
     total_units,
     utilization_bp,
 )
@@ -156,13 +158,14 @@ def allowance_crossings(usage: DataFrame, tables: Tables, percent: int) -> DataF
 
     Use is summed per day first, so the running total never spans more than 31 rows.
     """
-    narrow = usage.select("subscription_id", "usage_date", "data_used_gb")
-    daily = (
-        colocate(narrow, "subscription_id")
-        .groupBy("subscription_id", "usage_date")
-        .agg(total_units("data_used_gb").alias("day_mb"))
-        .withColumn("month_start", month_start(F.col("usage_date")))
-    )
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("subscription_id", "usage_date").agg(F.sum("day_mb").alias("day_mb"))
+
+    megabytes = non_negative(to_units(F.col("data_used_gb"), PLACES["data_used_gb"]))
+    narrow = usage.select("subscription_id", "usage_date", megabytes.alias("day_mb"))
+    together = colocate(narrow, "subscription_id", condense=per_day)
+    daily = per_day(together).withColumn("month_start", month_start(F.col("usage_date")))
     month_so_far = (
         Window.partitionBy("subscription_id", "month_start")
         .orderBy("usage_date")

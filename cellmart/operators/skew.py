@@ -7,6 +7,7 @@ count as hot changes only how work is spread, never a result.
 
 import math
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 # No key may fill more than this part of an average shuffle partition.
 MAX_PARTITION_SHARE = 0.25
+# A task that groups, joins and sorts its rows needs several hundred bytes for each of them.
+ROWS_PER_TASK = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -105,13 +108,22 @@ class KeySample:
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self._rows, self._keys = rows, keys
         self._found: dict[str, HotKeys] | None = None
+        self._sampled = 0
         self._sampling = threading.Lock()
 
     def __getitem__(self, key: str) -> HotKeys:
+        self._take()
+        return self._found[key]
+
+    def estimated_rows(self) -> int:
+        """The table's length as the sample suggests it; 0 for trivial input."""
+        self._take()
+        return round(self._sampled / SAMPLE_FRACTION)
+
+    def _take(self) -> None:
         with self._sampling:
             if self._found is None:
                 self._found = self._count()
-        return self._found[key]
 
     def _count(self) -> dict[str, HotKeys]:
         rows, keys = self._rows, self._keys
@@ -128,8 +140,9 @@ class KeySample:
             .orderBy(F.isnotnull("counted_key"), F.desc("sampled"))
             .take(len(keys) * slots + 1)
         )
+        self._sampled = counts[0].sampled if counts else 0
         for row in counts[1:]:
-            needed = math.ceil(slots * row.sampled / counts[0].sampled)
+            needed = math.ceil(slots * row.sampled / self._sampled)
             if row.sampled >= MIN_SAMPLED_ROWS and needed > 1:
                 found[row.counted_key].shards[row[row.counted_key]] = needed
         return found
@@ -140,10 +153,22 @@ def find_hot_keys(rows: DataFrame | KeySample, key: str) -> HotKeys:
     return (rows if isinstance(rows, KeySample) else KeySample(rows, key))[key]
 
 
-def colocate(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by ``key`` up front if no key is hot, and leave the rows alone otherwise.
+def colocate(
+    rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Shuffle by ``key`` up front, into tasks whose number grows with the rows.
 
     Later groupings, joins and windows that include the key then share this one shuffle. It pays
-    where grouping first would hardly shrink the rows.
+    where grouping first would hardly shrink the rows. Spark would size the tasks by compressed
+    bytes, which for narrow rows say little about the memory that those steps take.
+
+    The rows of hot keys first pass through ``condense``, which must keep their columns and leave
+    few rows per key. Without it, a table with a hot key is left alone.
     """
-    return rows if find_hot_keys(rows, key) else rows.repartition(key)
+    sample = KeySample(rows, key)
+    if hot := sample[key]:
+        if condense is None:
+            return rows
+        rows = rows.where(~hot.matches()).unionByName(condense(rows.where(hot.matches())))
+    needed = math.ceil(sample.estimated_rows() / ROWS_PER_TASK)
+    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), key)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cellmart.operators import skew
 from cellmart.operators.grouping import last_two_per_key, latest_per_key
 from cellmart.operators.joins import as_of_join, lookup, many_to_many
 from cellmart.operators.ranking import area_under_curve
@@ -80,6 +81,24 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, many_rows):
     assert largest_task_share(colocate(many_rows, "key")) < 0.08
 
 
+@pytest.mark.parametrize("length", [2_000_000, 6_000_000])
+def test_colocated_tasks_do_not_grow_with_the_table(spark, length):
+    rows = spark.range(length).select((F.col("id") % 50_000).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert largest_task_share(colocate(rows, "key")) * length < 600_000
+
+
+def test_a_hot_key_is_condensed_and_then_colocated_with_the_others(many_rows, monkeypatch):
+    def summed(rows):
+        return rows.groupBy("key").agg(F.sum("at").alias("at"))
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 3000)
+    together = colocate(many_rows, "key", condense=summed)
+    assert largest_task_share(together) < 0.04
+    assert together.select("key", F.spark_partition_id()).distinct().count() == 5000
+    assert_same_rows(summed(together), summed(many_rows))
+
+
 def test_copies_in_single_files_multiply_in_many_tasks(spark, as_if_large):
     def one_file(copies: int, others: int):
         key = F.greatest(F.col("id"), F.lit(0)).alias("key")
