@@ -34,6 +34,9 @@ _FULL, _MORE, _PARTS = "full", "more", "parts"
 _SCHEMA_FILE, _NOTES_FILE = "_schema.json", "_notes.json"
 _PART = "part"
 
+# For sessions that name no codec. Zstandard halves hashed keys, which Snappy leaves as they are.
+_CODEC_SETTING, _DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
+
 
 class _Write(NamedTuple):
     table: str
@@ -187,7 +190,9 @@ class Store:
         number = max((write.number for write in self._writes(table)), default=0) + 1
         write = _Write(table, number, kind, commit)
         laid_out = rows.withColumn(_PART, F.expr(notes["by"])) if kind == _PARTS else rows
-        laid_out.write.partitionBy(*partition_by).parquet(self.root.path_of(write.folder))
+        codec = self.spark.conf.get(_CODEC_SETTING, _DEFAULT_CODEC)
+        writer = laid_out.write.partitionBy(*partition_by)
+        writer.parquet(self.root.path_of(write.folder), compression=codec)
         self.root.create(f"{write.folder}/{_SCHEMA_FILE}", rows.schema.json())
         if notes:
             self.root.create(f"{write.folder}/{_NOTES_FILE}", json.dumps(notes))

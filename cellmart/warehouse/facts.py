@@ -5,17 +5,23 @@ day are all known. A repeated subscription or plan multiplies it. ``fact_row_los
 both effects.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmart.functions.dates import Period, date_key
 from cellmart.functions.keys import surrogate_key
 from cellmart.functions.measures import USAGE_MEASURES, as_percent, utilization_bp
 from cellmart.operators.joins import lookup, many_to_many
-from cellmart.operators.skew import KeySample
+from cellmart.operators.skew import KeySample, is_small
+from cellmart.warehouse.dimensions import customer_key
 
 KEY_COLUMNS = ("customer_key", "plan_key", "date_key")
 
+# The facts are stored in one folder per month, named by this column (YYYYMM).
+MONTH_PARTITION = "month_key"
+
 
 class DimensionKeys:
     """What it takes to key an event: subscriptions, current versions, plans and the calendar.
@@ -27,40 +33,59 @@ class DimensionKeys:
         self, subscriptions: DataFrame, versions: DataFrame, plans: DataFrame, calendar: Period
     ) -> None:
         self._plan_ids = subscriptions.select("subscription_id", "plan_id")
-        self._versions = versions.select("customer_id", "customer_key")
+        self._versions = versions.select("customer_id", "valid_from")
         self._plans = plans.select("plan_id", "plan_key", "data_limit_gb")
         self._calendar = calendar
         self._held = KeySample(self._plan_ids, "subscription_id", "plan_id")
         self._offered = KeySample(self._plans, "plan_id")
 
-    def attach(self, events: DataFrame, dated_by: str) -> DataFrame:
+    def attach(
+        self,
+        events: DataFrame,
+        dated_by: str,
+        columns: Sequence[Column | str],
+        *,
+        by_month: bool = False,
+    ) -> DataFrame:
         """Key events by their customer's current version, their subscription's plan and their day.
 
         The calendar has no gaps, so it is a filter that reaches the scan, not a join. The long
-        hashed keys are attached last, so that the events cross their shuffles without them.
+        keys of events and customers are hashed last, so that no shuffle or broadcast carries them.
+
+        Returns ``columns``. With ``by_month``, which is for storing, ``month_key`` follows and each
+        task's rows are ordered by month and customer, so that repeated keys compress away.
         """
         day = F.col(dated_by)
         rows = events.where(self._calendar.contains(day))
         own, held = KeySample(rows, "subscription_id", "customer_id"), self._held
         rows = many_to_many(rows, self._plan_ids, "subscription_id", keys_like=own, side_like=held)
+        if by_month and is_small(self._versions):
+            # A join that is too large for a broadcast gathers each customer's rows by itself.
+            rows = rows.hint("rebalance", "customer_id")
         rows = lookup(rows, self._versions, "customer_id", keys_like=own)
         rows = many_to_many(rows, self._plans, "plan_id", keys_like=held, side_like=self._offered)
-        return rows.withColumn("date_key", date_key(day))
+        rows = rows.withColumn("date_key", date_key(day))
+        if by_month:
+            rows = rows.withColumn(MONTH_PARTITION, F.floor(F.col("date_key") / 100).cast("int"))
+            rows = rows.sortWithinPartitions(MONTH_PARTITION, "customer_id")
+            columns = [*columns, MONTH_PARTITION]
+        return rows.select("*", customer_key()).select(*columns)
 
 
-def usage_fact(usage: DataFrame, keys: DimensionKeys) -> DataFrame:
+def usage_fact(usage: DataFrame, keys: DimensionKeys, *, by_month: bool = False) -> DataFrame:
     """Cleaned usage with its dimension keys and the share of the data allowance that it used."""
-    return keys.attach(usage, "usage_date").select(
+    columns = (
         surrogate_key(F.col("usage_id")).alias("usage_key"),
         *KEY_COLUMNS,
         *USAGE_MEASURES,
         as_percent(utilization_bp()).alias("data_utilization_pct"),
     )
+    return keys.attach(usage, "usage_date", columns, by_month=by_month)
 
 
-def billing_fact(bills: DataFrame, keys: DimensionKeys) -> DataFrame:
+def billing_fact(bills: DataFrame, keys: DimensionKeys, *, by_month: bool = False) -> DataFrame:
     """Cleaned bills with their dimension keys, dated by the day of billing."""
-    return keys.attach(bills, "billing_date").select(
+    columns = (
         surrogate_key(F.col("billing_id")).alias("billing_key"),
         *KEY_COLUMNS,
         "amount_due",
@@ -71,3 +96,4 @@ def billing_fact(bills: DataFrame, keys: DimensionKeys) -> DataFrame:
         "payment_status",
         "payment_method",
     )
+    return keys.attach(bills, "billing_date", columns, by_month=by_month)

@@ -15,6 +15,7 @@ from cellmart.sources.store import Store, Transaction, open_store
 from cellmart.steps import concurrently
 from cellmart.warehouse import dimensions, facts, staging
 from cellmart.warehouse.dimensions import PreviousFrom
+from cellmart.warehouse.facts import MONTH_PARTITION
 from cellmart.warehouse.snapshots import record_run
 
 VIEWS = (
@@ -35,9 +36,6 @@ HISTORY = "customer_history"
 _BUILD_ORDER = ((HISTORY, "dim_date", "dim_service_plan"), ("dim_customer",), FACTS)
 _DIMENSION_SOURCES = ("landed_customers", "landed_subscriptions", "landed_plans")
 
-# The facts are stored in one folder per month, named by this column (YYYYMM).
-MONTH_PARTITION = "month_key"
-
 
 class Warehouse:
     """The cleaned views and marts over a store's landing tables: ``warehouse["dim_customer"]``.
@@ -128,12 +126,9 @@ class Warehouse:
             return record_run(transaction, HISTORY, self._customer_state(), self.run_at)
         if model in DIMENSIONS:
             return transaction.replace(model, self._derive(model), basis=self._basis())
-        month = F.floor(F.col("date_key") / 100).cast("int")
-        rows = self._derive(model).withColumn(MONTH_PARTITION, month)
-        by_month = rows.hint("rebalance", MONTH_PARTITION)
-        return transaction.replace(model, by_month, [MONTH_PARTITION])
+        return transaction.replace(model, self._derive(model, by_month=True), [MONTH_PARTITION])
 
-    def _derive(self, model: str) -> DataFrame:
+    def _derive(self, model: str, *, by_month: bool = False) -> DataFrame:
         landing, as_of = self.store, self.run_at.date()
         match model:
             case "stg_customers":
@@ -155,9 +150,11 @@ class Warehouse:
             case "dim_customer":
                 return dimensions.customer_dimension(self[HISTORY])
             case "fact_service_usage":
-                return facts.usage_fact(self["stg_service_usage"], self._dimension_keys())
+                usage = self["stg_service_usage"]
+                return facts.usage_fact(usage, self._dimension_keys(), by_month=by_month)
             case "fact_billing_events":
-                return facts.billing_fact(self["stg_billing_events"], self._dimension_keys())
+                bills = self["stg_billing_events"]
+                return facts.billing_fact(bills, self._dimension_keys(), by_month=by_month)
         raise KeyError(f"The warehouse has no model named {model}")
 
     def _customer_state(self) -> DataFrame:
@@ -171,11 +168,12 @@ class Warehouse:
         return self._keys
 
     def _current_versions(self) -> DataFrame:
-        """Before the first snapshot, a version's key follows from the customer's id alone."""
+        """Whose version is open, and since when. Before the first snapshot, the ids tell that."""
         if "dim_customer" in self._models or "dim_customer" in self.store:
-            return self["dim_customer"].where("is_current")
+            current = self["dim_customer"].where("is_current")
+            return current.select("customer_id", F.col("plan_effective_from").alias("valid_from"))
         ids = self["stg_customers"].select("customer_id").distinct()
-        return first_versions(ids, self.run_at).select("customer_id", dimensions.customer_key())
+        return first_versions(ids, self.run_at)
 
 
 def open_warehouse(

@@ -8,8 +8,9 @@ import pytest
 
 from cellmart.cli import find_jobs
 from cellmart.operators.skew import KeySample
+from cellmart.sources.store import Transaction
 from cellmart.warehouse.star import FACTS, open_warehouse
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 JOBS = find_jobs()
 
@@ -60,3 +61,17 @@ def test_the_facts_sample_each_table_once_and_derive_no_dimension(spark, sample_
 )
 def test_steps_on_one_key_share_a_shuffle(spark, sample_dir, name, shuffles):
     assert plan_of(JOBS[name](spark, sample_dir)).count("Exchange hashpartitioning") == shuffles
+
+
+@pytest.mark.parametrize(("broadcast_limit", "is_rebalanced"), [("10m", True), ("-1", False)])
+def test_stored_facts_get_their_long_keys_after_the_last_shuffle(
+    spark, sample_dir, broadcast_limit, is_rebalanced
+):
+    spy = mock.patch.object(Transaction, "replace", autospec=True, side_effect=Transaction.replace)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), spy as writes:
+        open_warehouse(spark, sample_dir).build(FACTS)
+        plans = [plan_of(call.args[2]) for call in writes.call_args_list]
+    assert len(plans) == len(FACTS)
+    for plan in plans:
+        assert not re.search("(usage|billing|customer)_key", plan[plan.index("Exchange") :])
+        assert ("REBALANCE" in plan) == is_rebalanced

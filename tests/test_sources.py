@@ -12,7 +12,7 @@ from cellmart.errors import SchemaError
 from cellmart.sources.scratch import materialize, scratch_path
 from cellmart.sources.store import Store, open_store
 from cellmart.sources.tables import Tables
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def test_verifying_names_every_missing_and_mistyped_column(spark, tables):
@@ -84,3 +84,13 @@ def test_appended_rows_are_never_mistaken_for_the_whole_table(spark, tables, sto
     assert rows_of(store["landed_usage"], "usage_id") == [(1,), (2,)]
     with pytest.raises(KeyError, match="no whole table"):
         Store(spark, store_dir)["landed_usage"]
+
+
+def test_a_store_compresses_with_zstandard_unless_the_session_names_a_codec(spark, store_dir):
+    def codecs_written() -> set[str]:
+        stored = Store(spark, store_dir).replace("numbers", spark.range(3))
+        return {file.split(".")[-2] for file in stored.inputFiles()}
+
+    assert codecs_written() == {"zstd"}
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs_written() == {"snappy"}
