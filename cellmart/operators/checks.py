@@ -12,17 +12,16 @@ run like the built-in ones::
 
 import operator
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
-from functools import partial, reduce, wraps
+from functools import reduce, wraps
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmart.operators.grouping import union_all
-from cellmart.operators.joins import lookup
 from cellmart.sources.tables import small_table
 
 
@@ -165,23 +164,15 @@ def offending_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def offenders(rows: DataFrame, checks: Sequence[Check], failing: DataFrame | None) -> DataFrame:
-    """``offending_rows`` for any checks, given the ``failing_values`` of those that span rows."""
-    marked, row_rules = rows, []
-    for number, check in enumerate(checks):
-        if check.spans_rows:
-            mark = f"_fails_{number}"
-            values = failing.where(
-                (F.col("table_name") == check.table)
-                & (F.col("column_name") == check.column)
-                & (F.col("rule_name") == check.name)
-            ).select(F.col("value").alias("_value"), F.lit(True).alias(mark))
-            keyed = marked.withColumn("_value", F.col(check.column).cast("string"))
-            marked = lookup(keyed, values.distinct(), "_value", "left")
-            is_marked = partial(_is_marked, mark)
-            check = replace(check, suspects=is_marked, failure=Failure.ROW, parent=None)
-        row_rules.append(check)
-    found = offending_rows(marked, row_rules)
-    return found.select(*rows.columns, "rule_name", "column_name", "value")
+    """``offending_rows`` for any checks, given the ``failing_values`` of those that span rows.
+
+    Failing values can be as many as the rows, so they are never broadcast. Both sides of their
+    semi-join come straight from a shuffle, which lets adaptive execution split a hot value.
+    """
+    row_rules = [check for check in checks if not check.spans_rows]
+    found = [offending_rows(rows, row_rules)] if row_rules else []
+    found += [_rows_with_values(rows, check, failing) for check in checks if check.spans_rows]
+    return union_all(found)
 
 
 def row_counts(tables: NamedTables, names: Iterable[str]) -> DataFrame:
@@ -258,8 +249,23 @@ def _describe(checks: Sequence[Check]) -> list[Column]:
     return [F.lit(texts)[F.col("check")].alias(name) for name, texts in labels.items()]
 
 
-def _is_marked(mark: str, _value: Column) -> Column:
-    return F.isnotnull(mark)
+def _rows_with_values(rows: DataFrame, check: Check, failing: DataFrame) -> DataFrame:
+    values = failing.where(
+        (F.col("table_name") == check.table)
+        & (F.col("column_name") == check.column)
+        & (F.col("rule_name") == check.name)
+    ).select(F.col("value").alias("_value"))
+    value = F.col(check.column).cast("string")
+    if values.isEmpty():
+        matching = rows.limit(0)
+    else:
+        matching = rows.join(values.hint("shuffle_hash"), value == F.col("_value"), "left_semi")
+    return matching.select(
+        "*",
+        F.lit(check.name).alias("rule_name"),
+        F.lit(check.column).alias("column_name"),
+        value.alias("value"),
+    )
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -10,9 +10,10 @@ from cellmart.quality.constraints import custom_rule_checks
 from cellmart.quality.gates import staging_quality_gate, staging_rule_checks
 from cellmart.quality.reconciliation import fact_row_loss
 from cellmart.quality.suite import failed_test_rows, run_suite, warehouse_test_suite
+from cellmart.sources.scratch import materialize
 from cellmart.sources.tables import small_table
 from cellmart.warehouse.star import open_warehouse
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @checks.row_rule
@@ -116,6 +117,31 @@ def test_offenders_are_stored_whole_and_cleared_by_the_next_run(spark, tables, s
     assert all(store[f"offenders_{test.table}"].isEmpty() for test in suite)
 
 
+def test_offenders_are_found_without_a_broadcast_or_a_join_for_passed_checks(spark):
+    rows = [(1, 7), (1, 7), (2, 8), (None, 7), (None, None)]
+    named = {
+        "child": small_table(spark, "id bigint, owner int", rows),
+        "parent": small_table(spark, "id int", [(1,), (2,), (7,)]),
+    }
+    suite = [
+        checks.not_null("child", "id"),
+        checks.unique("child", "id"),
+        checks.relationships("child", "owner", "parent", "id"),
+        checks.relationships("child", "id", "parent", "id"),
+    ]
+    failing = materialize(checks.failing_values(named, suite), "failing")
+    found = checks.offenders(named["child"], suite, failing)
+    assert plan_of(found).count("Join") == 2
+    assert rows_of(found) == [
+        (None, None, "not_null", "id", None),
+        (None, 7, "not_null", "id", None),
+        (1, 7, "unique", "id", "1"),
+        (1, 7, "unique", "id", "1"),
+        (2, 8, "relationships", "owner", "8"),
+    ]
+    assert "Broadcast" not in plan_of(found)
+
+
 def test_every_landed_bill_gets_one_outcome(spark, tables):
     bills = {
         "kept": {},
