@@ -11,7 +11,7 @@ from cellmart.operators.grouping import last_two_per_key, latest_per_key
 from cellmart.operators.joins import as_of_join, lookup, many_to_many
 from cellmart.operators.ranking import area_under_curve
 from cellmart.operators.sequences import Neighbours, in_key_order
-from cellmart.operators.skew import KeySample, colocate, find_hot_keys
+from cellmart.operators.skew import GrownSample, KeySample, colocate, find_hot_keys
 from cellmart.sources.tables import small_table
 from tests.support import NO_BROADCASTS, assert_same_rows, plan_of, rows_of, settings
 
@@ -116,6 +116,23 @@ def test_one_sample_serves_several_keys_and_a_single_partition_is_split(as_if_la
     assert len(set(rows_of(scattered, "_shard"))) == sample["key"].shards[0]
 
 
+def test_a_grown_sample_spreads_old_and_new_hot_keys(spark, many_rows):
+    added = spark.range(60_000, numPartitions=32).select(F.lit(7).cast("long"), "id")
+    added, earlier = added.toDF("key", "at"), KeySample(many_rows, "key")
+    grown = GrownSample(earlier, added)
+    assert set(grown["key"].shards) == {0, 7}
+    assert grown.estimated_rows() == pytest.approx(180_000, rel=0.1)
+    joined = lookup(many_rows.union(added), spark.range(5000).toDF("key"), "key", keys_like=grown)
+    assert largest_task_share(joined) < 0.08
+    assert GrownSample(earlier, added.limit(0))["key"] == earlier["key"]
+
+
+def test_a_grown_sample_may_start_empty_and_find_null_hot(as_if_large, skewed):
+    nothing = KeySample(skewed.limit(0), "key")
+    assert not GrownSample(nothing, skewed.limit(0))["key"]
+    assert GrownSample(nothing, skewed)["key"] == find_hot_keys(skewed, "key")
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_window(many_rows):
     def with_previous(rows, neighbours):
         return neighbours.previous(rows, ["at"], F.col("at"), "before").where("before < at")

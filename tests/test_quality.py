@@ -3,11 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellmart.errors import DataQualityError
 from cellmart.operators import checks
 from cellmart.quality.constraints import custom_rule_checks
-from cellmart.quality.gates import staging_quality_gate, staging_rule_checks
+from cellmart.quality.gates import (
+    GATED_TABLES,
+    gate_landing,
+    staging_quality_gate,
+    staging_rule_checks,
+)
 from cellmart.quality.reconciliation import fact_row_loss
 from cellmart.quality.suite import failed_test_rows, run_suite, warehouse_test_suite
 from cellmart.sources.scratch import materialize
@@ -72,6 +78,13 @@ def test_a_callers_rule_runs_like_the_built_in_ones(spark, tables):
     ]
 
 
+def test_the_gate_passes_without_reading_a_table_to_its_end(spark):
+    readable = F.assert_true(F.col("id") < 50, "The second half was read").isNull()
+    rows = spark.range(100, numPartitions=2).where(readable)
+    report = gate_landing(dict.fromkeys(GATED_TABLES, rows), enforce=True)
+    assert report.columns == ["table_name", "row_count", "passed"]
+
+
 def test_the_gate_names_every_empty_table_but_not_subscriptions(spark, tables):
     data_dir = tables(landed_customers=[{}], landed_plans=[{}])
     with pytest.raises(DataQualityError, match="tables: landed_bills, landed_usage$"):

@@ -1,13 +1,17 @@
 """The full build and the daily run: restarts, retries, the gate and consecutive days."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
 from cellmart.errors import DataQualityError, SchemaError
+from cellmart.expected import expected_sql
 from cellmart.functions.dates import Period
 from cellmart.loads.landing import bulk_load_landing
+from cellmart.operators.skew import KeySample
 from cellmart.plans.build import build_warehouse
 from cellmart.plans.daily import daily_warehouse_run, incremental_warehouse_run
 from cellmart.sources.store import Store
@@ -20,7 +24,7 @@ from cellmart.warehouse.models import (
     stg_customers,
 )
 from cellmart.warehouse.star import FACTS, HISTORY, MARTS, MODELS
-from tests.support import failing_write, plan_of, rows_of, texts_of
+from tests.support import assert_same_rows, failing_write, plan_of, rows_of, run_sql, texts_of
 
 CUSTOMER = {"customer_id": "A", "customer_status": "active", "city": "Ulm"}
 LANDED = {
@@ -121,6 +125,29 @@ def test_an_incremental_run_brings_new_usage_and_payments_to_the_facts(spark, ta
         ]
 
 
+def test_an_incremental_run_samples_no_events_twice(spark, tables, store_dir, as_if_large):
+    odd = [{"customer_id": None}, {"subscription_id": None}]
+    new = {"created_at": "2024-06-30"}
+    data_dir = tables(
+        **{
+            **LANDED,
+            "landed_usage": [*odd, *({"usage_id": number} for number in (3, 3, None))],
+            "landed_bills": [*odd, *({"billing_id": number} for number in (3, 3, 4, 4, None))],
+        },
+        service_usage=[{"usage_id": 9, "data_used_gb": 4, **new}],
+        billing_events=[{"billing_id": 3, "amount_paid": 10, **new}],
+    )
+    with mock.patch.object(KeySample, "_count", autospec=True, side_effect=KeySample._count) as job:
+        versions = incremental_warehouse_run(spark, data_dir, store_dir)
+    assert_same_rows(versions, run_sql(data_dir, expected_sql("incremental_warehouse_run")))
+
+    samples = [call.args[0] for call in job.call_args_list]
+    reads = Counter((file, s._keys) for s in samples for file in s._rows.inputFiles())
+    for table in ("landed_usage", "landed_bills"):
+        for place in (f"{data_dir}/{table}", f"{store_dir}/{table}"):
+            assert {times for (file, _), times in reads.items() if place in file} == {1}
+
+
 def test_daily_runs_retry_keep_history_and_can_be_repeated(spark, tables, store_dir):
     with failing_write("dim_customer"):
         report = daily_warehouse_run(spark, tables(**LANDED), store_dir, retry_delay_seconds=0)
