@@ -28,6 +28,10 @@ TOTALS_SCHEMA = """
     call_minutes_used bigint, sms_used bigint, overage_charges decimal(20,2)
 """
 
+# Whole usage rows are shuffled to find their copies. They compress better when the columns with
+# few values stand together, so these come first and text comes last.
+LEADING_COLUMNS = ("usage_date", *reversed(USAGE_MEASURES), "usage_id", "subscription_id")
+
 
 def stream_usage_alerts(
     spark: SparkSession,
@@ -81,10 +85,11 @@ def stream_monthly_usage(
     """
     store = open_store(spark, data_dir, store_dir)
     target = KeyedTable(store, "live_monthly_usage", ["customer_id", "month_start"], TOTALS_SCHEMA)
+    others = [name for name in LANDED_USAGE.business_columns if name not in LEADING_COLUMNS]
     totals = (
         store.initial.stream("landed_usage", files_per_batch)
         .dropna(subset=USAGE_KEYS)
-        .select(*LANDED_USAGE.business_columns)
+        .select(*LEADING_COLUMNS, *others)
         .dropDuplicates()
         .groupBy("customer_id", month_start(F.col("usage_date")).alias("month_start"))
         .agg(F.count("*").alias("usage_rows"), *(total(m).alias(m) for m in USAGE_MEASURES))

@@ -1,10 +1,12 @@
 """Streams end with the same tables whatever the order, batches, crashes and restarts."""
 
 import random
+import re
 import threading
 import time
 from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +21,15 @@ from cellmart.streaming.retention import stream_downgrade_alerts, stream_ticket_
 from cellmart.streaming.sinks import KeyedTable
 from cellmart.streaming.usage import stream_monthly_usage, stream_usage_alerts
 from tests.odd_tables import write_odd_tables
-from tests.support import arrow_table, assert_same_rows, failing_write, rows_of, run_sql, texts_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    failing_write,
+    rows_of,
+    run_sql,
+    settings,
+    texts_of,
+)
 
 
 class Feed:
@@ -149,6 +159,30 @@ def test_a_timely_batch_reads_neither_old_events_nor_the_target(
     assert_same_rows(result, run_sql(whole, expected_sql(job.__name__)))
 
 
+def test_usage_is_compared_with_its_repetitive_columns_together(spark, tables):
+    with mock.patch("cellmart.streaming.usage.run_stream") as run:
+        stream_monthly_usage(spark, tables())
+    plan = run.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+    compared = re.findall(r"(\w+)#", re.search(r"Deduplicate.*\n(.*)", plan)[1])
+    assert compared[:2] == ["usage_date", "overage_charges"] and compared[-1] == "customer_id"
+    assert len(compared) == 8
+
+
+def test_usage_seen_in_another_column_order_still_counts_once(spark, tables, tmp_path, store_dir):
+    differing = [{"sms_used": 2}, {"call_minutes_used": 2}, {"sms_used": -1}, {}]
+    unplaced = [{"usage_id": None}, {"customer_id": None}, {"usage_date": None}]
+    usage = [{"usage_id": 1, **row} for row in (*differing, *unplaced, {"subscription_id": None})]
+    feed = Feed(tables(), tmp_path / "feed", "landed_usage")
+    feed.deliver(arrow_table("landed_usage", usage * 2))
+    with mock.patch("cellmart.streaming.usage.LEADING_COLUMNS", ()):
+        stream_monthly_usage(spark, feed.data_dir, store_dir)
+
+    feed.deliver(arrow_table("landed_usage", [*usage, {"usage_id": 2, "data_used_gb": 1}]))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        totals = stream_monthly_usage(spark, feed.data_dir, store_dir)
+    assert texts_of(totals) == [("A", "2024-03-01", 6, "1.000", 2, 2, "0.00")]
+
+
 def test_a_keyed_table_replaces_clears_and_folds_its_batches(spark, store_dir):
     schema, store = "key int, value int", Store(spark, store_dir)
     table = KeyedTable(store, "numbers", ["key"], schema, max_batches=3)
