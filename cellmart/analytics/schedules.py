subscription_weeks: expand subscriptions into weeks after the shuffle

Symptom: The report shuffled 57 MB for 0.05 GB of input.
Evidence: 29 MB were the 2.6 million week rows made from 154,187 subscriptions, shuffled for a join on subscription and week. Summing usage before its own 28 MB shuffle merged almost no rows.
Fix: Both tables are shuffled once by subscription, into a number of tasks that grows with their rows, and the weeks are made and summed in place. Hot subscriptions keep the sum and join, so none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 340 -> 280 s, shuffle 0.63 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.28 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 604 -> 50 MB; at 6 GB of input CPU 980 -> 778 s, shuffle 3.77 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.68 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 319 -> 263 s, shuffle 0.58 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.45 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 570 -> 50 MB.

@@ -2,16 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmart.defaults import REPORT_PERIOD
 from cellmart.functions.dates import Period, month_start, week_start
 from cellmart.functions.measures import total
+from cellmart.operators.grouping import union_all
 from cellmart.operators.intervals import expand_to_days
 from cellmart.operators.joins import lookup
+from cellmart.operators.skew import KeySample, tasks_for
 from cellmart.sources.tables import Tables
 
+_WEEK = ["subscription_id", "week_start"]
+
 
 def subscription_weeks(
     spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
@@ -19,21 +23,35 @@ def subscription_weeks(
     """One row per subscription and Monday that it covers, with the usage posted for that week.
 
     A week with no row has lost its usage, and one with several was probably posted twice.
+
+    Subscriptions are shuffled to their usage before they are expanded into weeks. Those with too
+    much usage for one task have it summed per week first.
     """
     tables = Tables(spark, data_dir)
-    weeks = expand_to_days(tables["customer_subscriptions"], period.mondays(), "week_start")
+    held, mondays = tables["customer_subscriptions"], period.mondays()
     through_last_week = Period(period.first, period.last + timedelta(days=6))
-    posted = (
+    usage = (
         tables["service_usage"]
         .where(through_last_week.contains(F.col("usage_date")))
-        .groupBy("subscription_id", week_start(F.col("usage_date")).alias("week_start"))
-        .agg(F.count("*").alias("usage_rows"), total("data_used_gb").alias("data_used_gb"))
-    )
-    return (
-        weeks.select("subscription_id", "week_start", "customer_id")
-        .join(posted, ["subscription_id", "week_start"], "left")
-        .fillna(0, ["usage_rows", "data_used_gb"])
+        .where(F.isnotnull("subscription_id"))
+        .withColumn("week_start", week_start(F.col("usage_date")))
+        .select(*_WEEK, "data_used_gb")
     )
+    sample = KeySample(usage, "subscription_id")
+    hot = sample["subscription_id"]
+    tasks = tasks_for(spark, sample.estimated_rows() + held.count() * len(mondays))
+
+    def weeks_of(rows: DataFrame) -> DataFrame:
+        return expand_to_days(rows, mondays, "week_start").select(*_WEEK, "customer_id")
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return rows.where(~hot.matches()).repartition(tasks, "subscription_id")
+
+    report = _with_usage_in_place(weeks_of(ordinary(held)), ordinary(usage))
+    if not hot:
+        return report
+    hot_weeks = weeks_of(held.where(hot.matches()))
+    return report.unionByName(_with_usage_joined(hot_weeks, usage.where(hot.matches())))
 
 
 def billing_schedule(
@@ -70,3 +88,26 @@ def billing_schedule(
             "billed_amount",
         )
     )
+
+
+def _with_usage_in_place(weeks: DataFrame, usage: DataFrame) -> DataFrame:
+    """For sides that are partitioned alike by subscription. A join would shuffle both again."""
+    same_week = Window.partitionBy(*_WEEK)
+    totals = {
+        "usage_rows": F.count("_is_usage").over(same_week),
+        "data_used_gb": total("data_used_gb", over=same_week),
+    }
+    return (
+        union_all([weeks, usage.withColumn("_is_usage", F.lit(True))])
+        .withColumns(totals)
+        .where(F.isnull("_is_usage"))
+        .select(*weeks.columns, *totals)
+    )
+
+
+def _with_usage_joined(weeks: DataFrame, usage: DataFrame) -> DataFrame:
+    """For hot subscriptions: each task sends on one row per week, however many it read."""
+    posted = usage.groupBy(*_WEEK).agg(
+        F.count("*").alias("usage_rows"), total("data_used_gb").alias("data_used_gb")
+    )
+    return weeks.join(posted, _WEEK, "left").fillna(0, ["usage_rows", "data_used_gb"])

@@ -6,7 +6,7 @@ raw rows is therefore done in whole units, such as cents, and only the results b
 
 from decimal import Decimal
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Types of summed money and of summed data volumes.
@@ -50,14 +50,15 @@ def from_units(units: Column, places: int) -> Column:
     return (units * Decimal(1).scaleb(-places)).cast(f"decimal(20,{places})") if places else units
 
 
-def total_units(measure: str) -> Column:
+def total_units(measure: str, over: WindowSpec | None = None) -> Column:
     """Aggregate: a measure's sum in whole units, negatives and nulls as 0, and 0 of no rows."""
-    return F.zeroifnull(F.sum(non_negative(to_units(F.col(measure), PLACES[measure]))))
+    summed = F.sum(non_negative(to_units(F.col(measure), PLACES[measure])))
+    return F.zeroifnull(summed if over is None else summed.over(over))
 
 
-def total(measure: str) -> Column:
+def total(measure: str, over: WindowSpec | None = None) -> Column:
     """Aggregate: a measure's exact sum, negatives and nulls as 0, and 0 of no rows."""
-    return from_units(total_units(measure), PLACES[measure])
+    return from_units(total_units(measure, over), PLACES[measure])
 
 
 def mean_of_units(units: Column, count: Column, places: int) -> Column:

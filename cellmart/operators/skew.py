@@ -10,7 +10,7 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -43,6 +43,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps each of them small for so many rows, and every core busy."""
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key column, null included, each with the number of tasks it needs."""
@@ -193,5 +198,4 @@ def colocate(
         if condense is None:
             return rows
         rows = rows.where(~hot.matches()).unionByName(condense(rows.where(hot.matches())))
-    needed = math.ceil(sample.estimated_rows() / ROWS_PER_TASK)
-    return rows.repartition(max(needed, rows.sparkSession.sparkContext.defaultParallelism), key)
+    return rows.repartition(tasks_for(rows.sparkSession, sample.estimated_rows()), key)
